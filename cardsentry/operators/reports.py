@@ -24,6 +24,7 @@ from cardsentry.operators.rules import (
 from cardsentry.operators.skew import BROADCAST_MAX_ROWS, SPLIT_ROWS, broadcast_if_bounded, epoch_floor, with_previous_row
 from cardsentry.settings import RuleSettings
 from cardsentry.sources.messages import decode_transaction_messages
+from cardsentry.sources.tables import spread
 
 HOUR_MS = 3_600_000
 
@@ -205,7 +206,7 @@ def decode_quality_by_hour(messages: DataFrame) -> DataFrame:
     """
     hour = epoch_floor(F.unix_millis(F.col("arrival_ts")), HOUR_MS)
     base = (
-        decode_transaction_messages(messages)
+        decode_transaction_messages(spread(messages))
         .groupBy("shard_id", hour.alias("hour_start"))
         .agg(
             F.count(F.lit(1)).alias("messages"),

@@ -95,17 +95,34 @@ WHERE prev_amount <= {small} AND amount > {large} AND {clock} - prev_clock < {li
 """
 
 
-def _all_alerts(tx: str, locks: str, order: str = "seq", respect_time: bool = True) -> str:
+def all_alerts_sql(
+    tx: str,
+    locks: str,
+    *,
+    order: str = "seq",
+    respect_time: bool = True,
+    window_s: int = 60,
+    min_count: int = 5,
+    small: int = 1,
+    large: int = 950,
+    time_s: int = 30,
+) -> str:
+    """SQL of the three rules' alerts over a transactions query and a per-card lock-times query."""
     locked = _locked_alerts(tx, locks, respect_time)
+    excessive = _excessive(tx, window_s * 1000, min_count, order=order)
+    scam = _scam(tx, order=order, small=small, large=large, limit_ms=time_s * 1000, keep_seq=False)
     return f"""
 SELECT type, msg, customerId, transactionId, alertTs FROM ({locked})
 UNION ALL
-SELECT type, msg, customerId, transactionId, alertTs FROM ({_excessive(tx, order=order)})
+SELECT type, msg, customerId, transactionId, alertTs FROM ({excessive})
 UNION ALL
-SELECT type, msg, customerId, transactionId, alertTs FROM ({_scam(tx, order=order, keep_seq=False)})
+SELECT type, msg, customerId, transactionId, alertTs FROM ({scam})
 """
 
 
+_all_alerts = all_alerts_sql
+
+
 TX = "SELECT * FROM card_transactions"
 
 LOCKED_CARD_ALERTS = _locked_alerts(TX, LOCK_TIMES, True)

@@ -26,7 +26,7 @@ from cardsentry.schemas import ALERT, CARD_LOCKS, CARD_TRANSACTIONS, LOG_LINES
 from cardsentry.session import new_run_dir
 from cardsentry.settings import DEPLOYED, RuleSettings
 from cardsentry.sources import logs, messages, sinks
-from cardsentry.sources.tables import read_table
+from cardsentry.sources.tables import read_table, spread
 
 LOG_ORDER = ("transactionTs", "file_name", "line_no")
 
@@ -234,7 +234,7 @@ _DECODED_LOCK = ["seq", "cardNumber", "customerId", "lockedAtMs"]
 
 def transaction_decode_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Decode transaction messages: typed rows to the transactions table, bad messages to rejects."""
-    decoded = messages.decode_transaction_messages(read_table(spark, folder, "txn_messages"))
+    decoded = messages.decode_transaction_messages(spread(read_table(spark, folder, "txn_messages")))
     path = output or new_run_dir(spark, "transaction-decode")
     sinks.write_split(decoded, path, _DECODED_TX, ["seq", "payload"])
     schema = _extend(CARD_TRANSACTIONS, ("payload", "string"))
@@ -268,10 +268,15 @@ def fraud_alerts_table_job(
 
 
 def message_backfill_alerts(spark: SparkSession, folder: str, settings: RuleSettings = DEPLOYED) -> DataFrame:
-    """Alerts recomputed from the stored stream messages, each lock applying from its arrival."""
-    tx = messages.decoded_transactions(
-        messages.decode_transaction_messages(read_table(spark, folder, "txn_messages"))
-    )
+    """Alerts recomputed from the stored stream messages, each lock applying from its arrival.
+
+    Decoded transactions are staged once as Parquet in the shared folder, so the three
+    rules read typed columns instead of each decoding the JSON again.
+    """
+    staged = f"{new_run_dir(spark, 'backfill')}/transactions"
+    decoded = messages.decode_transaction_messages(spread(read_table(spark, folder, "txn_messages")))
+    messages.decoded_transactions(decoded).write.parquet(staged)
+    tx = spark.read.schema(CARD_TRANSACTIONS).parquet(staged)
     locks = messages.decoded_locks(messages.decode_lock_messages(read_table(spark, folder, "lock_messages")))
     return rules.all_alerts(tx, locks, settings)
 

@@ -64,6 +64,16 @@ def _number_field(field: str, parse) -> tuple[Column, Column]:
     return value.isNotNull(), value
 
 
+def _emit(staged: DataFrame, keep: list[str], decoded: list[Column]) -> DataFrame:
+    """Emit the decoded columns through a one-row generator.
+
+    Filters on decoded columns (such as ``rejected``) cannot be pushed below a
+    generator, so Catalyst does not copy the whole parse into the filter and each
+    payload is parsed once.
+    """
+    return staged.select(*keep, F.inline(F.array(F.struct(*decoded))))
+
+
 def decode_transaction_messages(messages: DataFrame) -> DataFrame:
     """Decode ``payload`` of transaction messages.
 
@@ -77,24 +87,20 @@ def decode_transaction_messages(messages: DataFrame) -> DataFrame:
     good = F.col("_object") & ts_ok & amount_ok & texts["customerId"][1].isNotNull()
     for ok, _ in texts.values():
         good = good & ok
-    checked = staged.select(
-        *messages.columns,
-        ts.cast("bigint").alias("_ts"),
-        amount.cast("int").alias("_amount"),
-        *[value.alias(f"_{name}") for name, (_, value) in texts.items()],
-        F.coalesce(good, F.lit(False)).alias("_good"),
-    )
-    good_col = F.col("_good")
-    return checked.select(
-        *messages.columns,
-        F.when(good_col, F.col("_ts")).alias("transactionTs"),
-        F.when(good_col, F.col("_transactionId")).alias("transactionId"),
-        F.when(good_col, F.col("_cardNumber")).alias("cardNumber"),
-        F.when(good_col, F.col("_customerId")).alias("customerId"),
-        F.when(good_col, F.col("_atmId")).alias("atmId"),
-        F.when(good_col, F.col("_amount")).alias("amount"),
-        F.unix_millis(F.col("arrival_ts")).alias("arrivalMs"),
-        (~good_col).alias("rejected"),
+    good = F.coalesce(good, F.lit(False))
+    return _emit(
+        staged,
+        messages.columns,
+        [
+            F.when(good, ts.cast("bigint")).alias("transactionTs"),
+            F.when(good, texts["transactionId"][1]).alias("transactionId"),
+            F.when(good, texts["cardNumber"][1]).alias("cardNumber"),
+            F.when(good, texts["customerId"][1]).alias("customerId"),
+            F.when(good, texts["atmId"][1]).alias("atmId"),
+            F.when(good, amount.cast("int")).alias("amount"),
+            F.unix_millis(F.col("arrival_ts")).alias("arrivalMs"),
+            (~good).alias("rejected"),
+        ],
     )
 
 
@@ -106,19 +112,16 @@ def decode_lock_messages(messages: DataFrame) -> DataFrame:
     staged = _parse(messages, LOCK_MESSAGE_FIELDS)
     card_ok, card = _text_field("cardNumber")
     customer_ok, customer = _text_field("customerId")
-    checked = staged.select(
-        *messages.columns,
-        card.alias("_card"),
-        customer.alias("_customer"),
-        F.coalesce(F.col("_object") & card_ok & customer_ok, F.lit(False)).alias("_good"),
-    )
-    good_col = F.col("_good")
-    return checked.select(
-        *messages.columns,
-        F.when(good_col, F.col("_card")).alias("cardNumber"),
-        F.when(good_col, F.col("_customer")).alias("customerId"),
-        F.unix_millis(F.col("arrival_ts")).alias("lockedAtMs"),
-        (~good_col).alias("rejected"),
+    good = F.coalesce(F.col("_object") & card_ok & customer_ok, F.lit(False))
+    return _emit(
+        staged,
+        messages.columns,
+        [
+            F.when(good, card).alias("cardNumber"),
+            F.when(good, customer).alias("customerId"),
+            F.unix_millis(F.col("arrival_ts")).alias("lockedAtMs"),
+            (~good).alias("rejected"),
+        ],
     )
 
 

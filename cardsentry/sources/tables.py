@@ -20,6 +20,19 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return reader.parquet(table_path(folder, name))
 
 
+def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Repartition round-robin when ``df`` arrives in fewer splits than the cluster has cores.
+
+    For CPU-heavy per-row work (JSON decoding) on an input stored as a few large row
+    groups.  An input already split at least that finely is returned unchanged, so on
+    large tables this adds nothing.
+    """
+    target = partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def card_transactions(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "card_transactions")
 
