@@ -150,3 +150,15 @@ def test_message_encode_then_decode_gives_the_values_back(spark, rows):
         keys = list(json.loads(p))
         expected = [k for k, v in zip(fields, [1, b, 1, d, e, 1]) if v is not None]
         assert keys == expected
+
+
+def test_synthetic_traffic_is_seeded_and_partition_free(spark):
+    from cardsentry.sources.synthetic import synthetic_locks, synthetic_transactions
+
+    a = synthetic_transactions(spark, 5000, partitions=1).collect()
+    b = synthetic_transactions(spark, 5000, partitions=7).orderBy("seq").collect()
+    assert a == b
+    assert len({r["customerId"] for r in a}) <= 10_000
+    assert all(0 <= r["amount"] <= 999 and len(r["transactionId"]) == 20 and len(r["cardNumber"]) == 24 for r in a)
+    lk = synthetic_locks(spark, 50_000).collect()
+    assert [r["seq"] for r in lk] == [0, 20_000, 40_000]
