@@ -133,7 +133,9 @@ def lock_customer_mismatch(
         l.join(per_card.alias("p"), F.col("l.cardNumber") == F.col("p.cardNumber"), "inner")
         .join(
             u,
-            (F.col("l.cardNumber") == F.col("u.cardNumber")) & (F.col("l.customerId") == F.col("u.user")),
+            # Null-safe equality (lock customers are non-null here) keeps this side identical
+            # to the one counted above, so the card-user pairs are shuffled once and reused.
+            (F.col("l.cardNumber") == F.col("u.cardNumber")) & F.col("l.customerId").eqNullSafe(F.col("u.user")),
             "left_anti",
         )
         .select(
@@ -228,11 +230,6 @@ def decode_quality_by_hour(messages: DataFrame) -> DataFrame:
     )
 
 
-def _thresholds_reached(value_col: str, lo: int, hi: int):
-    """The thresholds lo..hi that a count reaches, as an array (empty below lo)."""
-    return F.when(F.col(value_col) >= lo, F.sequence(F.lit(lo), F.least(F.col(value_col), F.lit(hi))))
-
-
 def excessive_threshold_sweep(
     transactions: DataFrame,
     windows_s: Sequence[int] = SWEEP_WINDOWS_S,
@@ -240,12 +237,11 @@ def excessive_threshold_sweep(
 ) -> DataFrame:
     """Alerts and alerted customers of the excessive-transactions rule for each window and threshold.
 
-    One pass: every row is counted in its window of each length, then the pair counts
-    are reduced to two small histograms (windows per count, customers per best count)
-    that are expanded into the thresholds they reach.  Zeros are kept.
+    One scan and one chain of aggregations: every row is counted in its window of each
+    length; per window length and customer, the windows reaching each threshold are
+    counted along with the customer's best window; per window length those are summed.
+    The (window, threshold) table is then unpivoted, zeros included.
     """
-    lo, hi = min(thresholds), max(thresholds)
-    spark = transactions.sparkSession
     sizes = F.array(*[F.lit(int(w)) for w in windows_s])
     pairs = (
         transactions.select("customerId", "transactionTs", F.explode(sizes).alias("window_s"))
@@ -256,35 +252,34 @@ def excessive_threshold_sweep(
         )
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    alerts = (
-        pairs.groupBy("window_s", "n")
-        .agg(F.count(F.lit(1)).alias("pairs"))
-        .select("window_s", F.explode(_thresholds_reached("n", lo, hi)).alias("threshold"), "pairs")
-        .groupBy("window_s", "threshold")
-        .agg(F.sum("pairs").alias("alerts"))
+    per_customer = pairs.groupBy("window_s", "customerId").agg(
+        F.max("n").alias("top"),
+        *[F.count(F.when(F.col("n") >= int(t), 1)).alias(f"_w{t}") for t in thresholds],
     )
-    customers = (
-        pairs.groupBy("window_s", "customerId")
-        .agg(F.max("n").alias("top"))
-        .groupBy("window_s", "top")
-        .agg(F.count(F.lit(1)).alias("k"))
-        .select("window_s", F.explode(_thresholds_reached("top", lo, hi)).alias("threshold"), "k")
-        .groupBy("window_s", "threshold")
-        .agg(F.sum("k").alias("customers"))
+    per_window = per_customer.groupBy("window_s").agg(
+        *[F.sum(f"_w{t}").alias(f"_a{t}") for t in thresholds],
+        *[F.count(F.when(F.col("top") >= int(t), 1)).alias(f"_c{t}") for t in thresholds],
     )
-    grid = spark.createDataFrame(
+    cells = F.array(
+        *[
+            F.struct(
+                F.lit(int(t)).alias("threshold"),
+                F.col(f"_a{t}").cast("long").alias("alerts"),
+                F.col(f"_c{t}").cast("long").alias("customers"),
+            )
+            for t in thresholds
+        ]
+    )
+    found = per_window.select("window_s", F.inline(cells))
+    grid = transactions.sparkSession.createDataFrame(
         [(int(w), int(n)) for w in windows_s for n in thresholds],
         StructType([StructField("window_s", IntegerType()), StructField("threshold", IntegerType())]),
     )
-    return (
-        grid.join(alerts, ["window_s", "threshold"], "left")
-        .join(customers, ["window_s", "threshold"], "left")
-        .select(
-            "window_s",
-            "threshold",
-            F.coalesce("alerts", F.lit(0)).cast("long").alias("alerts"),
-            F.coalesce("customers", F.lit(0)).cast("long").alias("customers"),
-        )
+    return grid.join(F.broadcast(found), ["window_s", "threshold"], "left").select(
+        "window_s",
+        "threshold",
+        F.coalesce("alerts", F.lit(0)).cast("long").alias("alerts"),
+        F.coalesce("customers", F.lit(0)).cast("long").alias("customers"),
     )
 
 

@@ -55,11 +55,16 @@ def with_previous_row(
     A key with more than ``split_rows`` rows is cut into ranges of the first order
     column so no task sorts more than about ``split_rows`` rows of it; the first row
     of each range takes the last row of the previous non-empty range.  Finding such
-    keys costs one aggregation pass; at most ``rows / split_rows`` keys qualify, so
-    their list is small and is broadcast.
+    keys costs one aggregation pass (skipped when the whole input has at most
+    ``split_rows`` rows); at most ``rows / split_rows`` keys qualify, so their list is
+    small and is broadcast.
     """
     lead = order[0]
     row = F.struct(*[F.col(c) for c in carry])
+    plain = Window.partitionBy(key).orderBy(*order)
+    if df.limit(split_rows + 1).count() <= split_rows:
+        # No key can hold more rows than the whole input; this check reads no columns.
+        return df.withColumn(out, F.lag(row).over(plain))
     stats = (
         df.groupBy(key)
         .agg(F.count(F.lit(1)).alias("_n"), F.min(lead).alias("_lo"), F.max(lead).alias("_hi"))
@@ -67,8 +72,7 @@ def with_previous_row(
     )
     hot = stats.collect()
     if not hot:
-        w = Window.partitionBy(key).orderBy(*order)
-        return df.withColumn(out, F.lag(row).over(w))
+        return df.withColumn(out, F.lag(row).over(plain))
 
     key_type = df.schema[key].dataType
     ranges = []
