@@ -178,3 +178,35 @@ def test_registry_last_lock_wins_and_null_time_is_earliest(spark):
     assert reg["k1"] == dict(cardNumber="k1", lockedAtMs=None, customerId=None, last_seq=3, lock_rows=3)
     assert reg["k2"]["lockedAtMs"] == 9000
     assert set(reg) == {"k1", "k2"}
+
+
+def test_table_job_refuses_invalid_or_missing_profile(spark, data_root, scratch):
+    import os
+
+    from cardsentry.plans import tables
+
+    folder = f"{data_root}/sf0.001"
+    for profile in ("bad_zero", "conflict", "no_such_profile"):
+        out = f"{scratch}/{profile}"
+        with pytest.raises(ValueError):
+            tables.fraud_alerts_table_job(spark, folder, profile=profile, output=out)
+        assert not os.path.exists(out)
+
+
+def test_stream_job_refuses_invalid_profile(spark, data_root):
+    from cardsentry.plans import streams
+
+    with pytest.raises(ValueError):
+        streams.fraud_alerts_stream_job(spark, f"{data_root}/sf0.001", profile="bad_negative")
+
+
+def test_profiles_resolve_defaults_conflicts_and_bad_numbers(spark, data_root):
+    from cardsentry.plans import tables
+
+    got = {r["profile"]: r.asDict() for r in tables.settings_resolution(spark, f"{data_root}/sf0.01").collect()}
+    assert got["deployed"]["valid"] and got["deployed"]["window_s"] == 60 and got["deployed"]["large_amount"] == 950
+    assert got["conflict"]["window_s"] is None and not got["conflict"]["valid"]
+    assert got["bad_spaces"]["window_s"] is None and got["bad_spaces"]["min_count"] is None
+    assert got["bad_overflow"]["large_amount"] is None
+    assert got["bad_zero"]["time_s"] == 0 and not got["bad_zero"]["valid"]
+    assert got["partial"]["min_count"] == 10 and got["partial"]["region"] == "eu-west-1"
