@@ -33,52 +33,29 @@ def scam_message(customer: str | Column = "customerId") -> Column:
     return F.format_string(SCAM_FORMAT, F.col(customer) if isinstance(customer, str) else customer)
 
 
-def _unsigned_string_hash(text: Column) -> Column:
-    """Java's ``String.hashCode`` as an unsigned 32-bit value in a BIGINT.
+def java_string_hash(text: Column) -> Column:
+    """The JVM's ``String.hashCode`` of each value as a signed 32-bit INT; null for null.
 
-    h = sum of c_i * 31^(n-1-i) over the UTF-16 code units c_i, modulo 2^32.  The text
-    is encoded as UTF-16BE and read back four hex digits per code unit, so characters
-    outside the basic plane count as their two surrogates, as on the JVM.  The encoded
-    text is bound once per row through a one-element array, then folded.
+    h = sum of c_i * 31^(n-1-i) over the UTF-16 code units c_i, wrapped to 32 bits.
+    Spark's ``reflect`` calls the JDK's static ``java.util.Objects.hashCode`` on the
+    string, so this is the JVM's own definition, evaluated on the executors.
     """
-
-    def fold(units_hex: Column) -> Column:
-        n_units = (F.length(units_hex) / 4).cast("int")
-        return F.aggregate(
-            F.sequence(F.lit(0), n_units - 1),
-            F.lit(0).cast("bigint"),
-            lambda h, i: F.pmod(
-                h * 31 + F.conv(F.substr(units_hex, i * 4 + 1, F.lit(4)), 16, 10).cast("bigint"),
-                F.lit(_TWO_32),
-            ),
-        )
-
-    folded = F.transform(F.array(F.hex(F.encode(text, "UTF-16BE"))), fold).getItem(0)
-    return (
-        F.when(text.isNull(), F.lit(None).cast("bigint"))
-        .when(F.length(text) == 0, F.lit(0).cast("bigint"))
-        .otherwise(folded)
-    )
+    hashed = F.reflect(F.lit("java.util.Objects"), F.lit("hashCode"), text).cast("int")
+    return F.when(text.isNotNull(), hashed)
 
 
 def _signed32(unsigned: Column) -> Column:
     return F.when(unsigned >= 2**31, unsigned - _TWO_32).otherwise(unsigned)
 
 
-def java_string_hash(text: Column) -> Column:
-    """Java's ``String.hashCode`` of each value, as a signed 32-bit INT; null for null."""
-    return _signed32(_unsigned_string_hash(text)).cast("int")
-
-
 def alert_partition_key(type_col: str = "type", msg_col: str = "msg") -> Column:
     """Decimal text of the JVM hash of an alert: 961 + 31*h(type) + h(msg), wrapped to 32 bits.
 
     Identical alerts get the same key, so they land on the same stream shard.
     """
-    combined = F.pmod(
-        F.lit(961) + F.lit(31) * _unsigned_string_hash(F.col(type_col)) + _unsigned_string_hash(F.col(msg_col)),
-        F.lit(_TWO_32),
-    )
+    h_type = java_string_hash(F.col(type_col)).cast("bigint")
+    h_msg = java_string_hash(F.col(msg_col)).cast("bigint")
+    combined = F.pmod(F.lit(961) + F.lit(31) * h_type + h_msg, F.lit(_TWO_32))
     return _signed32(combined).cast("string")
 
 
