@@ -280,7 +280,8 @@ def stop_when_caught_up(query: StreamingQuery, linger_s: float = 0.0, timeout_s:
 
     Caught up means a batch has read rows and a later batch read none with no new data
     waiting.  The query then runs ``linger_s`` seconds longer (so processing-time
-    timers can fire) and is stopped.  Raises TimeoutError after ``timeout_s``.
+    timers can fire) and is stopped between two batches.  Raises TimeoutError after
+    ``timeout_s``.
     """
     deadline = time.monotonic() + timeout_s
     try:
@@ -297,6 +298,8 @@ def stop_when_caught_up(query: StreamingQuery, linger_s: float = 0.0, timeout_s:
             time.sleep(0.2)
         if linger_s:
             time.sleep(linger_s)
+        while query.status["isTriggerActive"] and time.monotonic() < deadline:
+            time.sleep(0.05)
     finally:
         query.stop()
 

@@ -158,3 +158,47 @@ def test_ingest_exactly_once_across_restart(spark, data_root, scratch):
     assert got == multiset(decoded_transactions(decode_transaction_messages(msgs)), cols)
     rejected = spark.read.parquet(f"{scratch}/rejects").count()
     assert sum(got.values()) + rejected == msgs.count()
+
+
+def test_wall_clock_timer_disarms_a_pending_small_amount(spark, scratch):
+    from cardsentry.settings import RuleSettings
+    from cardsentry.streaming.stateful import EXPIRY_EVENT
+
+    one_second = RuleSettings(small_amount=1, large_amount=950, time_s=1)
+    first = transactions(spark, [dict(seq=0, customerId="c1", amount=1), dict(seq=1, customerId="c2", amount=1)])
+    land([first], f"{scratch}/in")
+    q = jobs.scam_expiry(
+        stream(spark, f"{scratch}/in", CARD_TRANSACTIONS), one_second, f"{scratch}/out", f"{scratch}/ck",
+        trigger={"processingTime": "500 milliseconds"},
+    )
+
+    def events():
+        if not _has_files(f"{scratch}/out"):
+            return []
+        return spark.read.schema(EXPIRY_EVENT).parquet(f"{scratch}/out").collect()
+
+    def rows_read():
+        return sum(p["numInputRows"] for p in q.recentProgress)
+
+    try:
+        deadline = time.monotonic() + 90
+        while len([e for e in events() if e["event"] == "EXPIRED"]) < 2 and time.monotonic() < deadline:
+            time.sleep(0.5)
+        # c1's pending small amount has expired, so a large amount now raises nothing
+        land([transactions(spark, [dict(seq=2, customerId="c1", amount=999)])], f"{scratch}/in", start=1)
+        while rows_read() < 3 and time.monotonic() < deadline:
+            time.sleep(0.5)
+        time.sleep(1.5)
+    finally:
+        q.stop()
+    got = events()
+    expired = sorted((r["customerId"], r["small_seq"]) for r in got if r["event"] == "EXPIRED")
+    assert expired == [("c1", 0), ("c2", 1)]
+    assert rows_read() == 3
+    assert not [r for r in got if r["event"] == "SCAM"]
+
+
+def _has_files(path):
+    import os
+
+    return os.path.isdir(path) and any(name.endswith(".parquet") for _, _, files in os.walk(path) for name in files)
