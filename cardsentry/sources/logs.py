@@ -51,10 +51,9 @@ def read_log_files(spark: SparkSession, folder: str, glob: str) -> DataFrame:
     rotated per gateway and hour, which bounds the size of one row.
     """
     files = (
-        spark.read.option("wholetext", "true")
-        .option("pathGlobFilter", glob)
+        spark.read.option("pathGlobFilter", glob)
         .option("recursiveFileLookup", "true")
-        .text(folder)
+        .text(folder, wholetext=True)
         .select(F.col("_metadata.file_path").alias("file_name"), "value")
     )
     return file_lines(files)
