@@ -21,7 +21,14 @@ from cardsentry.operators.rules import (
     locked_transactions,
     scam_pairs,
 )
-from cardsentry.operators.skew import BROADCAST_MAX_ROWS, SPLIT_ROWS, broadcast_if_bounded, epoch_floor, with_previous_row
+from cardsentry.operators.skew import (
+    BROADCAST_MAX_ROWS,
+    SPLIT_ROWS,
+    broadcast_if_bounded,
+    epoch_floor,
+    gap_below,
+    with_previous_row,
+)
 from cardsentry.settings import RuleSettings
 from cardsentry.sources.messages import decode_transaction_messages
 from cardsentry.sources.tables import spread
@@ -311,7 +318,7 @@ def scam_pair_details(
         F.col("transactionId").alias("large_transaction_id"),
         F.col("amount").alias("large_amount"),
         F.col("transactionTs").alias("large_ts"),
-        (F.col("transactionTs") - F.col("prev.transactionTs")).alias("gap_ms"),
+        F.try_subtract(F.col("transactionTs"), F.col("prev.transactionTs")).alias("gap_ms"),
     )
 
 
@@ -388,7 +395,7 @@ def profile_alert_counts(
                     specs,
                     lambda s: (F.col("prev.amount") <= s["small"])
                     & (F.col("amount") > s["large"])
-                    & ((F.col("transactionTs") - F.col("prev.transactionTs")) < s["limit"]),
+                    & gap_below(F.col("transactionTs"), F.col("prev.transactionTs"), s["limit"]),
                 )
             ).alias("s")
         )

@@ -33,6 +33,7 @@ from cardsentry.operators.skew import (
     SPLIT_ROWS,
     broadcast_if_bounded,
     epoch_floor,
+    gap_below,
     with_previous_row,
 )
 from cardsentry.schemas import ALERT_COLUMNS
@@ -159,7 +160,7 @@ def customer_window_counts(
         .select(
             "customerId",
             "window_start",
-            (F.col("window_start") + size).alias("window_end"),
+            F.try_add(F.col("window_start"), F.lit(size).cast("long")).alias("window_end"),
             "txn_count",
             "first_transaction_id",
         )
@@ -214,7 +215,7 @@ def scam_pairs(
     cond = (
         (F.col("prev.amount") <= int(small_amount))
         & (F.col("amount") > int(large_amount))
-        & ((F.col(clock) - F.col(f"prev.{clock}")) < limit_ms)
+        & gap_below(F.col(clock), F.col(f"prev.{clock}"), limit_ms)
     )
     return with_prev.where(cond)
 

@@ -78,14 +78,17 @@ def with_previous_row(
     ranges = []
     for r in hot:
         parts = -(-r["_n"] // split_rows)
-        width = (r["_hi"] - r["_lo"]) // parts + 1
+        width = min((r["_hi"] - r["_lo"]) // parts + 1, 2**63 - 1)
         ranges.append((r[key], int(r["_lo"]), int(width)))
     range_schema = StructType(
         [StructField(key, key_type), StructField("_lo", LongType()), StructField("_width", LongType())]
     )
     ranges_df = df.sparkSession.createDataFrame(ranges, range_schema)
 
-    part = F.coalesce(F.expr(f"(`{lead}` - _lo) div _width"), F.lit(0).cast("long"))
+    # Decimal arithmetic: the distance from the key's first value may not fit in 64 bits.
+    part = F.coalesce(
+        F.expr(f"cast((cast(`{lead}` as decimal(20,0)) - _lo) div _width as bigint)"), F.lit(0).cast("long")
+    )
     tagged = df.join(F.broadcast(ranges_df), on=key, how="left").withColumn("_part", part)
 
     within = Window.partitionBy(key, "_part").orderBy(*order)
@@ -106,7 +109,21 @@ def with_previous_row(
 
 
 def epoch_floor(ts: Column | str, size_ms: int | Column) -> Column:
-    """Start of the epoch-aligned interval of ``size_ms`` holding ``ts`` (exact for negatives too)."""
+    """Start of the epoch-aligned interval of ``size_ms`` holding ``ts`` (exact for negatives too).
+
+    Null when the start is below the 64-bit range, instead of failing the job.
+    """
     ts = F.col(ts) if isinstance(ts, str) else ts
     size = size_ms if isinstance(size_ms, Column) else F.lit(int(size_ms)).cast("long")
-    return ts - F.pmod(ts, size)
+    return F.try_subtract(ts, F.pmod(ts, size))
+
+
+def gap_below(later: Column, earlier: Column, limit: Column | int) -> Column:
+    """``later - earlier < limit`` for 64-bit times, without overflow.
+
+    When the difference does not fit in 64 bits its sign decides: a negative gap
+    qualifies, a positive one does not.
+    """
+    limit = limit if isinstance(limit, Column) else F.lit(int(limit)).cast("long")
+    diff = F.try_subtract(later, earlier)
+    return F.when(diff.isNotNull(), diff < limit).otherwise(later < earlier)

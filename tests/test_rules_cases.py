@@ -210,3 +210,16 @@ def test_profiles_resolve_defaults_conflicts_and_bad_numbers(spark, data_root):
     assert got["bad_overflow"]["large_amount"] is None
     assert got["bad_zero"]["time_s"] == 0 and not got["bad_zero"]["valid"]
     assert got["partial"]["min_count"] == 10 and got["partial"]["region"] == "eu-west-1"
+
+
+def test_extreme_times_do_not_fail_the_rules(spark):
+    big, small = 2**63 - 1, -(2**63)
+    tx = [
+        dict(seq=0, amount=1, transactionTs=big),
+        dict(seq=1, amount=999, transactionTs=small),
+        dict(seq=2, amount=1, transactionTs=small),
+        dict(seq=3, amount=999, transactionTs=big),
+    ]
+    df = transactions(spark, tx)
+    assert sorted(r["seq"] for r in rules.scam_alerts(df, 1, 950, 30).collect()) == [1]
+    assert rules.excessive_alerts(df, 60, 1).count() >= 1
