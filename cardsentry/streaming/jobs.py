@@ -208,7 +208,11 @@ def fraud_alerts(
     alerts = stream_rules.all_alerts_stream(
         messages.decoded_transactions(tx_decoded), messages.decoded_locks(lock_decoded), settings
     )
-    alert_query = _start(alert_records(alerts), out, f"{checkpoint}/alerts", trigger, sink_format)
+    records = alert_records(alerts)
+    if sink_format == "kafka":
+        # Broker sinks take the record key and value as ``key`` and ``value``.
+        records = records.select(F.col("partition_key").alias("key"), "value")
+    alert_query = _start(records, out, f"{checkpoint}/alerts", trigger, sink_format)
     bad = messages.rejected_messages(tx_decoded).withColumn("stream", F.lit(settings.transactions_stream))
     bad = bad.unionByName(
         messages.rejected_messages(lock_decoded).withColumn("stream", F.lit(settings.locks_stream))
