@@ -407,3 +407,66 @@ def profile_alert_counts(
     return grid.join(counts, ["profile", "type"], "left").select(
         "profile", "type", F.coalesce("alerts", F.lit(0)).cast("long").alias("alerts")
     )
+
+
+DAY_MS = 86_400_000
+
+
+def rule_overlap_report(
+    transactions: DataFrame,
+    locks: DataFrame,
+    settings: RuleSettings,
+    *,
+    order: Sequence[str] = SEQ_ORDER,
+    broadcast_max_rows: int = BROADCAST_MAX_ROWS,
+    split_rows: int = SPLIT_ROWS,
+) -> DataFrame:
+    """Per customer and UTC day: transactions, how many each rule flagged, and how many two or more rules flagged.
+
+    A transaction is flagged by LOCKED_CARD when it alerts, by SCAM when it completes a
+    pair, and by EXCESSIVE_TRANSACTIONS when its window reached the threshold.  Every
+    row is flagged in one pass (the previous-row pairing keeps all rows; the lock table
+    joins with a size check; the windows over threshold join back on customer and
+    window), then the flags are summed.
+    """
+    size = int(settings.window_s) * 1000
+    with_prev = with_previous_row(
+        transactions, "customerId", list(order), ["amount", "transactionTs"], out="prev", split_rows=split_rows
+    )
+    scam = (
+        (F.col("prev.amount") <= int(settings.small_amount))
+        & (F.col("amount") > int(settings.large_amount))
+        & gap_below(F.col("transactionTs"), F.col("prev.transactionTs"), int(settings.time_s) * 1000)
+    )
+    rows = with_prev.select(
+        "customerId",
+        "cardNumber",
+        "transactionTs",
+        epoch_floor("transactionTs", size).alias("window_start"),
+        F.coalesce(scam, F.lit(False)).alias("is_scam"),
+    )
+    times = broadcast_if_bounded(lock_times(locks), locks, broadcast_max_rows).alias("lk")
+    r = rows.alias("r")
+    locked_cond = (F.col("r.cardNumber") == F.col("lk.cardNumber")) & (
+        F.col("lk.lockedAtMs").isNull() | (F.col("lk.lockedAtMs") <= F.col("r.transactionTs"))
+    )
+    flagged = r.join(times, locked_cond, "left").select(
+        "r.*", F.col("lk.cardNumber").isNotNull().alias("is_locked")
+    )
+    busy = (
+        transactions.groupBy("customerId", epoch_floor("transactionTs", size).alias("window_start"))
+        .agg(F.count(F.lit(1)).alias("n"))
+        .where(F.col("n") >= int(settings.min_count))
+        .select("customerId", "window_start", F.lit(True).alias("is_excessive"))
+    )
+    flags = flagged.join(busy, ["customerId", "window_start"], "left").withColumn(
+        "is_excessive", F.coalesce(F.col("is_excessive"), F.lit(False))
+    )
+    rules_hit = F.col("is_locked").cast("int") + F.col("is_excessive").cast("int") + F.col("is_scam").cast("int")
+    return flags.groupBy("customerId", epoch_floor("transactionTs", DAY_MS).alias("day_start")).agg(
+        F.count(F.lit(1)).alias("transactions"),
+        F.sum(F.col("is_locked").cast("long")).alias("locked_card"),
+        F.sum(F.col("is_excessive").cast("long")).alias("excessive"),
+        F.sum(F.col("is_scam").cast("long")).alias("scam"),
+        F.sum((rules_hit >= 2).cast("long")).alias("multi_rule"),
+    )

@@ -386,6 +386,30 @@ SELECT shard_id, hour_start, count(*) AS messages, count(*) FILTER (WHERE reject
 FROM m GROUP BY shard_id, hour_start
 """
 
+RULE_OVERLAP_REPORT = f"""
+WITH t AS (
+  SELECT *, lag(amount) OVER w AS prev_amount, lag(transactionTs) OVER w AS prev_ts,
+         {_floor('transactionTs', '60000')} AS window_start
+  FROM card_transactions WINDOW w AS (PARTITION BY customerId ORDER BY seq)
+),
+busy AS (SELECT customerId, window_start FROM t GROUP BY ALL HAVING count(*) >= 5),
+flags AS (
+  SELECT t.customerId, {_floor('t.transactionTs', '86400000')} AS day_start,
+         EXISTS (SELECT 1 FROM ({LOCK_TIMES}) l WHERE l.cardNumber = t.cardNumber
+                 AND (l.lockedAtMs IS NULL OR l.lockedAtMs <= t.transactionTs)) AS is_locked,
+         EXISTS (SELECT 1 FROM busy b WHERE b.customerId = t.customerId AND b.window_start = t.window_start)
+           AS is_excessive,
+         coalesce(prev_amount <= 1 AND amount > 950 AND transactionTs - prev_ts < 30000, false) AS is_scam
+  FROM t
+)
+SELECT customerId, day_start, count(*) AS transactions,
+       count(*) FILTER (WHERE is_locked) AS locked_card,
+       count(*) FILTER (WHERE is_excessive) AS excessive,
+       count(*) FILTER (WHERE is_scam) AS scam,
+       count(*) FILTER (WHERE is_locked::INT + is_excessive::INT + is_scam::INT >= 2) AS multi_rule
+FROM flags GROUP BY ALL
+"""
+
 _BY_NAME = {
     "locked_card_registry": LOCKED_CARD_REGISTRY,
     "locked_card_alerts": LOCKED_CARD_ALERTS,
@@ -416,6 +440,7 @@ _BY_NAME = {
     "log_replay_alerts": LOG_REPLAY_ALERTS,
     "fraud_alerts_table_job": FRAUD_ALERTS_TABLE_JOB,
     "decode_quality_by_hour": DECODE_QUALITY_BY_HOUR,
+    "rule_overlap_report": RULE_OVERLAP_REPORT,
 }
 
 

@@ -139,6 +139,11 @@ def scam_pair_details(spark: SparkSession, folder: str, settings: RuleSettings =
     return reports.scam_pair_details(_tx(spark, folder), settings)
 
 
+def rule_overlap_report(spark: SparkSession, folder: str, settings: RuleSettings = DEPLOYED) -> DataFrame:
+    """Per customer and day, transactions flagged by each rule and by two or more rules."""
+    return reports.rule_overlap_report(_tx(spark, folder), _locks(spark, folder), settings)
+
+
 def settings_resolution(spark: SparkSession, folder: str) -> DataFrame:
     """Every settings profile typed, with defaults, and whether it is valid."""
     return profiles_ops.resolve_profiles(read_table(spark, folder, "job_settings"))

@@ -29,6 +29,7 @@ BATCH_JOBS = (
     "excessive_threshold_sweep",
     "scam_pair_details",
     "profile_alert_counts",
+    "rule_overlap_report",
     "message_backfill_alerts",
     "log_replay_alerts",
 )
