@@ -127,3 +127,16 @@ def test_transaction_log_lines(spark, line, good):
 def test_lock_log_lines(spark, line, good):
     df = spark.createDataFrame([("gw/locked-cards-1.log", 1, line)], LOG_LINES)
     assert parse_lock_lines(df).first()["rejected"] != good
+
+
+def test_broker_records_decode_like_stored_messages(spark):
+    from cardsentry.streaming.sources import broker_messages
+
+    payload = '{"transactionTs":"2000","transactionId":"l2","customerId":"c1","amount":"5"}'
+    records = spark.createDataFrame(
+        [(None, bytearray(payload.encode()), "transactions", 3, 17, ARRIVAL)],
+        "key binary, value binary, topic string, partition int, offset long, timestamp timestamp",
+    )
+    row = decode_transaction_messages(broker_messages(records)).first()
+    assert (row["seq"], row["shard_id"], row["amount"], row["rejected"]) == (17 * 4096 + 3, "3", 5, False)
+    assert row["arrivalMs"] == 1793577600123
