@@ -202,3 +202,20 @@ def _has_files(path):
     import os
 
     return os.path.isdir(path) and any(name.endswith(".parquet") for _, _, files in os.walk(path) for name in files)
+
+
+def test_live_job_equals_backfill_records_for_closed_windows(spark, data_root):
+    from cardsentry.plans import streams, tables
+    from cardsentry.sources import messages
+    from cardsentry.sources.sinks import alert_records
+
+    folder = f"{data_root}/sf0.01"
+    got = multiset(streams.fraud_alerts_stream_job(spark, folder), ["partition_key", "value"])
+    decoded = messages.decoded_transactions(
+        messages.decode_transaction_messages(read_table(spark, folder, "txn_messages"))
+    )
+    last = decoded.agg(F.max("transactionTs")).first()[0]
+    closed = tables.message_backfill_alerts(spark, folder).where(
+        ~((F.col("type") == "EXCESSIVE_TRANSACTIONS") & (F.col("alertTs") > last))
+    )
+    assert got == multiset(alert_records(closed), ["partition_key", "value"])
