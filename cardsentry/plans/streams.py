@@ -132,19 +132,33 @@ def locked_card_registry_upsert(spark: SparkSession, folder: str, batches: int =
 
 
 def fraud_alerts_stream_job(spark: SparkSession, folder: str, profile: str = "deployed") -> DataFrame:
-    """The live job on the message streams under a settings profile; returns the alert records."""
+    """The live job on the message streams under a settings profile; returns the alert records.
+
+    Two stages: each stream is decoded once into a table partitioned by outcome (the
+    rejected partition is the rejects output), then the three rules run as a stream
+    over the good rows.  Run continuously, all three queries run side by side; here
+    each stage runs until caught up.
+    """
     resolved = profiles_ops.resolve_profiles(read_table(spark, folder, "job_settings"))
     settings = profiles_ops.settings_for_profile(resolved, profile)
     run = new_run_dir(spark, "fraud-stream")
-    queries = jobs.fraud_alerts(
-        _stream(spark, folder, "txn_messages"),
-        _stream(spark, folder, "lock_messages"),
+    jobs.await_all(
+        jobs.decode_to_table(
+            _stream(spark, folder, "txn_messages"), "transactions", f"{run}/decoded/transactions",
+            f"{run}/checkpoint/decode-transactions",
+        ),
+        jobs.decode_to_table(
+            _stream(spark, folder, "lock_messages"), "locks", f"{run}/decoded/locks", f"{run}/checkpoint/decode-locks"
+        ),
+    )
+    q = jobs.fraud_alerts(
+        jobs.decoded_stream(spark, f"{run}/decoded/transactions", "transactions"),
+        jobs.decoded_stream(spark, f"{run}/decoded/locks", "locks"),
         settings,
         f"{run}/alerts",
-        f"{run}/rejects",
-        f"{run}/checkpoint",
+        f"{run}/checkpoint/alerts",
     )
-    jobs.await_all(*queries)
+    jobs.await_all(q)
     return _read_sink(spark, f"{run}/alerts", ALERT_RECORD)
 
 

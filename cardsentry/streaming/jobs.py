@@ -18,8 +18,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
+
+from pyspark.sql.types import StringType, StructField
 
 from cardsentry.operators import registry_table
+from cardsentry.schemas import CARD_LOCKS, CARD_TRANSACTIONS
 from cardsentry.operators.skew import epoch_floor
 from cardsentry.settings import RuleSettings
 from cardsentry.sources import logs, messages
@@ -187,38 +191,73 @@ def scam_expiry(
     return _start(events, out, checkpoint, trigger or {"processingTime": "1 second"})
 
 
+_DECODED = {
+    "transactions": (
+        messages.decode_transaction_messages,
+        ["seq", "transactionTs", "transactionId", "cardNumber", "customerId", "atmId", "amount", "arrivalMs"],
+        CARD_TRANSACTIONS,
+    ),
+    "locks": (messages.decode_lock_messages, ["seq", "cardNumber", "customerId", "lockedAtMs"], CARD_LOCKS),
+}
+
+
+def decode_to_table(
+    message_stream: DataFrame, kind: str, table: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Decode a message stream once into a table partitioned by outcome.
+
+    ``table/outcome=good`` holds the typed rows, ``table/outcome=rejected`` the seq and
+    payload of messages that could not be decoded.  The file sink commits each batch
+    once, so the table can itself be read as a stream.  ``kind`` is "transactions" or
+    "locks".
+    """
+    decode, columns, _ = _DECODED[kind]
+    decoded = decode(message_stream)
+    rejected = F.col("rejected")
+    staged = decoded.select(
+        "seq",
+        *[F.when(~rejected, F.col(c)).alias(c) for c in columns if c != "seq"],
+        F.when(rejected, F.col("payload")).alias("payload"),
+        F.when(rejected, F.lit("rejected")).otherwise(F.lit("good")).alias("outcome"),
+    )
+    return (
+        staged.writeStream.outputMode("append")
+        .format("parquet")
+        .partitionBy("outcome")
+        .option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or AVAILABLE_NOW))
+        .start(table)
+    )
+
+
+def decoded_stream(spark, table: str, kind: str) -> DataFrame:
+    """The good rows of a table written by decode_to_table, as a stream in its layout."""
+    _, columns, schema = _DECODED[kind]
+    full = StructType(list(schema.fields) + [StructField("payload", StringType()), StructField("outcome", StringType())])
+    return spark.readStream.schema(full).parquet(table).where(F.col("outcome") == "good").select(*columns)
+
+
 def fraud_alerts(
-    transaction_messages: DataFrame,
-    lock_messages: DataFrame,
+    transactions: DataFrame,
+    locks: DataFrame,
     settings: RuleSettings,
     out: str,
-    rejects: str,
     checkpoint: str,
     trigger: dict | None = None,
     sink_format: str = "parquet",
-) -> tuple[StreamingQuery, StreamingQuery]:
-    """The live job: decode both streams, apply the three rules, append keyed alert records.
+) -> StreamingQuery:
+    """The live rules: apply the three rules to decoded streams and append keyed alert records.
 
-    Refuses to start on invalid settings.  A lock applies from its arrival time.  A
-    second query diverts undecodable messages of both streams to ``rejects``.
+    Refuses to start on invalid settings.  Locks apply from their arrival time.  Fed by
+    decode_to_table, each message is decoded once however many rules read it.
     """
     settings.validate()
-    tx_decoded = messages.decode_transaction_messages(transaction_messages)
-    lock_decoded = messages.decode_lock_messages(lock_messages)
-    alerts = stream_rules.all_alerts_stream(
-        messages.decoded_transactions(tx_decoded), messages.decoded_locks(lock_decoded), settings
-    )
+    alerts = stream_rules.all_alerts_stream(transactions, locks, settings)
     records = alert_records(alerts)
     if sink_format == "kafka":
         # Broker sinks take the record key and value as ``key`` and ``value``.
         records = records.select(F.col("partition_key").alias("key"), "value")
-    alert_query = _start(records, out, f"{checkpoint}/alerts", trigger, sink_format)
-    bad = messages.rejected_messages(tx_decoded).withColumn("stream", F.lit(settings.transactions_stream))
-    bad = bad.unionByName(
-        messages.rejected_messages(lock_decoded).withColumn("stream", F.lit(settings.locks_stream))
-    )
-    reject_query = _start(bad, rejects, f"{checkpoint}/rejects", trigger)
-    return alert_query, reject_query
+    return _start(records, out, checkpoint, trigger, sink_format)
 
 
 def log_alerts(
