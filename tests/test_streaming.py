@@ -219,3 +219,34 @@ def test_live_job_equals_backfill_records_for_closed_windows(spark, data_root):
         ~((F.col("type") == "EXCESSIVE_TRANSACTIONS") & (F.col("alertTs") > last))
     )
     assert got == multiset(alert_records(closed), ["partition_key", "value"])
+
+
+def test_log_stream_equals_replay_for_closed_windows(spark, data_root):
+    from cardsentry.plans import streams, tables
+    from cardsentry.sources import logs
+
+    folder = f"{data_root}/odd"
+    cols = ["type", "msg", "customerId", "transactionId", "alertTs"]
+    got = multiset(streams.log_stream_alerts(spark, folder), cols)
+    lines = logs.transaction_log_rows(logs.parse_transaction_lines(read_table(spark, folder, "txn_log_lines")))
+    last = lines.agg(F.max("transactionTs")).first()[0]
+    closed = tables.log_replay_alerts(spark, folder).where(
+        ~((F.col("type") == "EXCESSIVE_TRANSACTIONS") & (F.col("alertTs") > last))
+    )
+    assert got == multiset(closed, cols)
+
+
+def test_late_rows_are_judged_by_earlier_batches(spark, scratch):
+    batches = [[("a", 1000), ("a", 20000)], [("b", 2000)], [("c", 70000)], [("d", 10000)]]
+    seq, chunks = 0, []
+    for rows in batches:
+        chunk = []
+        for customer, ts in rows:
+            chunk.append(dict(seq=seq, customerId=customer, transactionTs=ts))
+            seq += 1
+        chunks.append(transactions(spark, chunk))
+    land(chunks, f"{scratch}/in")
+    q = jobs.late_transactions(stream(spark, f"{scratch}/in", CARD_TRANSACTIONS), 15, f"{scratch}/out", f"{scratch}/ck")
+    jobs.await_all(q)
+    late = {r["customerId"]: (r["window_end"], r["watermark_ms"]) for r in spark.read.parquet(f"{scratch}/out/late").collect()}
+    assert late == {"b": (15000, 20000), "d": (15000, 70000)}
