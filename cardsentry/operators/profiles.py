@@ -32,12 +32,11 @@ RESOLVED_COLUMNS = (
 
 def resolve_profiles(settings_rows: DataFrame) -> DataFrame:
     """One row per profile with every setting typed, defaults applied, and ``valid``."""
+    # A key given twice with different values has min != max; repeats of one value agree.
     per_key = (
-        settings_rows.select("profile", "prop_key", "prop_value")
-        .distinct()
-        .groupBy("profile", "prop_key")
-        .agg(F.count(F.lit(1)).alias("_values"), F.min("prop_value").alias("_value"))
-        .withColumn("_value", F.when(F.col("_values") == 1, F.col("_value")))
+        settings_rows.groupBy("profile", "prop_key")
+        .agg(F.min("prop_value").alias("_lo"), F.max("prop_value").alias("_hi"))
+        .select("profile", "prop_key", F.when(F.col("_lo") == F.col("_hi"), F.col("_lo")).alias("_value"))
     )
     picks = []
     for key in PROPERTY_FIELDS:
