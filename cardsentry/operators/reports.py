@@ -214,8 +214,9 @@ def decode_quality_by_hour(messages: DataFrame) -> DataFrame:
     first messages that fall in it, so no message is joined back.
     """
     hour = epoch_floor(F.unix_millis(F.col("arrival_ts")), HOUR_MS)
+    messages = spread(messages)
     base = (
-        decode_transaction_messages(spread(messages))
+        decode_transaction_messages(messages)
         .groupBy("shard_id", hour.alias("hour_start"))
         .agg(
             F.count(F.lit(1)).alias("messages"),
