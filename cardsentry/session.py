@@ -7,6 +7,7 @@ that every executor and a restarted driver can reach.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -36,10 +37,16 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder; raises if the session names none."""
+    """The cluster's shared checkpoint folder.
+
+    A local session that names none gets a temporary folder; any other raises.
+    """
     folder = spark.sparkContext.getCheckpointDir()
     if not folder:
         folder = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not folder and spark.sparkContext.master.split("[")[0] == "local":
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        folder = spark.sparkContext.getCheckpointDir()
     if not folder:
         raise RuntimeError(
             "no shared folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir) "
