@@ -32,10 +32,10 @@ SMALL = 64
 BAND = 1.5
 MISS = 1e-6
 #: Mean number of shingles in a partition of a very large set.
-FULL_PART = 5.5
-SKETCH_BITS = 128
-#: Sketches of pairs at the threshold differ in 16 bits on average, with a deviation below 4.
-SKETCH_LIMIT = 40
+FULL_PART = 3.5
+#: A map of the domain, one bit for each of 1024 parts that the set touches.
+MAP_BITS = 1024
+MAP_COLUMNS = tuple(f"map{i}" for i in range(MAP_BITS // 64))
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -99,16 +99,15 @@ def signatures(shingles: np.ndarray) -> np.ndarray:
     return np.concatenate(found).view(np.int64) if found else np.empty(0, np.int64)
 
 
-def sketch(shingles: np.ndarray) -> np.ndarray:
-    """Two 64-bit words: the lowest bit of the smallest hash in each of 128 parts of the domain."""
-    parts, first = np.unique((shingles >> np.uint64(57)).astype(np.int64), return_index=True)
-    bits = np.zeros(SKETCH_BITS, dtype=np.uint8)
-    bits[parts] = (shingles[first] & np.uint64(1)).astype(np.uint8)
+def domain_map(shingles: np.ndarray) -> np.ndarray:
+    """Which parts of the domain the set touches, as 64-bit words."""
+    bits = np.zeros(MAP_BITS, dtype=np.uint8)
+    bits[(shingles // np.uint64(2**64 // MAP_BITS)).astype(np.int64)] = 1
     return np.packbits(bits).view(np.int64)
 
 
 def profiles(docs: DataFrame) -> DataFrame:
-    """Per document: size of its set, a 128-bit hash of the set, its sketch and its signatures."""
+    """Per document: size of its set, a 128-bit hash of the set, its map and its signatures."""
 
     def read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingles_of = Shingler()
@@ -117,23 +116,25 @@ def profiles(docs: DataFrame) -> DataFrame:
             for doc_id, raw in zip(frame["doc_id"], frame["raw"]):
                 shingles = shingles_of(raw)
                 same = np.frombuffer(xxhash.xxh128_digest(shingles.tobytes()), dtype=np.int64)
-                rows.append((doc_id, len(shingles), *same, *sketch(shingles), signatures(shingles)))
-            yield pd.DataFrame(rows, columns=["doc_id", "size", "same_a", "same_b", "bits_a", "bits_b", "signs"])
+                rows.append((doc_id, len(shingles), *same, *domain_map(shingles), signatures(shingles)))
+            yield pd.DataFrame(rows, columns=["doc_id", "size", "same_a", "same_b", *MAP_COLUMNS, "signs"])
 
-    schema = "doc_id long, size long, same_a long, same_b long, bits_a long, bits_b long, signs array<long>"
+    maps = "".join(f"{c} long, " for c in MAP_COLUMNS)
+    schema = f"doc_id long, size long, same_a long, same_b long, {maps}signs array<long>"
     return raw_text(docs).mapInPandas(read, schema)
 
 
 def plausible(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs (a, b) whose sizes and sketches allow a similarity of 0.75."""
-    side = lambda x: sets.select(*(F.col(c).alias(f"{x}_{c}" if c != "rep" else x) for c in ("rep", "size", "bits_a", "bits_b")))
+    """Pairs (a, b) whose sizes and maps allow a similarity of 0.75."""
+    side = lambda x: sets.select(*(F.col(c).alias(f"{x}_{c}" if c != "rep" else x) for c in ("rep", "size", *MAP_COLUMNS)))
     return pairs.join(side("a"), "a").join(side("b"), "b").filter(ALIKE).select("a", "b")
 
 
-#: On columns a_*, b_*: a shingle that one set lacks changes one bit of the sketch at most.
+#: On columns a_*, b_*.  Sets of similarity 0.75 differ in a seventh of their sizes' sum at most, and
+#: each shingle that one of them lacks changes one bit of the map at most, so no such pair fails.
 ALIKE = f"""
     4 * least(a_size, b_size) >= 3 * greatest(a_size, b_size)
-    AND bit_count(a_bits_a ^ b_bits_a) + bit_count(a_bits_b ^ b_bits_b) <= least({SKETCH_LIMIT}, (a_size + b_size) / 7)
+    AND 7 * ({" + ".join(f"bit_count(a_{c} ^ b_{c})" for c in MAP_COLUMNS)}) <= a_size + b_size
 """
 
 
@@ -212,7 +213,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     crowded = signed.groupBy("sign").agg(F.min("rep").alias("first"), F.max("rep").alias("last")).filter("first < last")
     shared = staged(signed.join(crowded.select("sign", "first"), "sign"), "shared-signatures")
     traits = staged(
-        sets.select("rep", "size", "bits_a", "bits_b").join(shared.select("rep").distinct(), "rep", "left_semi"), "set-traits"
+        sets.select("rep", "size", *MAP_COLUMNS).join(shared.select("rep").distinct(), "rep", "left_semi"), "set-traits"
     )
 
     stars = shared.filter("rep > first").select(F.col("first").alias("a"), F.col("rep").alias("b")).distinct()
