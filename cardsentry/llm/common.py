@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+import pickle
+from collections.abc import Callable, Iterable, Iterator
+from typing import Any
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +30,21 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def in_one_task(rows: DataFrame, work: Callable[[pd.DataFrame], Any]) -> Any:
+    """The result of ``work`` on a table of bounded size, computed on an executor.
+
+    Spark gives each task its own share of threads for linear algebra, which the driver lacks.
+    """
+
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = list(frames)
+        if held:
+            yield pd.DataFrame({"result": [pickle.dumps(work(pd.concat(held, ignore_index=True)))]})
+
+    found = rows.repartition(1).mapInPandas(run, "result binary").collect()
+    return pickle.loads(found[0][0]) if found else work(pd.DataFrame(columns=rows.columns))
+
+
 def raw_text(docs: DataFrame) -> DataFrame:
     """doc_id and the text as UTF-8 bytes (null: empty), spread over the cores.
 

@@ -44,7 +44,7 @@ def word_targets(sizes: list[int], weights: list[float], share: float, most: flo
 def text_quality(text: Column) -> Column:
     """0.1 to 1: falls with the share of digits and markup."""
     plain = F.length(F.translate(text, MARKUP, ""))
-    return F.greatest(F.lit(0.1), F.coalesce(F.pow(plain / F.length(text), F.lit(4)), F.lit(0.1)))
+    return F.greatest(F.lit(0.1), F.coalesce(F.pow(F.try_divide(plain, F.length(text)), F.lit(4)), F.lit(0.1)))
 
 
 def mix(
@@ -83,7 +83,7 @@ def mix(
         .join(goals, F.col("of_source").eqNullSafe(F.col("goal_source")))
     )
     inside = Window.partitionBy("source", "bucket").orderBy("key", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
-    passes = F.coalesce(F.floor(F.col("target") / F.col("source_size")), F.lit(0))
+    passes = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
     budget = F.round(F.col("target") - passes * F.col("source_size")).cast("long")
     before = F.col("start") + F.col("running") - F.col("size")
     part = F.least(F.col("size"), F.greatest(budget - before, F.lit(0)))

@@ -6,7 +6,7 @@ program over packing patterns covers the histogram; a knapsack dynamic program p
 patterns until none improves it.  Patterns are used a whole number of times, what is left is
 filled by bounded subset sums, and pieces take their places by their rank within their class.
 
-Only the histogram reaches the driver.  Ranks are counted per class and hash bucket, so a length
+Only the histogram is brought together in one place.  Ranks are counted per class and hash bucket, so a length
 that a third of all documents share is still spread over the cluster.
 """
 
@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cardsentry.llm.common import WordCache, raw_text, read_table, staged
+from cardsentry.llm.common import WordCache, in_one_task, raw_text, read_table, staged
 
 SEQUENCE_TOKENS = 2048
 GRAIN = 8
@@ -120,7 +120,7 @@ def covering_patterns(sizes: np.ndarray, counts: np.ndarray, room: int, gap: flo
         basis[:, column] = pattern
     inverse = np.linalg.inv(basis)
     use = inverse @ counts
-    for step in range(1, 10 * n + 100):
+    for step in range(1, 4 * n + 100):
         duals = inverse.sum(axis=0)
         pattern = best_pattern(np.maximum(duals, 0), sizes, room)
         worth = float(duals @ pattern)
@@ -210,8 +210,11 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, grain: int = GRAIN)
     buckets = max(64, pieces.count() // 100_000)
     pieces = pieces.withColumn("_bucket", F.pmod(F.xxhash64("doc_id", "start"), F.lit(buckets)))
     tallies = staged(pieces.groupBy("_cls", "_bucket").count(), "packing-tallies")
-    counts = {r["_cls"]: r["n"] for r in tallies.groupBy("_cls").agg(F.sum("count").alias("n")).collect()}
-    plan = packing_plan(counts, capacity // grain)
+    room = capacity // grain
+    plan = in_one_task(
+        tallies.groupBy("_cls").agg(F.sum("count").alias("n")),
+        lambda counts: packing_plan(dict(zip(counts["_cls"].tolist(), counts["n"].tolist())), room),
+    )
     runs = {int(c): tuple(g[k].to_numpy() for k in ("first", "times", "sequence")) for c, g in plan.groupby("cls")}
 
     @F.pandas_udf("long")

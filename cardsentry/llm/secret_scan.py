@@ -130,10 +130,10 @@ class CharacterNetwork:
 
 def fit(codes: np.ndarray, labels: np.ndarray) -> CharacterNetwork | None:
     """Train on two thirds of the candidates and set the threshold on the rest; None without both classes."""
-    held = np.arange(len(labels)) % 3 == 0
+    rng = np.random.default_rng(11)
+    held = rng.permutation(len(labels)) % 3 == 0
     if min(labels[held].sum(), labels[~held].sum(), (~labels[held]).sum(), (~labels[~held]).sum()) < 5:
         return None
-    rng = np.random.default_rng(11)
     network = CharacterNetwork.new(rng)
     network.train(codes[~held], labels[~held], rng)
     chance = network.chance(codes[held])

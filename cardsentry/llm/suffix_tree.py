@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from cardsentry.llm.common import raw_text, read_table, staged, words
 
-FREQUENT_WORDS = 200_000
+FREQUENT_WORDS = 60_000
 CONTEXT_SHARE = 1e-4
 #: Nats of log-likelihood that a symbol must gain in a context, and the times it must be seen there.
 LEAST_GAIN = 12.0
@@ -66,23 +66,23 @@ def word_counts(docs: DataFrame) -> DataFrame:
 
 def most_frequent(counts: DataFrame, most: int) -> pd.DataFrame:
     """The words above the count that at most ``most`` words exceed, most frequent first, and END."""
-    levels = counts.groupBy("n").count().toPandas().sort_values("n", ascending=False)
+    levels = counts.groupBy("n").count().toArrow().to_pandas().sort_values("n", ascending=False)
     fits = levels[levels["count"].cumsum() <= most]["n"]
     least = int(fits.min()) if len(fits) else 1 << 62
-    top = counts.filter((F.col("n") >= least) | (F.col("word") == F.lit(END))).toPandas()
-    top["word"] = top["word"].map(bytes)
+    top = counts.filter((F.col("n") >= least) | (F.col("word") == F.lit(END))).toArrow().to_pandas()
     return top.sort_values(["n", "word"], ascending=[False, True], ignore_index=True)
 
 
 @dataclass
 class SuffixTree:
-    """The kept contexts, in order; each has log10 ratios to the root's probabilities.
+    """The kept contexts, in order, with log10 ratios to the root's probabilities.
 
-    ``rest`` holds a state's ratio for symbols without one of their own, ``ratios`` the others by
-    ``state << BITS | symbol``.  State 0 is the root.
+    ``ratios`` holds those of the kept symbols by ``state << BITS | symbol``.  For all others,
+    ``rest`` is added to the ratio in the state's ``suffix``.  State 0 is the root.
     """
 
     contexts: np.ndarray
+    suffix: np.ndarray
     rest: np.ndarray
     keys: np.ndarray
     ratios: np.ndarray
@@ -95,9 +95,10 @@ class SuffixTree:
         pair = np.concatenate([[0], last[:-1]]) << BITS | last
         state = self._find(self.contexts, np.where(last > 0, pair, 0))
         state = np.where(state > 0, state, self._find(self.contexts, last))
-        key = state << BITS | symbols
-        own = self._find(self.keys, key)
-        return float(np.where((own > 0) & (symbols > 0), self.ratios[own], self.rest[state]).sum())
+        below = self.suffix[state]
+        own, its = (self._find(self.keys, np.where(symbols > 0, s << BITS | symbols, 0)) for s in (state, below))
+        others = self.rest[state] + np.where(its > 0, self.ratios[its], self.rest[below])
+        return float(np.where(own > 0, self.ratios[own], others).sum())
 
     @staticmethod
     def _find(ordered: np.ndarray, wanted: np.ndarray) -> np.ndarray:
@@ -152,7 +153,7 @@ def telling(counts: DataFrame, top: pd.DataFrame, tokens: int) -> pd.DataFrame:
     )
     gain = F.col("n") * F.log(F.col("n") / F.col("total") / F.col("chance"))
     kept = one.unionByName(two).filter((F.col("n") >= LEAST_TIMES) & (gain >= LEAST_GAIN))
-    return kept.select("context", "total", "symbol", "n").toPandas()
+    return kept.select("context", "total", "symbol", "n").toArrow().to_pandas()
 
 
 def grow_tree(kept: pd.DataFrame, chances: np.ndarray) -> SuffixTree:
@@ -161,19 +162,21 @@ def grow_tree(kept: pd.DataFrame, chances: np.ndarray) -> SuffixTree:
     ``chances`` are the root's, by symbol; those of each state sum up to one like the root's.
     """
     states: dict[int, tuple[float, dict[int, float]]] = {0: (0.0, {})}
-    for context, rows in sorted(kept.groupby("context"), key=lambda g: g[0]):
-        rest, own = states.get(int(context) & ((1 << BITS) - 1), states[0]) if context >> BITS else states[0]
+    last = (1 << BITS) - 1
+    for context, rows in kept.groupby("context"):
+        rest, own = states.get(context & last, states[0]) if context > last else states[0]
         symbols, total = rows["symbol"].to_numpy(), float(rows["total"].iloc[0])
         root = chances[symbols]
-        suffix = root * 10 ** np.array([own.get(int(s), rest) for s in symbols])
+        suffix = root * 10 ** np.array([own.get(s, rest) for s in symbols.tolist()])
         shares = (rows["n"].to_numpy() + SMOOTHING * suffix) / (total + SMOOTHING)
         left = float(np.log10(max(1e-9, 1 - shares.sum()) / max(1e-9, 1 - suffix.sum())))
-        mine = {s: r + left for s, r in own.items()} | dict(zip(symbols.tolist(), np.log10(shares / root).tolist()))
-        states[int(context)] = (rest + left, mine)
-    entries = sorted((i << BITS | s, r) for i, c in enumerate(sorted(states)) for s, r in states[c][1].items())
+        states[int(context)] = (left, dict(zip(symbols.tolist(), np.log10(shares / root).tolist())))
+    order = {context: i for i, context in enumerate(sorted(states))}
+    entries = sorted((order[c] << BITS | s, r) for c, (_, own) in states.items() for s, r in own.items())
     return SuffixTree(
-        np.array(sorted(states)),
-        np.array([states[c][0] for c in sorted(states)]),
+        np.array(list(order)),
+        np.array([order.get(c & last, 0) if c > last else 0 for c in order]),
+        np.array([states[c][0] for c in order]),
         np.array([-1, *(k for k, _ in entries)]),
         np.array([0.0, *(r for _, r in entries)]),
     )
@@ -195,15 +198,16 @@ def score_texts(docs: DataFrame) -> DataFrame:
     once = max(1, once)
     top = most_frequent(counts, FREQUENT_WORDS)
     heads = top[(top["n"] >= CONTEXT_SHARE * tokens) | (top["word"] == END)].head((1 << BITS) - 1).reset_index(drop=True)
-    tree = SuffixTree(np.array([0]), np.zeros(1), np.array([-1]), np.zeros(1))
+    tree = SuffixTree(np.array([0]), np.array([0]), np.zeros(1), np.array([-1]), np.zeros(1))
     if END in set(heads["word"]):
         symbols = {w: i for i, w in enumerate(heads["word"], 1)}
         kept = telling(staged(context_counts(taught, symbols), "context-counts"), heads, tokens)
         tree = grow_tree(kept, np.array([1.0, *(heads["n"] / (tokens + once))]))
     # Heads come first, so a frequent word's place is also its symbol.
     order = pd.concat([heads, top[~top["word"].isin(heads["word"])]], ignore_index=True)
-    known = {w: i for i, w in enumerate(order["word"], 1)}
-    logs = np.log10(np.array([[1.0, 1.0], *([n + 1.0, n] for n in order["n"])]))
+    known = dict(zip(order["word"], range(1, len(order) + 1)))
+    n = np.concatenate([[0], order["n"].to_numpy(np.float64)])
+    logs = np.log10(np.column_stack([n + 1, np.maximum(n, 1)]))
     shared = docs.sparkSession.sparkContext.broadcast((tree, known, logs, len(heads)))
 
     def read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsentry.llm.common import read_table, staged
+from cardsentry.llm.common import in_one_task, read_table, staged
 from cardsentry.llm.vectors import HITS_SCHEMA, best_of_tile, best_per_query, finite_vectors, matrix
 
 FIT_ROWS = 20_000
@@ -102,6 +102,17 @@ def visits_needed(tree: Tree, points: np.ndarray, k: int, recall: float) -> int:
     return max(1, int(np.searchsorted(needed.cumsum(), recall * total)))
 
 
+def fit(vectors: pd.Series, k: int, recall: float) -> tuple[Tree, int, int] | None:
+    """The tree, the leaves to visit and the vectors' length; None without vectors."""
+    if vectors.empty:
+        return None
+    dim = len(vectors.iloc[0])
+    points = matrix(vectors[vectors.map(len) == dim])
+    tree = Tree()
+    tree.grow(points, np.random.default_rng(7))
+    return tree, visits_needed(tree, points, k, recall), dim
+
+
 def tree_neighbours(queries: DataFrame, vectors: DataFrame, k: int, recall: float = RECALL) -> DataFrame:
     """About ``recall`` of each query's k largest inner products: query_id, rank, vec_id, score.
 
@@ -109,14 +120,11 @@ def tree_neighbours(queries: DataFrame, vectors: DataFrame, k: int, recall: floa
     one take no part.  Scores are exact.  The fit takes at most FIT_ROWS vectors, chosen by a hash
     of their id; all vectors are indexed.  No vectors: no rows.
     """
-    sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(FIT_ROWS).toPandas()
-    if sample.empty:
+    sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(FIT_ROWS)
+    fitted = in_one_task(sample, lambda rows: fit(rows["vector"], k, recall))
+    if not fitted:
         return queries.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    dim = len(sample["vector"].iloc[0])
-    points = matrix(sample["vector"][sample["vector"].map(len) == dim])
-    tree = Tree()
-    tree.grow(points, np.random.default_rng(7))
-    visits = visits_needed(tree, points, k, recall)
+    tree, visits, dim = fitted
     shared = queries.sparkSession.sparkContext.broadcast(tree)
 
     def index(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
