@@ -30,11 +30,10 @@ def broadcast_if_bounded(side: DataFrame, bound_by: DataFrame, max_rows: int = B
     """Mark ``side`` for broadcast when ``bound_by`` has at most ``max_rows`` rows.
 
     ``bound_by`` must have at least as many rows as ``side`` (for an aggregate, its
-    input).  The check reads at most ``max_rows + 1`` rows of it per partition and no
-    columns.  Beyond the bound the join is left to a shuffle join, where adaptive
+    input).  The count reads no columns and sends one number for each task.  Beyond the bound the join is left to a shuffle join, where adaptive
     execution can still choose a broadcast from measured sizes and split skewed keys.
     """
-    n = bound_by.limit(max_rows + 1).count()
+    n = bound_by.count()
     return F.broadcast(side) if n <= max_rows else side
 
 
@@ -62,7 +61,7 @@ def with_previous_row(
     lead = order[0]
     row = F.struct(*[F.col(c) for c in carry])
     plain = Window.partitionBy(key).orderBy(*order)
-    if df.limit(split_rows + 1).count() <= split_rows:
+    if df.count() <= split_rows:
         # No key can hold more rows than the whole input; this check reads no columns.
         return df.withColumn(out, F.lag(row).over(plain))
     stats = (
