@@ -30,21 +30,25 @@ _NULL_KIND = "VOID"
 def _parse(messages: DataFrame, fields: tuple[str, ...]) -> DataFrame:
     """Parse each payload once: per field its variant type name (null when missing) and its text.
 
-    The payload's key list is taken separately to find unknown field names.
+    The parser stops after the first JSON value, so the payload is read as the first element of an
+    array with its own hash behind it: text after the object keeps the hash from second place.  The
+    payload's key list is taken separately to find unknown field names.
     """
+    mark = F.xxhash64("payload").cast("string")
     allowed = F.array(*[F.lit(k) for k in fields])
     keys = F.json_object_keys(F.col("payload"))
     staged = messages.select(
         "*",
-        F.try_parse_json(F.col("payload")).alias("_v"),
+        F.try_parse_json(F.concat(F.lit("["), F.col("payload"), F.lit(","), mark, F.lit("]"))).alias("_v"),
+        mark.alias("_mark"),
         (keys.isNotNull() & (F.size(F.array_except(keys, allowed)) == 0)).alias("_known"),
     )
     per_field = []
     for name in fields:
-        value = F.variant_get(F.col("_v"), f"$.{name}", "variant")
+        value = F.variant_get(F.col("_v"), f"$[0].{name}", "variant")
         per_field.append(F.schema_of_variant(value).alias(f"_kind_{name}"))
-        per_field.append(F.variant_get(F.col("_v"), f"$.{name}", "string").alias(f"_text_{name}"))
-    return staged.select("*", (F.col("_v").isNotNull() & F.col("_known")).alias("_object"), *per_field)
+        per_field.append(F.variant_get(F.col("_v"), f"$[0].{name}", "string").alias(f"_text_{name}"))
+    return staged.select("*", (F.try_variant_get(F.col("_v"), "$[1]", "string").eqNullSafe(F.col("_mark")) & F.col("_known")).alias("_object"), *per_field)
 
 
 def _text_field(field: str) -> tuple[Column, Column]:

@@ -140,3 +140,14 @@ def test_broker_records_decode_like_stored_messages(spark):
     row = decode_transaction_messages(broker_messages(records)).first()
     assert (row["seq"], row["shard_id"], row["amount"], row["rejected"]) == (17 * 4096 + 3, "3", 5, False)
     assert row["arrivalMs"] == 1793577600123
+
+
+def test_text_after_the_object_is_rejected(spark):
+    from cardsentry.sources.messages import _parse
+
+    # Deliberately damaged payloads, made up for the test.
+    payloads = ['{"customerId":"c1"}', '{"customerId":"c1"}\n', '{"customerId":"c1"} x', '{"customerId":"c1"}{"zz":1}', '{"customerId":"c1"}}',
+                '{"customerId":"c1"},{"customerId":"c2"}', '{"customerId":"c1"}]']
+    rows = spark.createDataFrame([(i, p) for i, p in enumerate(payloads)], "seq long, payload string")
+    parsed = _parse(rows, ("customerId", "cardNumber")).orderBy("seq").select("_object").collect()
+    assert [r[0] for r in parsed] == [True, True] + [False] * 5
