@@ -192,17 +192,18 @@ def log_shipping_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scam_expiry_stream(
-    spark: SparkSession, folder: str, settings: RuleSettings = DEPLOYED, linger_s: float = 0.0
+    spark: SparkSession, folder: str, settings: RuleSettings = DEPLOYED, linger_s: float | None = None
 ) -> DataFrame:
     """The wall-clock small-then-large rule: SCAM alerts and timer disarms of the transaction stream.
 
     The query runs on a processing-time trigger until the stream is caught up, then
-    for ``linger_s`` more seconds so pending timers can fire, and is stopped.
+    for ``linger_s`` more seconds (unset: the rule's time limit and some more, so that every
+    timer fires), and is stopped.
     """
     run = new_run_dir(spark, "scam-expiry")
     q = jobs.scam_expiry(
         _stream(spark, folder, "card_transactions"), settings, f"{run}/out", f"{run}/checkpoint",
         trigger={"processingTime": "1 second"},
     )
-    jobs.stop_when_caught_up(q, linger_s)
+    jobs.stop_when_caught_up(q, settings.time_s + 5.0 if linger_s is None else linger_s)
     return _read_sink(spark, f"{run}/out", EXPIRY_EVENT)

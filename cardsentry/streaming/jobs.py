@@ -13,9 +13,10 @@ runs continuously.
 from __future__ import annotations
 
 import time
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -25,6 +26,7 @@ from pyspark.sql.types import StringType, StructField
 from cardsentry.operators import registry_table
 from cardsentry.schemas import CARD_LOCKS, CARD_TRANSACTIONS
 from cardsentry.operators.skew import epoch_floor
+from cardsentry.session import RECOMMENDED_CONF
 from cardsentry.settings import RuleSettings
 from cardsentry.sources import logs, messages
 from cardsentry.sources.sinks import alert_records
@@ -34,14 +36,32 @@ from cardsentry.streaming.stateful import EXPIRY_EVENT, SmallThenLargeWallClock
 AVAILABLE_NOW = {"availableNow": True}
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
+
+@contextmanager
+def _keyed_state(spark: SparkSession) -> Iterator[None]:
+    """Let a query that starts in this block keep its state in RocksDB, which keyed state needs.
+
+    A running query keeps the provider it started with, so the caller's setting returns at once.
+    """
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, RECOMMENDED_CONF[STATE_STORE])
+    try:
+        yield
+    finally:
+        spark.conf.set(STATE_STORE, before)
+
+
 def _start(df: DataFrame, path: str, checkpoint: str, trigger: dict | None, fmt: str = "parquet") -> StreamingQuery:
-    return (
+    writer = (
         df.writeStream.outputMode("append")
         .format(fmt)
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or AVAILABLE_NOW))
-        .start(path)
     )
+    with _keyed_state(df.sparkSession):
+        return writer.start(path)
 
 
 def _for_each_batch(df: DataFrame, handler, checkpoint: str, trigger: dict | None) -> StreamingQuery:
@@ -137,9 +157,9 @@ def late_transactions(
 ) -> StreamingQuery:
     """Record transactions whose tumbling window had closed before their micro-batch.
 
-    The watermark of a batch is the largest transactionTs of all earlier batches (no
-    delay); a row is late when its window ends at or before it, which is when a window
-    count with a zero-delay watermark leaves it out.  Output ``out/late`` holds the
+    A window count still adds late rows in the batch right after its watermark moved, so a
+    batch is judged by the largest transactionTs of all batches before the previous one; a
+    row is late when its window ends at or before that.  Output ``out/late`` holds the
     late rows, ``out/marks`` the watermark after each batch.
     """
     size = int(window_s) * 1000
@@ -151,7 +171,7 @@ def late_transactions(
         try:
             previous = (
                 spark.read.parquet(marks_dir)
-                .where(F.col("batch_id") < batch_id)
+                .where(F.col("batch_id") < batch_id - 1)
                 .agg(F.max("watermark_ms"))
                 .first()[0]
             )
@@ -318,15 +338,13 @@ def ship_logs(
     )
 
 
-def stop_when_caught_up(query: StreamingQuery, linger_s: float = 0.0, timeout_s: float = 600.0) -> None:
+def stop_when_caught_up(query: StreamingQuery, linger_s: float = 0.0) -> None:
     """Stop a continuously triggered query once its sources are drained.
 
     Caught up means a batch has read rows and a later batch read none with no new data
     waiting.  The query then runs ``linger_s`` seconds longer (so processing-time
-    timers can fire) and is stopped between two batches.  Raises TimeoutError after
-    ``timeout_s``.
+    timers can fire) and is stopped between two batches.
     """
-    deadline = time.monotonic() + timeout_s
     try:
         while True:
             if query.exception() is not None:
@@ -336,12 +354,10 @@ def stop_when_caught_up(query: StreamingQuery, linger_s: float = 0.0, timeout_s:
             idle = bool(progress) and progress[-1]["numInputRows"] == 0
             if consumed and idle and not query.status["isDataAvailable"]:
                 break
-            if time.monotonic() > deadline:
-                raise TimeoutError(f"query {query.name or query.id} did not catch up in {timeout_s} s")
             time.sleep(0.2)
         if linger_s:
             time.sleep(linger_s)
-        while query.status["isTriggerActive"] and time.monotonic() < deadline:
+        while query.status["isTriggerActive"]:
             time.sleep(0.05)
     finally:
         query.stop()

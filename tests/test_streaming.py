@@ -249,4 +249,18 @@ def test_late_rows_are_judged_by_earlier_batches(spark, scratch):
     q = jobs.late_transactions(stream(spark, f"{scratch}/in", CARD_TRANSACTIONS), 15, f"{scratch}/out", f"{scratch}/ck")
     jobs.await_all(q)
     late = {r["customerId"]: (r["window_end"], r["watermark_ms"]) for r in spark.read.parquet(f"{scratch}/out/late").collect()}
-    assert late == {"b": (15000, 20000), "d": (15000, 70000)}
+    assert late == {"d": (15000, 20000)}
+
+
+def test_keyed_state_runs_with_the_default_state_store(spark, data_root):
+    from cardsentry.plans import streams, tables
+
+    default = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    before = spark.conf.get(jobs.STATE_STORE)
+    spark.conf.set(jobs.STATE_STORE, default)
+    try:
+        live = streams.scam_alerts_stream(spark, f"{data_root}/sf0.001")
+        assert spark.conf.get(jobs.STATE_STORE) == default
+        assert live.count() == tables.scam_alerts(spark, f"{data_root}/sf0.001").count() > 0
+    finally:
+        spark.conf.set(jobs.STATE_STORE, before)
