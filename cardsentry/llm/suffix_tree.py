@@ -55,7 +55,7 @@ def word_counts(docs: DataFrame) -> DataFrame:
             for raw in frame["raw"]:
                 counts.update(words(raw))
             counts[END] += len(frame)
-            if len(counts) > 500_000:
+            if len(counts) > 250_000:
                 yield table(counts)
                 counts = Counter()
         if counts:
