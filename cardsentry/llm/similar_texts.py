@@ -75,6 +75,16 @@ def partitions(band: int) -> tuple[int, int]:
     return count, count
 
 
+@cache
+def part_edges(band: int) -> np.ndarray:
+    """Where the parts that sign for a band begin in the domain, and where the last one ends.
+
+    The end is left out if it is the domain's own.
+    """
+    parts, used = partitions(band)
+    return np.array([i * 2**64 // parts for i in range(used + (used < parts))], dtype=np.uint64)
+
+
 def signatures(shingles: np.ndarray) -> np.ndarray:
     """Hashes that a set shares with any set of similarity 0.75 and more (see the module's text)."""
     size, found = len(shingles), []
@@ -85,16 +95,13 @@ def signatures(shingles: np.ndarray) -> np.ndarray:
         for b in (band, band + 1):
             if b > band and size < 0.75 * BAND**b:
                 continue
-            parts, used = partitions(b)
-            edges = (np.arange(used + 1, dtype=object) * 2**64 // parts).tolist()
-            last = [min(e, 2**64 - 1) for e in edges]
-            at = np.searchsorted(shingles, np.array(last, dtype=np.uint64))
-            if edges[-1] >= 2**64:
-                at[-1] = size
+            at = np.searchsorted(shingles, part_edges(b))
+            if len(at) == partitions(b)[0]:
+                at = np.append(at, size)
             full = np.flatnonzero(at[1:] > at[:-1])
-            sums = np.add.reduceat(spread(shingles), at[:-1][full]) if at[-1] == size else np.array(
-                [spread(shingles[at[i] : at[i + 1]]).sum(dtype=np.uint64) for i in full], dtype=np.uint64
-            )
+            if not len(full):
+                continue
+            sums = np.add.reduceat(spread(shingles[: at[-1]]), at[:-1][full])
             found.append(spread(sums * ODD + np.uint64(b)))
     return np.concatenate(found).view(np.int64) if found else np.empty(0, np.int64)
 
