@@ -15,6 +15,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -42,7 +43,7 @@ class DocumentTokenizer:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.model = Tokenizer.from_file(path)
-        self.cache = WordCache(self._encode)
+        self.cache = WordCache(self._encode, limit=1_000_000)
 
     def _encode(self, missing: list[bytes]) -> list[bytes]:
         texts = [w.decode("utf-8", "replace") for w in missing]
@@ -53,6 +54,12 @@ class DocumentTokenizer:
         return b"".join(self.cache.look_up(raw.split())) + np.array([end_id], dtype="<u4").tobytes()
 
 
+@cache
+def tokenizer_at(path: str) -> DocumentTokenizer:
+    """The process's tokenizer, which keeps the words it has encoded from task to task."""
+    return DocumentTokenizer(path)
+
+
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Pieces of at most ``capacity`` ids of every document: full ones, then the rest.
 
@@ -60,7 +67,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_
     """
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = DocumentTokenizer(tokenizer_path)
+        encode = tokenizer_at(tokenizer_path)
         for frame in frames:
             rows = []
             for doc_id, raw in zip(frame["doc_id"], frame["raw"]):
@@ -255,7 +262,7 @@ def sequence_tokens(docs: DataFrame, placement: DataFrame, tokenizer_path: str,
     """
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = DocumentTokenizer(tokenizer_path)
+        encode = tokenizer_at(tokenizer_path)
         for frame in frames:
             rows = []
             for doc_id, raw in zip(frame["doc_id"], frame["raw"]):
