@@ -35,6 +35,8 @@ MISS = 1e-6
 FULL_PART = 3.5
 #: A map of the domain, one bit for each of 1024 parts that the set touches.
 MAP_BITS = 1024
+#: Each set carries this many of its smallest signatures, to meet each partner under one of them only.
+LEAD = 8
 MAP_COLUMNS = tuple(f"map{i}" for i in range(MAP_BITS // 64))
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -143,6 +145,8 @@ ALIKE = f"""
     4 * least(a_size, b_size) >= 3 * greatest(a_size, b_size)
     AND 7 * ({" + ".join(f"bit_count(a_{c} ^ b_{c})" for c in MAP_COLUMNS)}) <= a_size + b_size
 """
+#: Not under a signature when the pair also meets under a smaller one that both carry.
+FIRST_MEETING = "coalesce(array_min(array_intersect(a_lead, b_lead)), sign) >= sign"
 
 
 def linked(pairs: DataFrame, docs: DataFrame) -> DataFrame:
@@ -220,7 +224,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     crowded = signed.groupBy("sign").agg(F.min("rep").alias("first"), F.max("rep").alias("last")).filter("first < last")
     shared = staged(signed.join(crowded.select("sign", "first"), "sign"), "shared-signatures")
     traits = staged(
-        sets.select("rep", "size", *MAP_COLUMNS).join(shared.select("rep").distinct(), "rep", "left_semi"), "set-traits"
+        sets.select("rep", "size", *MAP_COLUMNS, F.slice(F.array_sort(F.array_distinct("signs")), 1, LEAD).alias("lead")).join(shared.select("rep").distinct(), "rep", "left_semi"), "set-traits"
     )
 
     stars = shared.filter("rep > first").select(F.col("first").alias("a"), F.col("rep").alias("b")).distinct()
@@ -236,7 +240,8 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     apart = staged(placed.join(split.select("sign"), "sign").join(traits, "rep"), "open-signatures")
     side = lambda x: apart.select("sign", *(F.col(c).alias(x if c == "rep" else f"{x}_{c}") for c in apart.columns if c != "sign"))
     others = (
-        side("a").join(side("b"), "sign").filter(f"a < b AND a_label <> b_label AND {ALIKE}").select("a", "b").distinct()
+        side("a").join(side("b"), "sign").filter(f"a < b AND a_label <> b_label AND {ALIKE} AND {FIRST_MEETING}")
+        .select("a", "b").distinct()
         .join(tried, ["a", "b"], "left_anti")
     )
     more = linked(staged(others, "candidate-links"), docs)
