@@ -1,16 +1,15 @@
 """The locked-card registry as a stored table, updated by merging batches of locks.
 
 The table is kept as numbered versions (``path/version=N``); each merge writes the
-next version from the previous one and the batch, so a reader always sees a
-complete registry and a replayed merge simply rewrites the same version.  The merge
+next version from the previous one and the batch and then notes it under
+``path/committed``, so a reader always sees a complete registry and a replayed merge
+simply rewrites the same version.  The merge
 is idempotent: earliest lock time and last-lock-by-seq do not change when the same
 locks are merged again.
 """
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -26,8 +25,6 @@ REGISTRY = StructType(
     ]
 )
 
-_VERSION = re.compile(r"/version=(\d+)/")
-
 
 def _reduce(rows: DataFrame) -> DataFrame:
     last = F.max(F.struct(F.col("last_seq"), F.col("customerId")))
@@ -57,12 +54,12 @@ def merge_registry(current: DataFrame | None, locks: DataFrame) -> DataFrame:
 def versions(spark: SparkSession, path: str) -> list[int]:
     """Committed version numbers of the registry table at ``path`` (empty when absent)."""
     try:
-        files = spark.read.schema(REGISTRY).parquet(path).inputFiles()
+        noted = spark.read.schema("version long").parquet(f"{path}/committed").distinct().collect()
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err):
             return []
         raise
-    return sorted({int(m.group(1)) for f in files for m in [_VERSION.search(f)] if m})
+    return sorted(r["version"] for r in noted)
 
 
 def read_version(spark: SparkSession, path: str, version: int) -> DataFrame:
@@ -86,6 +83,7 @@ def write_version(spark: SparkSession, path: str, locks: DataFrame, version: int
     below = [v for v in versions(spark, path) if v < version]
     current = read_version(spark, path, below[-1]) if below else None
     merge_registry(current, locks).write.mode("overwrite").parquet(f"{path}/version={version}")
+    spark.range(version, version + 1, 1, 1).toDF("version").write.mode("append").parquet(f"{path}/committed")
 
 
 def merge_batch(spark: SparkSession, path: str, locks: DataFrame) -> int:

@@ -17,7 +17,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 # Largest lookup side, in rows, that is broadcast to every executor (about 100 bytes a row).
 BROADCAST_MAX_ROWS = 2_000_000
@@ -30,8 +30,9 @@ def broadcast_if_bounded(side: DataFrame, bound_by: DataFrame, max_rows: int = B
     """Mark ``side`` for broadcast when ``bound_by`` has at most ``max_rows`` rows.
 
     ``bound_by`` must have at least as many rows as ``side`` (for an aggregate, its
-    input).  The count reads no columns and sends one number for each task.  Beyond the bound the join is left to a shuffle join, where adaptive
-    execution can still choose a broadcast from measured sizes and split skewed keys.
+    input).  The count reads no columns and sends one number for each task.
+    Beyond the bound the join is left to a shuffle join, where adaptive execution can still choose
+    a broadcast from measured sizes and split skewed keys.
     """
     n = bound_by.count()
     return F.broadcast(side) if n <= max_rows else side
@@ -51,8 +52,8 @@ def with_previous_row(
     The first row of a key gets null.  ``order`` must be unique within a key and its
     first column numeric.
 
-    A key with more than ``split_rows`` rows is cut into ranges of the first order
-    column so no task sorts more than about ``split_rows`` rows of it; the first row
+    A key with more than ``split_rows`` rows is cut at quantiles of the first order
+    column, so no task sorts more than about ``split_rows`` rows of it; the first row
     of each range takes the last row of the previous non-empty range.  Finding such
     keys costs one aggregation pass (skipped when the whole input has at most
     ``split_rows`` rows); at most ``rows / split_rows`` keys qualify, so their list is
@@ -64,35 +65,23 @@ def with_previous_row(
     if df.count() <= split_rows:
         # No key can hold more rows than the whole input; this check reads no columns.
         return df.withColumn(out, F.lag(row).over(plain))
-    stats = (
-        df.groupBy(key)
-        .agg(F.count(F.lit(1)).alias("_n"), F.min(lead).alias("_lo"), F.max(lead).alias("_hi"))
-        .where(F.col("_n") > split_rows)
-    )
-    hot = stats.collect()
+    hot = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > split_rows).collect()
     if not hot:
         return df.withColumn(out, F.lag(row).over(plain))
 
-    key_type = df.schema[key].dataType
-    ranges = []
-    for r in hot:
-        parts = -(-r["_n"] // split_rows)
-        width = min((r["_hi"] - r["_lo"]) // parts + 1, 2**63 - 1)
-        ranges.append((r[key], int(r["_lo"]), int(width)))
-    range_schema = StructType(
-        [StructField(key, key_type), StructField("_lo", LongType()), StructField("_width", LongType())]
-    )
-    ranges_df = df.sparkSession.createDataFrame(ranges, range_schema)
-
-    # Decimal arithmetic: the distance from the key's first value may not fit in 64 bits.
-    part = F.coalesce(
-        F.expr(f"cast((cast(`{lead}` as decimal(20,0)) - _lo) div _width as bigint)"), F.lit(0).cast("long")
+    parts = max(-(-r["_n"] // split_rows) for r in hot)
+    hot_keys = df.sparkSession.createDataFrame([(r[key],) for r in hot], StructType([df.schema[key]]))
+    cuts = (
+        df.join(F.broadcast(hot_keys), on=key)
+        .groupBy(key)
+        .agg(F.percentile_approx(lead, [i / parts for i in range(1, parts)], max(10_000, 20 * parts)).alias("_cuts"))
     )
-    tagged = df.join(F.broadcast(ranges_df), on=key, how="left").withColumn("_part", part)
+    part = F.coalesce(F.size(F.filter("_cuts", lambda cut: cut < F.col(lead))), F.lit(0))
+    tagged = df.join(F.broadcast(cuts), on=key, how="left").withColumn("_part", part)
 
     within = Window.partitionBy(key, "_part").orderBy(*order)
     ends = (
-        tagged.where(F.col("_lo").isNotNull())
+        tagged.where(F.col("_cuts").isNotNull())
         .groupBy(key, "_part")
         .agg(F.max(F.struct(*[F.col(c) for c in order], row.alias("_row"))).alias("_last"))
     )
@@ -103,7 +92,7 @@ def with_previous_row(
         tagged.withColumn("_lag", F.lag(row).over(within))
         .join(F.broadcast(bounds), on=[key, "_part"], how="left")
         .withColumn(out, F.coalesce(F.col("_lag"), F.col("_boundary")))
-        .drop("_lo", "_width", "_part", "_lag", "_boundary")
+        .drop("_cuts", "_part", "_lag", "_boundary")
     )
 
 

@@ -53,10 +53,13 @@ def _keyed_state(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(STATE_STORE, before)
 
 
-def _start(df: DataFrame, path: str, checkpoint: str, trigger: dict | None, fmt: str = "parquet") -> StreamingQuery:
+def _start(
+    df: DataFrame, path: str | None, checkpoint: str, trigger: dict | None, fmt: str = "parquet", options: dict | None = None
+) -> StreamingQuery:
     writer = (
         df.writeStream.outputMode("append")
         .format(fmt)
+        .options(**(options or {}))
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or AVAILABLE_NOW))
     )
@@ -265,11 +268,15 @@ def fraud_alerts(
     checkpoint: str,
     trigger: dict | None = None,
     sink_format: str = "parquet",
+    sink_options: dict[str, str] | None = None,
 ) -> StreamingQuery:
     """The live rules: apply the three rules to decoded streams and append keyed alert records.
 
     Refuses to start on invalid settings.  Locks apply from their arrival time.  Fed by
     decode_to_table, each message is decoded once however many rules read it.
+
+    ``out`` is a folder, or the alert stream's name when ``sink_format`` is "kafka";
+    ``sink_options`` go to the sink, such as the broker's servers.
     """
     settings.validate()
     alerts = stream_rules.all_alerts_stream(transactions, locks, settings)
@@ -277,7 +284,8 @@ def fraud_alerts(
     if sink_format == "kafka":
         # Broker sinks take the record key and value as ``key`` and ``value``.
         records = records.select(F.col("partition_key").alias("key"), "value")
-    return _start(records, out, checkpoint, trigger, sink_format)
+        return _start(records, None, checkpoint, trigger, sink_format, {"topic": out} | (sink_options or {}))
+    return _start(records, out, checkpoint, trigger, sink_format, sink_options)
 
 
 def log_alerts(
