@@ -21,8 +21,9 @@ from cardsentry.streaming import jobs
 from cardsentry.streaming.sources import table_stream
 from cardsentry.streaming.stateful import EXPIRY_EVENT
 
-_TX_COLUMNS = ["seq", "transactionTs", "transactionId", "cardNumber", "customerId", "atmId", "amount", "arrivalMs"]
-_LOCK_COLUMNS = ["seq", "cardNumber", "customerId", "lockedAtMs"]
+# Stored transactions that the locked-card job takes in one micro-batch.  The locks all come with
+# the first, so the cut does not change its alerts.
+BATCH_BYTES = 16 << 30
 
 
 def _read_sink(spark: SparkSession, path: str, schema, columns: list[str] | None = None) -> DataFrame:
@@ -30,28 +31,24 @@ def _read_sink(spark: SparkSession, path: str, schema, columns: list[str] | None
     return df.select(*(columns or schema.fieldNames()))
 
 
-def _stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return table_stream(spark, folder, name)
+def _stream(spark: SparkSession, folder: str, name: str, batch_bytes: int | None = None) -> DataFrame:
+    return table_stream(spark, folder, name, batch_bytes)
+
+
+def _ingest(spark: SparkSession, folder: str, name: str, kind: str) -> DataFrame:
+    run = new_run_dir(spark, f"{kind}-ingest")
+    jobs.await_all(jobs.decode_to_table(_stream(spark, folder, name), kind, f"{run}/decoded", f"{run}/checkpoint"))
+    return jobs.decoded_table(spark, f"{run}/decoded", kind)
 
 
 def transaction_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Decode the transaction message stream into a transactions table (bad messages to rejects)."""
-    run = new_run_dir(spark, "transaction-ingest")
-    q = jobs.ingest_transaction_messages(
-        _stream(spark, folder, "txn_messages"), f"{run}/transactions", f"{run}/rejects", f"{run}/checkpoint"
-    )
-    jobs.await_all(q)
-    return spark.read.parquet(f"{run}/transactions").select(*_TX_COLUMNS)
+    return _ingest(spark, folder, "txn_messages", "transactions")
 
 
 def lock_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Decode the lock message stream into a locks table stamped with arrival time."""
-    run = new_run_dir(spark, "lock-ingest")
-    q = jobs.ingest_lock_messages(
-        _stream(spark, folder, "lock_messages"), f"{run}/locks", f"{run}/rejects", f"{run}/checkpoint"
-    )
-    jobs.await_all(q)
-    return spark.read.parquet(f"{run}/locks").select(*_LOCK_COLUMNS)
+    return _ingest(spark, folder, "lock_messages", "locks")
 
 
 def window_counts_stream(spark: SparkSession, folder: str, settings: RuleSettings = DEPLOYED) -> DataFrame:
@@ -83,11 +80,11 @@ def scam_alerts_stream(spark: SparkSession, folder: str, settings: RuleSettings
     return _read_sink(spark, f"{run}/out", SEQ_ALERT)
 
 
-def locked_card_alerts_stream(spark: SparkSession, folder: str) -> DataFrame:
+def locked_card_alerts_stream(spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """LOCKED_CARD alerts of the transaction stream against the lock stream (per-card state)."""
     run = new_run_dir(spark, "locked-stream")
     q = jobs.locked_card_alerts(
-        _stream(spark, folder, "card_transactions"), _stream(spark, folder, "card_locks"), f"{run}/out",
+        _stream(spark, folder, "card_transactions", batch_bytes), _stream(spark, folder, "card_locks"), f"{run}/out",
         f"{run}/checkpoint",
     )
     jobs.await_all(q)

@@ -139,8 +139,3 @@ def decoded_transactions(decoded: DataFrame) -> DataFrame:
 def decoded_locks(decoded: DataFrame) -> DataFrame:
     """Good rows of decode_lock_messages in the lock-history layout."""
     return decoded.where(~F.col("rejected")).select("seq", "cardNumber", "customerId", "lockedAtMs")
-
-
-def rejected_messages(decoded: DataFrame) -> DataFrame:
-    """Messages that could not be decoded, with seq and the raw payload."""
-    return decoded.where(F.col("rejected")).select("seq", "payload")

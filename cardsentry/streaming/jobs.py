@@ -19,9 +19,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
-
-from pyspark.sql.types import StringType, StructField
+from pyspark.sql.types import StringType, StructField, StructType
 
 from cardsentry.operators import registry_table
 from cardsentry.schemas import CARD_LOCKS, CARD_TRANSACTIONS
@@ -31,6 +29,7 @@ from cardsentry.settings import RuleSettings
 from cardsentry.sources import logs, messages
 from cardsentry.sources.sinks import alert_records
 from cardsentry.streaming import rules as stream_rules
+from cardsentry.streaming.sources import broker_messages, message_stream
 from cardsentry.streaming.stateful import EXPIRY_EVENT, SmallThenLargeWallClock
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -80,37 +79,6 @@ def _write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
 
 
-def _split_ingest(decoded: DataFrame, good, table: str, rejects: str, checkpoint: str, trigger) -> StreamingQuery:
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            _write_batch(good(batch), table, batch_id)
-            _write_batch(messages.rejected_messages(batch), rejects, batch_id)
-        finally:
-            batch.unpersist()
-
-    return _for_each_batch(decoded, handle, checkpoint, trigger)
-
-
-def ingest_transaction_messages(
-    message_stream: DataFrame, table: str, rejects: str, checkpoint: str, trigger: dict | None = None
-) -> StreamingQuery:
-    """Decode the transaction stream into a transactions table and a rejects table.
-
-    Nothing is deduplicated: a re-delivered message is another row.
-    """
-    decoded = messages.decode_transaction_messages(message_stream)
-    return _split_ingest(decoded, messages.decoded_transactions, table, rejects, checkpoint, trigger)
-
-
-def ingest_lock_messages(
-    message_stream: DataFrame, table: str, rejects: str, checkpoint: str, trigger: dict | None = None
-) -> StreamingQuery:
-    """Decode the lock stream into a locks table (timed by arrival) and a rejects table."""
-    decoded = messages.decode_lock_messages(message_stream)
-    return _split_ingest(decoded, messages.decoded_locks, table, rejects, checkpoint, trigger)
-
-
 def window_counts(
     transactions: DataFrame, window_s: int, out: str, checkpoint: str, trigger: dict | None = None,
     order: Sequence[str] = stream_rules.SEQ_ORDER,
@@ -225,17 +193,17 @@ _DECODED = {
 
 
 def decode_to_table(
-    message_stream: DataFrame, kind: str, table: str, checkpoint: str, trigger: dict | None = None
+    raw_messages: DataFrame, kind: str, table: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Decode a message stream once into a table partitioned by outcome.
 
     ``table/outcome=good`` holds the typed rows, ``table/outcome=rejected`` the seq and
     payload of messages that could not be decoded.  The file sink commits each batch
     once, so the table can itself be read as a stream.  ``kind`` is "transactions" or
-    "locks".
+    "locks" (timed by arrival).  Nothing is deduplicated: a re-delivered message is another row.
     """
     decode, columns, _ = _DECODED[kind]
-    decoded = decode(message_stream)
+    decoded = decode(raw_messages)
     rejected = F.col("rejected")
     staged = decoded.select(
         "seq",
@@ -253,11 +221,26 @@ def decode_to_table(
     )
 
 
-def decoded_stream(spark, table: str, kind: str) -> DataFrame:
+def _stored_schema(kind: str) -> StructType:
+    return StructType([*_DECODED[kind][2].fields, StructField("payload", StringType()), StructField("outcome", StringType())])
+
+
+def decoded_stream(spark: SparkSession, table: str, kind: str) -> DataFrame:
     """The good rows of a table written by decode_to_table, as a stream in its layout."""
-    _, columns, schema = _DECODED[kind]
-    full = StructType(list(schema.fields) + [StructField("payload", StringType()), StructField("outcome", StringType())])
-    return spark.readStream.schema(full).parquet(table).where(F.col("outcome") == "good").select(*columns)
+    stored = spark.readStream.schema(_stored_schema(kind)).parquet(table)
+    return stored.where(F.col("outcome") == "good").select(*_DECODED[kind][1])
+
+
+def decoded_table(spark: SparkSession, table: str, kind: str) -> DataFrame:
+    """The good rows that decode_to_table has written so far."""
+    stored = spark.read.schema(_stored_schema(kind)).parquet(table)
+    return stored.where(F.col("outcome") == "good").select(*_DECODED[kind][1])
+
+
+def rejected_table(spark: SparkSession, table: str, kind: str) -> DataFrame:
+    """seq and payload of the messages that decode_to_table could not decode."""
+    stored = spark.read.schema(_stored_schema(kind)).parquet(table)
+    return stored.where(F.col("outcome") == "rejected").select("seq", "payload")
 
 
 def fraud_alerts(
@@ -288,6 +271,35 @@ def fraud_alerts(
     return _start(records, out, checkpoint, trigger, sink_format, sink_options)
 
 
+def broker_alerts(
+    spark: SparkSession,
+    settings: RuleSettings,
+    work: str,
+    checkpoint: str,
+    broker_options: dict[str, str],
+    trigger: dict | None = None,
+) -> tuple[StreamingQuery, StreamingQuery, StreamingQuery]:
+    """The live job between broker streams, which the settings name.
+
+    Both input streams are decoded into tables under ``work``; the three rules read those and
+    send their alerts to the alert stream.  ``broker_options`` (servers, security) go to the
+    sources and the sink.  Returns the two decoding queries and the rules' query.
+    """
+    settings.validate()
+    decoding = []
+    for kind, name in (("transactions", settings.transactions_stream), ("locks", settings.locks_stream)):
+        # The rules' query can only watch a folder that exists.
+        spark.createDataFrame([], _stored_schema(kind)).write.mode("append").partitionBy("outcome").parquet(f"{work}/{kind}")
+        records = message_stream(spark, "kafka", {"startingOffsets": "earliest"} | broker_options | {"subscribe": name})
+        decoding.append(decode_to_table(broker_messages(records), kind, f"{work}/{kind}", f"{checkpoint}/{kind}", trigger))
+    alerts = fraud_alerts(
+        *(decoded_stream(spark, f"{work}/{kind}", kind) for kind in ("transactions", "locks")),
+        settings, settings.alerts_stream, f"{checkpoint}/alerts", trigger, "kafka",
+        {k: v for k, v in broker_options.items() if k.startswith("kafka.")},
+    )
+    return *decoding, alerts
+
+
 def log_alerts(
     transaction_lines: DataFrame,
     lock_lines: DataFrame,

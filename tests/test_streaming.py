@@ -9,8 +9,14 @@ from pyspark.sql import functions as F
 
 from cardsentry.operators import registry_table, rules
 from cardsentry.schemas import CARD_LOCKS, CARD_TRANSACTIONS, STREAM_MESSAGES
+from cardsentry.plans import streams
 from cardsentry.settings import DEPLOYED
-from cardsentry.sources.messages import decode_transaction_messages, decoded_transactions
+from cardsentry.sources.messages import (
+    decode_lock_messages,
+    decode_transaction_messages,
+    decoded_locks,
+    decoded_transactions,
+)
 from cardsentry.sources.tables import read_table
 from cardsentry.streaming import jobs
 from tests.util import locks, transactions
@@ -148,16 +154,85 @@ def test_registry_merges_are_idempotent(spark, data_root, scratch):
 def test_ingest_exactly_once_across_restart(spark, data_root, scratch):
     msgs = read_table(spark, f"{data_root}/odd", "txn_messages")
     chunks = seq_chunks(msgs, [1000 * 128 // 4, 2000 * 128 // 4])
-    out = (f"{scratch}/table", f"{scratch}/rejects", f"{scratch}/ck")
+    table, out = f"{scratch}/table", ("transactions", f"{scratch}/table", f"{scratch}/ck")
     land(chunks[:2], f"{scratch}/in")
-    jobs.await_all(jobs.ingest_transaction_messages(stream(spark, f"{scratch}/in", STREAM_MESSAGES), *out))
+    jobs.await_all(jobs.decode_to_table(stream(spark, f"{scratch}/in", STREAM_MESSAGES), *out))
     land(chunks[2:], f"{scratch}/in", start=2)
-    jobs.await_all(jobs.ingest_transaction_messages(stream(spark, f"{scratch}/in", STREAM_MESSAGES), *out))
+    jobs.await_all(jobs.decode_to_table(stream(spark, f"{scratch}/in", STREAM_MESSAGES), *out))
     cols = ["seq", "transactionTs", "transactionId", "cardNumber", "customerId", "atmId", "amount", "arrivalMs"]
-    got = multiset(spark.read.parquet(f"{scratch}/table"), cols)
+    got = multiset(jobs.decoded_table(spark, table, "transactions"), cols)
     assert got == multiset(decoded_transactions(decode_transaction_messages(msgs)), cols)
-    rejected = spark.read.parquet(f"{scratch}/rejects").count()
-    assert sum(got.values()) + rejected == msgs.count()
+    assert sum(got.values()) + jobs.rejected_table(spark, table, "transactions").count() == msgs.count()
+
+
+def test_locks_ingest_equals_table_form(spark, data_root):
+    cols = ["seq", "cardNumber", "customerId", "lockedAtMs"]
+    msgs = read_table(spark, f"{data_root}/odd", "lock_messages")
+    assert multiset(streams.lock_stream_ingest(spark, f"{data_root}/odd"), cols) == multiset(
+        decoded_locks(decode_lock_messages(msgs)), cols
+    )
+
+
+def test_excessive_stream_equals_table_for_closed_windows(spark, data_root, scratch):
+    tx = read_table(spark, f"{data_root}/odd", "card_transactions")
+    land([tx.where("seq % 2 = 0"), tx.where("seq % 2 <> 0")], f"{scratch}/in")
+    everything = spark.readStream.schema(CARD_TRANSACTIONS).option("recursiveFileLookup", "true").parquet(f"{scratch}/in")
+    jobs.await_all(jobs.excessive_alerts(everything, 60, 5, f"{scratch}/out", f"{scratch}/ck"))
+    last = tx.agg(F.max("transactionTs")).first()[0]
+    cols = ["type", "msg", "customerId", "transactionId", "alertTs"]
+    expected = rules.excessive_alerts(tx, 60, 5).where(F.col("alertTs") <= last)
+    assert multiset(spark.read.parquet(f"{scratch}/out"), cols) == multiset(expected, cols)
+
+
+def test_locked_card_streams_equal_table_over_batches_and_restart(spark, data_root, scratch):
+    folder = f"{data_root}/odd"
+    tx, lk = read_table(spark, folder, "card_transactions"), read_table(spark, folder, "card_locks")
+    parts = tx.randomSplit([1.0, 1.0, 1.0], seed=1)
+    land([lk], f"{scratch}/locks")
+
+    def run():
+        source = lambda: stream(spark, f"{scratch}/tx", CARD_TRANSACTIONS)
+        jobs.await_all(
+            jobs.locked_card_alerts(source(), stream(spark, f"{scratch}/locks", CARD_LOCKS), f"{scratch}/live", f"{scratch}/ck1"),
+            jobs.locked_card_alerts_static(source(), lk, f"{scratch}/static", f"{scratch}/ck2"),
+        )
+
+    land(parts[:2], f"{scratch}/tx")
+    run()
+    land(parts[2:], f"{scratch}/tx", start=2)
+    run()
+    expected = multiset(rules.locked_card_alerts(tx, lk), ALERT_COLS)
+    assert expected
+    assert multiset(spark.read.parquet(f"{scratch}/live"), ALERT_COLS) == expected
+    assert multiset(spark.read.parquet(f"{scratch}/static"), ALERT_COLS) == expected
+
+
+def test_registry_stream_and_upserts_equal_table(spark, data_root, scratch):
+    lk = read_table(spark, f"{data_root}/odd", "card_locks")
+    cols = registry_table.REGISTRY.fieldNames()
+    expected = multiset(rules.locked_card_registry(lk).drop("lock_rows"), cols)
+    half = lk.agg(F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY seq)")).first()[0]
+    first, second = seq_chunks(lk, [half])
+    land([first], f"{scratch}/in")
+    for late in ([second], []):
+        jobs.await_all(jobs.registry_upserts(stream(spark, f"{scratch}/in", CARD_LOCKS), f"{scratch}/registry", f"{scratch}/ck"))
+        land(late, f"{scratch}/in", start=1)
+    assert multiset(registry_table.read_registry(spark, f"{scratch}/registry"), cols) == expected
+    assert multiset(streams.locked_card_registry_upsert(spark, f"{data_root}/odd"), cols) == expected
+
+
+def test_late_rows_are_those_missing_from_window_counts(spark, scratch):
+    times = [[1000, 20000], [2000, 21000], [3000, 16000, 50000], [31000], [32000, 70000], [1000, 90000]]
+    rows = [[dict(transactionTs=t, seq=100 * i + j) for j, t in enumerate(batch)] for i, batch in enumerate(times)]
+    land([transactions(spark, batch) for batch in rows], f"{scratch}/in")
+    source = lambda: stream(spark, f"{scratch}/in", CARD_TRANSACTIONS)
+    jobs.await_all(jobs.window_counts(source(), 15, f"{scratch}/counts", f"{scratch}/ck1"))
+    jobs.await_all(jobs.late_transactions(source(), 15, f"{scratch}/out", f"{scratch}/ck2"))
+    counted = {r["window_start"]: r["txn_count"] for r in spark.read.parquet(f"{scratch}/counts").collect()}
+    late = Counter(r["window_end"] - 15000 for r in spark.read.parquet(f"{scratch}/out/late").collect())
+    closed = Counter(t // 15000 * 15000 for batch in times for t in batch if t < 90000)
+    assert late
+    assert Counter(counted) + late == closed
 
 
 def test_wall_clock_timer_disarms_a_pending_small_amount(spark, scratch):
