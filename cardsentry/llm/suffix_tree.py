@@ -1,6 +1,6 @@
 """Score texts with a probabilistic suffix tree learned from the corpus.
 
-Symbols are words and the text's end.  A context of one or two words is kept if some next symbol
+Symbols are words and the text's end.  A context of up to LONGEST words is kept if some next symbol
 follows it far more often than it follows the context's own suffix; a divergence test on the counts
 decides.  Distributions are smoothed towards the suffix's, which also stands in for all symbols
 that passed no test.  A symbol is scored in the state of the longest kept suffix of what precedes it.
@@ -8,9 +8,10 @@ that passed no test.  A symbol is scored in the state of the longest kept suffix
 The tree's root gives every word its share of the training words, and all unseen words together
 the share of words that training saw once.
 
-Word counts are shuffled in full.  The most frequent words, a bounded number, are sent to the
-tasks; the others are joined, so no word brings many rows together.  Contexts consist of words with
-at least CONTEXT_SHARE of all tokens, which bounds the tree, too.
+Every run of words seen LEAST_TIMES is tested, whatever its share of the corpus, so the tree grows
+with the corpus.  Runs go by 64-bit hashes.  Each run has a weight, and a text's score is the sum over
+the runs in it.  The most frequent words and runs, a bounded number, are sent to the tasks; the
+others are joined, so no word or run brings many rows together.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
+from hashlib import blake2b
 from itertools import repeat
 
 import numpy as np
@@ -28,13 +31,15 @@ from pyspark.sql import functions as F
 from cardsentry.llm.common import raw_text, read_table, staged, words
 
 FREQUENT_WORDS = 60_000
-CONTEXT_SHARE = 1e-4
+FREQUENT_RUNS = 500_000
+#: Words in the longest contexts.
+LONGEST = 3
 #: Nats of log-likelihood that a symbol must gain in a context, and the times it must be seen there.
 LEAST_GAIN = 12.0
 LEAST_TIMES = 5
 SMOOTHING = 2.0
-#: Symbols fit into so many bits; a context is its last symbol and, above it, the one before.
-BITS = 16
+#: A filter of runs has two to this power bits.
+FILTER_BITS = 28
 END = b"\n"
 
 
@@ -64,122 +69,165 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return raw_text(docs).mapInPandas(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def most_frequent(counts: DataFrame, most: int) -> pd.DataFrame:
-    """The words above the count that at most ``most`` words exceed, most frequent first, and END."""
+def most_frequent(counts: DataFrame, most: int) -> Column:
+    """Whether a row's n is above the count that at most ``most`` rows exceed."""
     levels = counts.groupBy("n").count().toArrow().to_pandas().sort_values("n", ascending=False)
     fits = levels[levels["count"].cumsum() <= most]["n"]
-    least = int(fits.min()) if len(fits) else 1 << 62
-    top = counts.filter((F.col("n") >= least) | (F.col("word") == F.lit(END))).toArrow().to_pandas()
-    return top.sort_values(["n", "word"], ascending=[False, True], ignore_index=True)
+    return F.col("n") >= (int(fits.min()) if len(fits) else 1 << 62)
 
 
-@dataclass
-class SuffixTree:
-    """The kept contexts, in order, with log10 ratios to the root's probabilities.
+class WordIds(dict):
+    """word -> 64 bits of its digest; starts afresh when it has grown large."""
+
+    def __missing__(self, word: bytes) -> int:
+        if len(self) >= 200_000:
+            self.clear()
+        self[word] = found = int.from_bytes(blake2b(word, digest_size=8).digest(), "little", signed=True)
+        return found
+
+
+def joined_runs(context: np.ndarray, suffix: np.ndarray) -> np.ndarray:
+    """The run made of two that overlap in all but the first's first and the second's last word."""
+    mixed = context.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + suffix.view(np.uint64)
+    mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return (mixed ^ (mixed >> np.uint64(32))).view(np.int64)
 
-    ``ratios`` holds those of the kept symbols by ``state << BITS | symbol``.  For all others,
-    ``rest`` is added to the ratio in the state's ``suffix``.  State 0 is the root.
+
+def text_runs(texts: list[list[bytes]], ids: WordIds, longest: int) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Each word's place in its text, and by length the run that ends there.
+
+    A run is meaningless where the place is too small for its length.
     """
+    sizes = np.array([len(t) for t in texts], dtype=np.int64)
+    place = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    runs = [np.fromiter((ids[w] for t in texts for w in t), dtype=np.int64, count=len(place))]
+    while len(runs) < longest:
+        runs.append(joined_runs(np.roll(runs[-1], 1), runs[-1]))
+    return place, runs
+
+
+@dataclass
+class RunFilter:
+    """Tells runs that are surely not in a table; a few others pass, too."""
+
+    cells: np.ndarray
+
+    @classmethod
+    def of(cls, runs: DataFrame) -> RunFilter:
+        slot = F.col("run").bitwiseAND((1 << FILTER_BITS) - 1)
+        bit = F.expr("shiftleft(1L, CAST(run & 63 AS INT))")
+        found = runs.groupBy(F.shiftright(slot, 6).alias("cell")).agg(F.bit_or(bit).alias("bits")).toArrow()
+        cells = np.zeros(1 << FILTER_BITS - 6, dtype=np.int64)
+        cells[found["cell"].to_numpy()] = found["bits"].to_numpy()
+        return cls(cells)
+
+    def passes(self, runs: np.ndarray) -> np.ndarray:
+        return self.cells[(runs & (1 << FILTER_BITS) - 1) >> 6] >> (runs & 63) & 1 == 1
+
 
-    contexts: np.ndarray
-    suffix: np.ndarray
-    rest: np.ndarray
-    keys: np.ndarray
-    ratios: np.ndarray
-
-    def gain(self, symbols: np.ndarray) -> float:
-        """log10 of what the contexts make of a text, against the root alone.  Symbol 0: any other word."""
-        if len(self.contexts) == 1:
-            return 0.0
-        last = np.concatenate([[0], symbols[:-1]])
-        pair = np.concatenate([[0], last[:-1]]) << BITS | last
-        state = self._find(self.contexts, np.where(last > 0, pair, 0))
-        state = np.where(state > 0, state, self._find(self.contexts, last))
-        below = self.suffix[state]
-        own, its = (self._find(self.keys, np.where(symbols > 0, s << BITS | symbols, 0)) for s in (state, below))
-        others = self.rest[state] + np.where(its > 0, self.ratios[its], self.rest[below])
-        return float(np.where(own > 0, self.ratios[own], others).sum())
-
-    @staticmethod
-    def _find(ordered: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-        """Places in an ordered array that starts with a stop value; 0 where not found."""
-        at = np.minimum(np.searchsorted(ordered, wanted), len(ordered) - 1)
-        return np.where(ordered[at] == wanted, at, 0)
-
-
-def context_counts(docs: DataFrame, symbols: dict[bytes, int]) -> DataFrame:
-    """context, symbol and n, for contexts of one and two of the given words."""
+def run_counts(docs: DataFrame, length: int, shorter: DataFrame) -> DataFrame:
+    """run, context (all but its last word), suffix (all but its first) and n, if seen LEAST_TIMES.
+
+    ``shorter`` holds the runs one word shorter that were seen as often; no others can be part of one.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(RunFilter.of(shorter))
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        ids = WordIds()
         for frame in frames:
-            found: list[int] = []
-            for raw in frame["raw"]:
-                found += [0, 0, *map(symbols.get, words(raw), repeat(0)), symbols[END]]
-            text = np.array(found, dtype=np.int64)
-            before, last, symbol = text[:-2], text[1:-1], text[2:]
-            one = (last > 0) & (symbol > 0)
-            two = one & (before > 0)
-            runs = np.concatenate([(last << BITS | symbol)[one], ((before << BITS | last) << BITS | symbol)[two]])
-            run, n = np.unique(runs, return_counts=True)
-            yield pd.DataFrame({"run": run, "n": n})
-
-    runs = raw_text(docs).mapInPandas(count, "run long, n long").groupBy("run").agg(F.sum("n").alias("n"))
-    return runs.select(F.shiftright("run", BITS).alias("context"), F.col("run").bitwiseAND((1 << BITS) - 1).alias("symbol"), "n")
+            place, runs = text_runs([[*words(raw), END] for raw in frame["raw"]], ids, length - 1)
+            passed = shared.value.passes(runs[-1])
+            at = np.flatnonzero((place >= length - 1) & passed & np.roll(passed, 1))
+            context, suffix = runs[-1][at - 1], runs[-1][at]
+            run, first, n = np.unique(joined_runs(context, suffix), return_index=True, return_counts=True)
+            yield pd.DataFrame({"run": run, "context": context[first], "suffix": suffix[first], "n": n})
+
+    found = raw_text(docs).mapInPandas(count, "run long, context long, suffix long, n long")
+    sums = found.groupBy("run").agg(F.min("context").alias("context"), F.min("suffix").alias("suffix"), F.sum("n").alias("n"))
+    return sums.filter(F.col("n") >= LEAST_TIMES)
+
+
+def tested(counts: DataFrame, shorter: DataFrame) -> DataFrame:
+    """``counts`` with total (the context's n), below (the last word's chance after the suffix's
+    context, by the tree), chance (its share after the context) and told: whether it passes the test."""
+    gain = F.col("n") * F.log(F.col("n") / F.col("total") / F.col("expected"))
+    return (
+        counts.join(shorter.select(F.col("run").alias("context"), F.col("n").alias("total")), "context")
+        .join(shorter.select(F.col("run").alias("suffix"), F.col("chance").alias("expected"), F.col("model").alias("below")), "suffix")
+        .select("run", "context", "n", "total", "below", (F.col("n") / F.col("total")).alias("chance"), (gain >= LEAST_GAIN).alias("told"))
+    )
 
 
-def telling(counts: DataFrame, top: pd.DataFrame, tokens: int) -> pd.DataFrame:
-    """The symbols that pass the divergence test in their context: context, total, symbol, n.
+def grown(level: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Smooth the told runs' shares and spread what they leave over the others by the suffix.
 
-    What a context of two words is tested against is its last word's distribution.
+    Returns the runs with model (the last word's chance by the tree) and weight, and the kept
+    contexts as runs with the weight they give to whatever follows.  Weights are log10 ratios to the
+    suffix's model, so those of all runs that end in a word add up to its ratio to the root's.
     """
-    spark = counts.sparkSession
-    singles = spark.createDataFrame([(i, int(n)) for i, n in enumerate(top["n"], 1)], "last long, total long")
-    pairs = counts.filter(F.col("context") < 1 << BITS)
-    last = F.col("context").bitwiseAND((1 << BITS) - 1)
-    one = (
-        pairs.join(F.broadcast(singles.withColumnRenamed("last", "context")), "context")
-        .join(F.broadcast(singles.select(F.col("last").alias("symbol"), (F.col("total") / tokens).alias("chance"))), "symbol")
+    share = (F.col("n") + SMOOTHING * F.col("below")) / (F.col("total") + SMOOTHING)
+    left = lambda column: F.greatest(F.lit(1e-9), 1 - F.sum(column))
+    contexts = (
+        level.filter("told").groupBy("context")
+        .agg(F.max("total").alias("n"), F.log10(left(share) / left(F.col("below"))).alias("weight"))
     )
-    two = (
-        counts.filter((F.col("context") >= 1 << BITS) & (F.col("n") >= LEAST_TIMES)).withColumn("last", last)
-        .join(pairs.select(F.col("context").alias("last"), "symbol", F.col("n").alias("pair")), ["last", "symbol"])
-        .join(F.broadcast(singles), "last")
-        .withColumn("chance", F.col("pair") / F.col("total"))
-        .drop("total", "pair", "last")
-        .join(
-            pairs.select(F.shiftleft("context", BITS).bitwiseOR(F.col("symbol")).alias("context"), F.col("n").alias("total")),
-            "context",
-        )
+    rest = F.coalesce("rest", F.lit(0.0))
+    runs = level.join(contexts.select("context", F.col("weight").alias("rest")), "context", "left").select(
+        "run",
+        "n",
+        "chance",
+        F.when(F.col("told"), share).otherwise(F.col("below") * F.pow(F.lit(10.0), rest)).alias("model"),
+        F.when(F.col("told"), F.log10(share / F.col("below")) - rest).otherwise(0.0).alias("weight"),
     )
-    gain = F.col("n") * F.log(F.col("n") / F.col("total") / F.col("chance"))
-    kept = one.unionByName(two).filter((F.col("n") >= LEAST_TIMES) & (gain >= LEAST_GAIN))
-    return kept.select("context", "total", "symbol", "n").toArrow().to_pandas()
+    return runs, contexts.select(F.col("context").alias("run"), "n", "weight")
 
 
-def grow_tree(kept: pd.DataFrame, chances: np.ndarray) -> SuffixTree:
-    """Smooth the kept symbols' shares and spread what they leave over the others by the suffix.
+def run_weights(docs: DataFrame, counts: DataFrame, tokens: int, once: int) -> DataFrame:
+    """run, n and weight of all runs that were seen LEAST_TIMES in the texts."""
 
-    ``chances`` are the root's, by symbol; those of each state sum up to one like the root's.
-    """
-    states: dict[int, tuple[float, dict[int, float]]] = {0: (0.0, {})}
-    last = (1 << BITS) - 1
-    for context, rows in kept.groupby("context"):
-        rest, own = states.get(context & last, states[0]) if context > last else states[0]
-        symbols, total = rows["symbol"].to_numpy(), float(rows["total"].iloc[0])
-        root = chances[symbols]
-        suffix = root * 10 ** np.array([own.get(s, rest) for s in symbols.tolist()])
-        shares = (rows["n"].to_numpy() + SMOOTHING * suffix) / (total + SMOOTHING)
-        left = float(np.log10(max(1e-9, 1 - shares.sum()) / max(1e-9, 1 - suffix.sum())))
-        states[int(context)] = (left, dict(zip(symbols.tolist(), np.log10(shares / root).tolist())))
-    order = {context: i for i, context in enumerate(sorted(states))}
-    entries = sorted((order[c] << BITS | s, r) for c, (_, own) in states.items() for s, r in own.items())
-    return SuffixTree(
-        np.array(list(order)),
-        np.array([order.get(c & last, 0) if c > last else 0 for c in order]),
-        np.array([states[c][0] for c in order]),
-        np.array([-1, *(k for k, _ in entries)]),
-        np.array([0.0, *(r for _, r in entries)]),
+    def name(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            yield pd.DataFrame({"run": np.fromiter(map(WordIds().__getitem__, frame["word"]), np.int64, len(frame)), "n": frame["n"]})
+
+    named = counts.filter(F.col("n") >= LEAST_TIMES).mapInPandas(name, "run long, n long").groupBy("run").agg(F.sum("n").alias("n"))
+    runs = staged(
+        named.select("run", "n", (F.col("n") / tokens).alias("chance"), (F.col("n") / (tokens + once)).alias("model"), F.lit(0.0).alias("weight")),
+        "runs-1",
     )
+    parts = [runs]
+    for length in range(2, LONGEST + 2):
+        level = staged(tested(run_counts(docs, length, runs), runs), f"tested-runs-{length}")
+        runs, contexts = grown(level)
+        runs = staged(runs, f"runs-{length}")
+        parts += [runs, contexts]
+    every = reduce(DataFrame.unionByName, [part.select("run", "n", "weight") for part in parts])
+    return staged(every.groupBy("run").agg(F.max("n").alias("n"), F.sum("weight").alias("weight")), "run-weights")
+
+
+@dataclass
+class RunWeights:
+    """The weights of the most frequent runs, in order of the run, and a filter for those of all others."""
+
+    runs: np.ndarray
+    weights: np.ndarray
+    others: RunFilter
+
+    @classmethod
+    def of(cls, weights: DataFrame) -> RunWeights:
+        top = weights.filter(most_frequent(weights, FREQUENT_RUNS)).select("run", "weight").toArrow().to_pandas().sort_values("run")
+        return cls(top["run"].to_numpy(), top["weight"].to_numpy(), RunFilter.of(weights.filter("weight <> 0")))
+
+    def look_up(self, texts: list[list[bytes]], ids: WordIds) -> tuple[np.ndarray, list[np.ndarray]]:
+        """What the frequent runs add to each text's score, and its runs that may have a weight elsewhere."""
+        place, lengths = text_runs(texts, ids, LONGEST + 1)
+        text = np.cumsum(place == 0) - 1
+        found = [np.flatnonzero((place >= i) & self.others.passes(runs)) for i, runs in enumerate(lengths)]
+        at, runs = np.concatenate(found), np.concatenate([r[f] for r, f in zip(lengths, found)])
+        near = np.minimum(np.searchsorted(self.runs, runs), max(0, len(self.runs) - 1))
+        here = self.runs[near] == runs if len(self.runs) else np.zeros(len(runs), dtype=bool)
+        sums = np.bincount(text[at[here]], self.weights[near[here]], len(texts))
+        order = np.argsort(text[at[~here]], kind="stable")
+        return sums, np.split(runs[~here][order], np.searchsorted(text[at[~here]][order], np.arange(1, len(texts))))
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
@@ -196,48 +244,45 @@ def score_texts(docs: DataFrame) -> DataFrame:
         F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.coalesce(F.sum((F.col("n") == 1).cast("long")), F.lit(0))
     ).first()
     once = max(1, once)
-    top = most_frequent(counts, FREQUENT_WORDS)
-    heads = top[(top["n"] >= CONTEXT_SHARE * tokens) | (top["word"] == END)].head((1 << BITS) - 1).reset_index(drop=True)
-    tree = SuffixTree(np.array([0]), np.array([0]), np.zeros(1), np.array([-1]), np.zeros(1))
-    if END in set(heads["word"]):
-        symbols = {w: i for i, w in enumerate(heads["word"], 1)}
-        kept = telling(staged(context_counts(taught, symbols), "context-counts"), heads, tokens)
-        tree = grow_tree(kept, np.array([1.0, *(heads["n"] / (tokens + once))]))
-    # Heads come first, so a frequent word's place is also its symbol.
-    order = pd.concat([heads, top[~top["word"].isin(heads["word"])]], ignore_index=True)
-    known = dict(zip(order["word"], range(1, len(order) + 1)))
-    n = np.concatenate([[0], order["n"].to_numpy(np.float64)])
+    top = counts.filter(most_frequent(counts, FREQUENT_WORDS) | (F.col("word") == F.lit(END))).toArrow().to_pandas()
+    weights = run_weights(taught, counts, tokens, once)
+    known = dict(zip(top["word"], range(1, len(top) + 1)))
+    n = np.concatenate([[0], top["n"].to_numpy(np.float64)])
     logs = np.log10(np.column_stack([n + 1, np.maximum(n, 1)]))
-    shared = docs.sparkSession.sparkContext.broadcast((tree, known, logs, len(heads)))
+    shared = docs.sparkSession.sparkContext.broadcast((RunWeights.of(weights), known, logs))
 
     def read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tree, known, logs, heads = shared.value
+        frequent, known, logs = shared.value
+        ids = WordIds()
         for frame in frames:
             rows = []
-            for doc_id, raw in zip(frame["doc_id"], frame["raw"]):
-                found = [*words(raw), END]
+            texts = [[*words(raw), END] for raw in frame["raw"]]
+            for doc_id, found, gain, runs in zip(frame["doc_id"], texts, *frequent.look_up(texts, ids)):
                 place = np.fromiter(map(known.get, found, repeat(0)), dtype=np.int64, count=len(found))
                 rare = Counter(found[i] for i in np.flatnonzero(place[:-1] == 0))
                 base, score = logs[place].sum(axis=0)
-                score += tree.gain(np.where(place <= heads, place, 0))
                 others = [{"word": w, "times": n} for w, n in rare.items()]
-                rows.append((doc_id, len(found), int((place > 0).sum()), base, score, others))
-            yield pd.DataFrame(rows, columns=["doc_id", "n_tokens", "seen", "base", "score", "rare"])
+                rows.append((doc_id, len(found), int((place > 0).sum()), base, score + gain, others, runs))
+            yield pd.DataFrame(rows, columns=["doc_id", "n_tokens", "seen", "base", "score", "rare", "runs"])
 
-    schema = "doc_id long, n_tokens long, seen long, base double, score double, rare array<struct<word: binary, times: long>>"
+    schema = (
+        "doc_id long, n_tokens long, seen long, base double, score double,"
+        " rare array<struct<word: binary, times: long>>, runs array<long>"
+    )
     parts = staged(raw_text(docs).mapInPandas(read, schema).withColumn("row", F.monotonically_increasing_id()), "text-parts")
     n = F.coalesce("n", F.lit(0))
-    rare = (
-        parts.select("row", F.explode("rare").alias("r")).select("row", "r.*").join(counts, "word", "left")
-        .groupBy("row")
-        .agg(
-            F.sum(F.when(n > 0, F.col("times")).otherwise(0)).alias("rare_seen"),
-            F.sum(F.col("times") * F.log10(n + 1.0)).alias("rare_base"),
-            F.sum(F.col("times") * F.log10(F.when(n > 0, n).otherwise(F.lit(once)))).alias("rare_score"),
-        )
+    rare_words = parts.select("row", F.explode("rare").alias("r")).select("row", "r.*").join(counts, "word", "left").select(
+        "row",
+        F.when(n > 0, F.col("times")).otherwise(0).alias("seen"),
+        (F.col("times") * F.log10(n + 1.0)).alias("base"),
+        (F.col("times") * F.log10(F.when(n > 0, n).otherwise(F.lit(once)))).alias("score"),
+    )
+    rare_runs = parts.select("row", F.explode("runs").alias("run")).join(weights.filter("weight <> 0"), "run").select(
+        "row", F.lit(0).cast("long").alias("seen"), F.lit(0.0).alias("base"), F.col("weight").alias("score")
     )
+    rare = rare_words.unionByName(rare_runs).groupBy("row").agg(*(F.sum(c).alias(f"rare_{c}") for c in ("seen", "base", "score")))
     of = lambda column: F.col(column) + F.coalesce(f"rare_{column}", F.lit(0))
-    return parts.drop("rare").join(rare, "row", "left").select(
+    return parts.drop("rare", "runs").join(rare, "row", "left").select(
         "doc_id",
         held_out(F.col("doc_id")).alias("held_out"),
         "n_tokens",
