@@ -30,6 +30,11 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def with_row_key(df: DataFrame) -> DataFrame:
+    """``df`` with a key of its own for each row in _row, stored so that every later read agrees."""
+    return staged(df.withColumn("_row", F.monotonically_increasing_id()), "keyed-rows")
+
+
 def in_one_task(rows: DataFrame, work: Callable[[pd.DataFrame], Any]) -> Any:
     """The result of ``work`` on a table of bounded size, computed on an executor.
 

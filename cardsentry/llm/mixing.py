@@ -2,7 +2,8 @@
 
 Each source gets a budget of words.  Whole passes over the source come first; the fractional pass
 takes documents in the order of exponential keys, scaled by quality weight, until the budget is
-spent, and cuts the last one.  Keys come from a hash of doc_id, so reruns agree.
+spent, and cuts the last one.  Keys come from a hash of doc_id (of the text where that is null), so
+reruns agree.
 
 Running totals are taken in buckets of the key and then over the buckets' sums, so that a source
 with a third of all documents is not sorted in one task.
@@ -13,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cardsentry.llm.common import WORD_PATTERN, read_table, staged
+from cardsentry.llm.common import WORD_PATTERN, read_table, staged, with_row_key
 
 SOURCE_WEIGHTS = (5.0, 2.0, 1.0)
 SHARE = 1.5
@@ -48,21 +49,28 @@ def text_quality(text: Column) -> Column:
 
 
 def mix(
-    docs: DataFrame, weights: tuple[float, ...] = SOURCE_WEIGHTS, share: float = SHARE, most: float = MAX_PASSES
+    docs: DataFrame,
+    weights: tuple[float, ...] = SOURCE_WEIGHTS,
+    share: float = SHARE,
+    most: float = MAX_PASSES,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """How many words of each document the mix takes.
 
     Columns: doc_id, source, size (words), source_size, target (of the source), taken (words, each
     pass counted).  Sources take the weights in turn, in code-point order with null last.  Texts
-    without words and sources without any have size and target 0.  One row per input row.
+    without words and sources without any have size and target 0.  One row per input row, with its
+    columns named in ``keep``.
     """
     text = F.col("text").cast("string")
+    draw = F.when(F.col("doc_id").isNull(), F.xxhash64(text)).otherwise(F.xxhash64("doc_id"))
     sized = staged(
         docs.select(
             F.col("doc_id").cast("long").alias("doc_id"),
             F.col("source").cast("string").alias("source"),
             F.coalesce(F.regexp_count(text, F.lit(WORD_PATTERN)), F.lit(0)).cast("long").alias("size"),
-            (-F.log((F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) + 0.5) / (1 << 40)) / text_quality(text)).alias("key"),
+            (-F.log((F.pmod(draw, F.lit(1 << 40)) + 0.5) / (1 << 40)) / text_quality(text)).alias("key"),
+            *keep,
         ),
         "mixing-sizes",
     )
@@ -82,7 +90,7 @@ def mix(
         .withColumn("start", F.coalesce(F.sum("words").over(earlier), F.lit(0)))
         .join(goals, F.col("of_source").eqNullSafe(F.col("goal_source")))
     )
-    inside = Window.partitionBy("source", "bucket").orderBy("key", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
+    inside = Window.partitionBy("source", "bucket").orderBy("key", "doc_id", "size", *keep).rowsBetween(Window.unboundedPreceding, 0)
     passes = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
     budget = F.round(F.col("target") - passes * F.col("source_size")).cast("long")
     before = F.col("start") + F.col("running") - F.col("size")
@@ -90,20 +98,21 @@ def mix(
     return (
         sized.withColumn("running", F.sum("size").over(inside))
         .join(starts, F.col("source").eqNullSafe(F.col("of_source")) & (F.col("bucket") == F.col("of_bucket")))
-        .select("doc_id", "source", "size", "source_size", "target", (passes * F.col("size") + part).cast("long").alias("taken"))
+        .select("doc_id", "source", "size", "source_size", "target", (passes * F.col("size") + part).cast("long").alias("taken"), *keep)
     )
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """The mix itself: each document as often as it is taken, the last copy cut to the words taken.
 
-    Keeps the columns of ``docs``, whose doc_id must be distinct; documents not taken are gone.
-    Documents without words cost nothing and stay once.
+    Keeps the columns of ``docs``; documents not taken are gone.  Documents without words cost nothing
+    and stay once.  Rows count as documents of their own, also when their doc_id is null or repeated.
     """
-    plan = mix(docs).select("doc_id", F.col("size").alias("_size"), F.col("taken").alias("_taken"))
+    rows = with_row_key(docs)
+    plan = mix(rows, keep=("_row",)).select("_row", F.col("size").alias("_size"), F.col("taken").alias("_taken"))
     size, taken = F.greatest(F.col("_size"), F.lit(1)), F.when(F.col("_size") == 0, 1).otherwise(F.col("_taken"))
     copies = F.ceil(taken / size).cast("int")
-    placed = docs.join(plan, "doc_id").select("*", F.posexplode(F.array_repeat(F.lit(0), copies)).alias("_copy", "_"))
+    placed = rows.join(plan, "_row").select("*", F.posexplode(F.array_repeat(F.lit(0), copies)).alias("_copy", "_"))
     held = (taken - F.col("_copy") * size).cast("int")
     spaced = F.regexp_extract_all("text", F.lit(r"[\x20\x09-\x0D]*" + WORD_PATTERN), F.lit(0))
     cut = F.when(held < F.col("_size"), F.array_join(F.slice(spaced, 1, held), "")).otherwise(F.col("text"))

@@ -78,7 +78,10 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_
                     rows.append((doc_id, start, len(part) // 4, zlib.crc32(part), total))
             yield pd.DataFrame(rows, columns=["doc_id", "start", "length", "ids_crc32", "doc_tokens"])
 
-    return raw_text(docs).mapInPandas(cut, PIECES_SCHEMA)
+    # pandas would turn the ids of a batch with a null among them into inexact floats.
+    named = raw_text(docs).withColumn("doc_id", F.col("doc_id").cast("string"))
+    pieces = named.mapInPandas(cut, PIECES_SCHEMA.replace("doc_id long", "doc_id string"))
+    return pieces.withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def best_pattern(values: np.ndarray, sizes: np.ndarray, room: int) -> np.ndarray:

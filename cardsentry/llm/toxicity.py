@@ -232,22 +232,25 @@ def fit_on_labels(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     return fit(rows["text"].tolist(), rows["_toxic"].to_numpy() == 1)
 
 
-def score_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """doc_id, held_out, score (0 to 1) and predicted (1 from THRESHOLD on) of every row.
+def with_score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """``docs`` with the score (0 to 1) of each row's text.
 
     Null texts count as empty; texts without hits all get the same low score.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         features = shared.value.scorer()
-        for frame in frames:
-            found = [features(text) for text in frame["text"]]
-            scores = shared.value.score(np.stack(found)) if found else np.empty(0)
-            yield pd.DataFrame({"doc_id": frame["doc_id"], "score": scores})
+        for texts in batches:
+            found = [features(text) for text in texts]
+            yield pd.Series(shared.value.score(np.stack(found)) if found else np.empty(0))
+
+    return docs.withColumn("score", F.pandas_udf(score, "double")(F.coalesce("text", F.lit(""))))
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    return texts.mapInPandas(score, "doc_id long, score double").select(
+
+def score_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """doc_id, held_out, score and predicted (1 from THRESHOLD on) of every row."""
+    return with_score(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), model).select(
         "doc_id",
         held_out(F.col("doc_id")).alias("held_out"),
         "score",

@@ -12,20 +12,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsentry.llm import mixing, packing, similar_texts, surrogates, toxicity
-from cardsentry.llm.common import read_table, staged
+from cardsentry.llm.common import read_table, staged, with_row_key
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity model, fitted on the folder's labels, does not reject."""
     model = toxicity.fit_on_labels(docs, read_table(spark, sf_dir, "labels"))
-    rejected = toxicity.score_documents(docs, model).filter("predicted = 1").select("doc_id")
-    return docs.join(staged(rejected, "toxic-documents"), "doc_id", "left_anti").select(docs.columns)
+    return toxicity.with_score(docs, model).filter(F.col("score") < toxicity.THRESHOLD).select(docs.columns)
 
 
 def drop_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies: the one with the smallest doc_id."""
-    dropped = similar_texts.similar_groups(docs).filter("doc_id <> component_id").select("doc_id")
-    return docs.join(staged(dropped, "near-copies"), "doc_id", "left_anti").select(docs.columns)
+    """One row of each group of near copies: the one with the smallest doc_id, null last.
+
+    Texts without words are near copies of nothing; of those, each doc_id stays once.
+    """
+    rows = with_row_key(docs)
+    groups = similar_texts.similar_groups(rows.select(F.col("_row").alias("doc_id"), "text")).withColumnRenamed("doc_id", "_row")
+    wordless = F.col("n_shingles") == 0
+    kept = (
+        groups.join(rows.select("_row", "doc_id"), "_row")
+        .groupBy(F.when(wordless, F.col("doc_id")).alias("same_id"), F.when(~wordless | F.col("doc_id").isNull(), F.col("component_id")).alias("group"))
+        .agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")).alias("first"))
+        .select("first._row")
+    )
+    return rows.join(staged(kept, "kept-rows"), "_row", "left_semi").select(docs.columns)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
