@@ -6,7 +6,8 @@ the entity's normal form alone, so one person's data stays one person's througho
 
 Digits pass through a keyed Feistel network over numbers of the same length, and addresses through
 one over 32 bits.  Both are one-to-one, so different originals never collide.  Letters (mailboxes,
-surnames) come from 80 bits of a keyed digest; ``surrogate_collisions`` lists any that meet.
+first names, surnames) come from 80 bits of a keyed digest each.  Before any text is changed, all
+distinct entities are checked for surrogates that meet; if any do, the next key is derived and tried.
 """
 
 from __future__ import annotations
@@ -18,16 +19,17 @@ from cardsentry.llm.common import read_table
 
 FEMALE_TITLES = ("Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "Госпожа")
 MALE_TITLES = ("Mr", "Herr", "Monsieur", "Señor", "Sr", "Господин")
-#: First names by script and gender, from which surrogates are drawn.
+#: First names by script and gender, with which surrogates begin.
 FIRST_NAMES = {
     ("latin", "f"): ("Anna", "Clara", "Elena", "Ida", "Laura", "Maria", "Nora", "Sofia"),
     ("latin", "m"): ("Adam", "Daniel", "Felix", "Jonas", "Leo", "Martin", "Oscar", "Paul"),
     ("cyrillic", "f"): ("Анна", "Вера", "Елена", "Ирина", "Мария", "Нина", "Ольга", "Софья"),
     ("cyrillic", "m"): ("Антон", "Борис", "Виктор", "Иван", "Лев", "Максим", "Олег", "Пётр"),
 }
+#: Each syllable has one of 16 beginnings and one of 16 ends, so it stands for 8 bits.
 SYLLABLES = {
-    "latin": ("ba", "de", "fi", "go", "ha", "ke", "li", "mo", "na", "pe", "ri", "so", "ta", "ve", "wi", "zo"),
-    "cyrillic": ("ба", "де", "фи", "го", "ха", "ке", "ли", "мо", "на", "пе", "ри", "со", "та", "ве", "ви", "зо"),
+    "latin": ("b d f g h k l m n p r s t v w z".split(), "a e i o u ai au ei eu ia ie io oa oi ua ui".split()),
+    "cyrillic": ("б д ф г х к л м н п р с т в ж з".split(), "а е и о у ю я ай ей ой уй ау ео ия ио уа".split()),
 }
 
 OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
@@ -117,12 +119,17 @@ def changed_name(key: str, entity: Column) -> Column:
     surname = F.regexp_extract(names, r"\S+$", 0)
     pick = lambda words, digits: F.element_at(F.array(*map(F.lit, words)), F.pmod(digits, F.lit(len(words))).cast("int") + 1)
 
+    def spelt(script: str, digest: Column) -> Column:
+        value = lambda at: F.conv(F.substr(digest, at, F.lit(1)), 16, 10).cast("int")
+        starts, ends = SYLLABLES[script]
+        return F.array_join(F.transform(F.sequence(F.lit(1), F.lit(19), F.lit(2)), lambda i: F.concat(pick(starts, value(i)), pick(ends, value(i + 1)))), "")
+
     def of(script: str) -> Column:
         first = F.when(female, pick(FIRST_NAMES[script, "f"], keyed_number(key, names))).otherwise(
             pick(FIRST_NAMES[script, "m"], keyed_number(key, names))
         )
-        syllables = F.transform(F.split(F.substring(keyed(key, surname), 1, 6), ""), lambda h: pick(SYLLABLES[script], F.conv(h, 16, 10).cast("int")))
-        last = F.initcap(F.array_join(syllables, ""))
+        first = F.concat(first, spelt(script, keyed(key, names)))
+        last = F.initcap(spelt(script, keyed(key, surname)))
         return F.concat_ws(" ", title, F.when(names.contains(" "), first), last)
 
     return F.when(names.rlike(r"\p{IsCyrillic}"), of("cyrillic")).otherwise(of("latin"))
@@ -143,8 +150,9 @@ def surrogate(key: str, entity: Column) -> Column:
 def replace_entities(docs: DataFrame, key: str, column: str = "text") -> DataFrame:
     """``docs`` with every entity in ``column`` replaced; other columns and texts stay as they are.
 
-    Null texts stay null.  Rows may repeat.
+    Null texts stay null.  Rows may repeat.  Reads ``docs`` once more, to find a key without collisions.
     """
+    key = distinct_key(docs, key, column)
     text = F.col(column)
     found = F.regexp_extract_all(text, F.lit(ENTITY), F.lit(0))
     between = F.split(text, ENTITY, -1)
@@ -154,9 +162,11 @@ def replace_entities(docs: DataFrame, key: str, column: str = "text") -> DataFra
 
 def surrogate_collisions(docs: DataFrame, key: str, column: str = "text") -> DataFrame:
     """Surrogates that stand for more than one original, with their number; empty if all is well."""
-    entities = docs.select(F.explode(F.regexp_extract_all(F.col(column), F.lit(ENTITY), F.lit(0))).alias("entity"))
+    texts = docs.filter(F.col(column).rlike(HINT))
+    entities = texts.select(F.explode(F.regexp_extract_all(F.col(column), F.lit(ENTITY), F.lit(0))).alias("entity"))
     return (
-        entities.select(F.lower("entity").alias("original"), F.lower(surrogate(key, F.col("entity"))).alias("surrogate"))
+        entities.distinct()
+        .select(F.lower("entity").alias("original"), F.lower(surrogate(key, F.col("entity"))).alias("surrogate"))
         .distinct()
         .groupBy("surrogate")
         .agg(F.count("*").alias("originals"))
@@ -164,6 +174,15 @@ def surrogate_collisions(docs: DataFrame, key: str, column: str = "text") -> Dat
     )
 
 
+def distinct_key(docs: DataFrame, key: str, column: str = "text", tries: int = 8) -> str:
+    """``key``, or the first key derived from it under which no two originals share a surrogate."""
+    for n in range(tries):
+        derived = f"{key}\u001f{n}" if n else key
+        if surrogate_collisions(docs, derived, column).isEmpty():
+            return derived
+    raise RuntimeError(f"surrogates still collide under {tries} keys")
+
+
 def private_documents(spark: SparkSession, folder: str, key: str = "corpus") -> DataFrame:
     """All documents, with the personal data in their texts replaced."""
     return replace_entities(read_table(spark, folder, "documents"), key)
