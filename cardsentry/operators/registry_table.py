@@ -1,11 +1,10 @@
 """The locked-card registry as a stored table, updated by merging batches of locks.
 
-The table is kept as numbered versions (``path/version=N``); each merge writes the
-next version from the previous one and the batch and then notes it under
-``path/committed``, so a reader always sees a complete registry and a replayed merge
-simply rewrites the same version.  The merge
-is idempotent: earliest lock time and last-lock-by-seq do not change when the same
-locks are merged again.
+Cards are dealt by a hash into buckets.  A merge reads and rewrites only the buckets that its
+batch touches, as ``path/version=N/bucket=B``, and then notes those under ``path/committed``; the
+registry is the newest committed version of every bucket.  A reader thus always sees a complete
+registry, and a replayed merge simply rewrites the same version.  The merge is idempotent:
+earliest lock time and last-lock-by-seq do not change when the same locks are merged again.
 """
 
 from __future__ import annotations
@@ -24,11 +23,13 @@ REGISTRY = StructType(
         StructField("last_seq", LongType()),
     ]
 )
+#: Fixed for the life of a table.
+BUCKETS = 256
 
 
-def _reduce(rows: DataFrame) -> DataFrame:
+def _reduce(rows: DataFrame, *keys: str) -> DataFrame:
     last = F.max(F.struct(F.col("last_seq"), F.col("customerId")))
-    return rows.groupBy("cardNumber").agg(
+    return rows.groupBy(*keys, "cardNumber").agg(
         earliest_lock_time().alias("lockedAtMs"),
         last.getField("customerId").alias("customerId"),
         last.getField("last_seq").alias("last_seq"),
@@ -43,52 +44,59 @@ def registry_rows(locks: DataFrame) -> DataFrame:
     return _reduce(rows)
 
 
-def merge_registry(current: DataFrame | None, locks: DataFrame) -> DataFrame:
-    """The registry after merging a batch of lock events into ``current``."""
-    batch = registry_rows(locks)
-    if current is None:
-        return batch
-    return _reduce(current.select(*REGISTRY.fieldNames()).unionByName(batch))
-
-
-def versions(spark: SparkSession, path: str) -> list[int]:
-    """Committed version numbers of the registry table at ``path`` (empty when absent)."""
+def _committed(spark: SparkSession, path: str) -> DataFrame | None:
+    """Noted merges (version, bucket; a null bucket notes a merge without locks), or None."""
     try:
-        noted = spark.read.schema("version long").parquet(f"{path}/committed").distinct().collect()
+        return spark.read.schema("version long, bucket int").parquet(f"{path}/committed")
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err):
-            return []
+            return None
         raise
-    return sorted(r["version"] for r in noted)
 
 
-def read_version(spark: SparkSession, path: str, version: int) -> DataFrame:
-    return spark.read.schema(REGISTRY).parquet(f"{path}/version={version}")
+def _newest(spark: SparkSession, path: str, below: int | None = None) -> dict[int, int]:
+    """bucket -> its newest committed version (before ``below``); at most BUCKETS entries."""
+    noted = _committed(spark, path)
+    if noted is None:
+        return {}
+    if below is not None:
+        noted = noted.where(F.col("version") < below)
+    rows = noted.where("bucket IS NOT NULL").groupBy("bucket").agg(F.max("version").alias("version")).collect()
+    return {r["bucket"]: r["version"] for r in rows}
+
+
+def _read_buckets(spark: SparkSession, path: str, versions: dict[int, int]) -> DataFrame:
+    if not versions:
+        return spark.createDataFrame([], REGISTRY)
+    return spark.read.schema(REGISTRY).parquet(*(f"{path}/version={v}/bucket={b}" for b, v in sorted(versions.items())))
 
 
 def read_registry(spark: SparkSession, path: str) -> DataFrame:
     """The latest committed registry; empty when none was written."""
-    found = versions(spark, path)
-    if not found:
-        return spark.createDataFrame([], REGISTRY)
-    return read_version(spark, path, found[-1])
+    return _read_buckets(spark, path, _newest(spark, path))
 
 
 def write_version(spark: SparkSession, path: str, locks: DataFrame, version: int) -> None:
-    """Write version ``version`` from the latest version below it and ``locks``.
+    """Merge ``locks`` into the registry as of the versions below ``version``, as that version.
 
     Re-running it for the same version and locks writes the same rows, which is what
     makes a replayed micro-batch harmless.
     """
-    below = [v for v in versions(spark, path) if v < version]
-    current = read_version(spark, path, below[-1]) if below else None
-    merge_registry(current, locks).write.mode("overwrite").parquet(f"{path}/version={version}")
-    spark.range(version, version + 1, 1, 1).toDF("version").write.mode("append").parquet(f"{path}/committed")
+    bucket = F.pmod(F.xxhash64("cardNumber"), F.lit(BUCKETS)).cast("int").alias("bucket")
+    batch = registry_rows(locks)
+    touched = [r[0] for r in batch.select(bucket).distinct().collect()]
+    if touched:
+        before = {b: v for b, v in _newest(spark, path, version).items() if b in touched}
+        merged = _reduce(_read_buckets(spark, path, before).unionByName(batch).select("*", bucket), "bucket")
+        merged.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{path}/version={version}")
+    notes = spark.createDataFrame([(version, b) for b in touched or [None]], "version long, bucket int")
+    notes.coalesce(1).write.mode("append").parquet(f"{path}/committed")
 
 
 def merge_batch(spark: SparkSession, path: str, locks: DataFrame) -> int:
     """Merge one batch of locks as the next version, creating the table when absent."""
-    found = versions(spark, path)
-    version = (found[-1] + 1) if found else 0
+    noted = _committed(spark, path)
+    newest = None if noted is None else noted.agg(F.max("version")).first()[0]
+    version = 0 if newest is None else newest + 1
     write_version(spark, path, locks, version)
     return version

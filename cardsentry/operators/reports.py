@@ -7,6 +7,7 @@ its rows.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -210,7 +211,7 @@ def decode_quality_by_hour(messages: DataFrame) -> DataFrame:
 
     A message is a repeat when the same payload bytes occur on a message with a
     smaller seq anywhere.  Each distinct payload's first message is found with one
-    aggregation by payload; the repeats of a (shard, hour) are its messages minus the
+    aggregation by the payload's digest; the repeats of a (shard, hour) are its messages minus the
     first messages that fall in it, so no message is joined back.
     """
     hour = epoch_floor(F.unix_millis(F.col("arrival_ts")), HOUR_MS)
@@ -224,7 +225,7 @@ def decode_quality_by_hour(messages: DataFrame) -> DataFrame:
         )
     )
     firsts = (
-        messages.groupBy("payload")
+        messages.groupBy(F.sha2("payload", 256))
         .agg(F.min(F.struct(F.col("seq"), F.col("shard_id"), hour.alias("hour_start"))).alias("_first"))
         .groupBy(F.col("_first.shard_id").alias("shard_id"), F.col("_first.hour_start").alias("hour_start"))
         .agg(F.count(F.lit(1)).alias("_firsts"))
@@ -245,20 +246,23 @@ def excessive_threshold_sweep(
 ) -> DataFrame:
     """Alerts and alerted customers of the excessive-transactions rule for each window and threshold.
 
-    One scan and one chain of aggregations: every row is counted in its window of each
-    length; per window length and customer, the windows reaching each threshold are
+    One scan and one chain of aggregations: rows are counted once in windows of the longest length
+    that divides all others, and those counts are added up to each length's windows; per window length and customer, the windows reaching each threshold are
     counted along with the customer's best window; per window length those are summed.
     The (window, threshold) table is then unpivoted, zeros included.
     """
     sizes = F.array(*[F.lit(int(w)) for w in windows_s])
+    step = epoch_floor("transactionTs", math.gcd(*map(int, windows_s)) * 1000)
     pairs = (
-        transactions.select("customerId", "transactionTs", F.explode(sizes).alias("window_s"))
+        transactions.groupBy("customerId", step.alias("step"))
+        .agg(F.count(F.lit(1)).alias("n"))
+        .select("customerId", "step", "n", F.explode(sizes).alias("window_s"))
         .groupBy(
             "window_s",
             "customerId",
-            epoch_floor(F.col("transactionTs"), F.col("window_s").cast("long") * 1000).alias("window_start"),
+            epoch_floor(F.col("step"), F.col("window_s").cast("long") * 1000).alias("window_start"),
         )
-        .agg(F.count(F.lit(1)).alias("n"))
+        .agg(F.sum("n").alias("n"))
     )
     per_customer = pairs.groupBy("window_s", "customerId").agg(
         F.max("n").alias("top"),

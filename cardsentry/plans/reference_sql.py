@@ -410,7 +410,155 @@ SELECT customerId, day_start, count(*) AS transactions,
 FROM flags GROUP BY ALL
 """
 
+EXCESSIVE_EDGE_MISSES = f"""
+WITH t AS (SELECT customerId, transactionTs AS ts, {_floor('transactionTs', '60000')} AS w FROM card_transactions),
+near AS (
+  SELECT e.customerId, e.edge_ms, t.ts
+  FROM (SELECT DISTINCT customerId, w AS edge_ms FROM t) e
+  JOIN t ON t.customerId IS NOT DISTINCT FROM e.customerId AND t.w IN (e.edge_ms - 60000, e.edge_ms)
+),
+peaks AS (
+  SELECT customerId, edge_ms, ts,
+         count(*) OVER (PARTITION BY customerId, edge_ms ORDER BY ts RANGE BETWEEN CURRENT ROW AND 59999 FOLLOWING) AS n
+  FROM near
+)
+SELECT customerId, edge_ms,
+       count(*) FILTER (WHERE ts < edge_ms) AS before_count,
+       count(*) FILTER (WHERE ts >= edge_ms) AS after_count,
+       max(n) FILTER (WHERE ts < edge_ms AND ts > edge_ms - 60000) AS peak_count
+FROM peaks GROUP BY ALL
+HAVING before_count < 5 AND after_count < 5 AND peak_count >= 5
+"""
+
+SCAM_NEAR_MISSES = """
+WITH p AS (
+  SELECT customerId, lag(seq) OVER w AS small_seq, lag(amount) OVER w AS small_amount, seq AS large_seq,
+         amount AS large_amount, transactionTs - lag(transactionTs) OVER w AS gap_ms
+  FROM card_transactions WINDOW w AS (PARTITION BY customerId ORDER BY seq)
+)
+SELECT *, CASE WHEN large_amount > 950 THEN 'time' ELSE 'amount' END AS missed_by,
+       CASE WHEN large_amount > 950 THEN gap_ms // 1000 + 1 ELSE large_amount - 1 END::BIGINT AS needed_setting
+FROM p WHERE small_amount <= 1 AND large_amount > 1 AND (gap_ms < 30000) <> (large_amount > 950)
+"""
+
+_FIRST_DELIVERIES = """
+SELECT min(seq) AS seq, transactionTs, transactionId, cardNumber, customerId, atmId, amount
+FROM card_transactions GROUP BY ALL
+"""
+
+REDELIVERY_ALERT_IMPACT = f"""
+SELECT type, msg, customerId, transactionId, alertTs,
+       count(*) FILTER (WHERE every) AS alerts_all, count(*) FILTER (WHERE NOT every) AS alerts_once
+FROM (SELECT *, true AS every FROM ({ALL_ALERTS}) a
+      UNION ALL SELECT *, false FROM ({_all_alerts(_FIRST_DELIVERIES, LOCK_TIMES)}) b)
+GROUP BY type, msg, customerId, transactionId, alertTs
+HAVING alerts_all <> alerts_once
+"""
+
+LOCK_TO_FIRST_ALERT_LATENCY = """
+WITH l AS (
+  SELECT cardNumber, CASE WHEN count(*) = count(lockedAtMs) THEN min(lockedAtMs) END AS lockedAtMs,
+         min(arrivalMs) AS lock_arrival_ms
+  FROM lock_deliveries WHERE cardNumber IS NOT NULL GROUP BY cardNumber
+),
+u AS (
+  SELECT l.cardNumber, t.seq, t.transactionTs, t.arrivalMs,
+         row_number() OVER (PARTITION BY l.cardNumber ORDER BY t.transactionTs, t.seq, t.arrivalMs) AS nth
+  FROM l JOIN card_transactions t ON t.cardNumber = l.cardNumber AND (l.lockedAtMs IS NULL OR t.transactionTs >= l.lockedAtMs)
+)
+SELECT l.*, u.seq AS alert_seq, u.transactionTs AS alert_ts, u.transactionTs - l.lockedAtMs AS lock_to_alert_ms,
+       u.arrivalMs - l.lock_arrival_ms AS arrival_to_alert_ms
+FROM l LEFT JOIN u ON u.cardNumber = l.cardNumber AND u.nth = 1
+"""
+
+COMPROMISED_ATM_REPORT = f"""
+WITH u AS (
+  SELECT DISTINCT t.atmId, t.cardNumber, l.cardNumber IS NOT NULL AS locked
+  FROM card_transactions t LEFT JOIN ({LOCK_TIMES}) l ON l.cardNumber = t.cardNumber
+  WHERE t.atmId IS NOT NULL AND t.cardNumber IS NOT NULL AND (l.cardNumber IS NULL OR l.lockedAtMs > t.transactionTs)
+),
+overall AS (SELECT count(DISTINCT cardNumber) FILTER (WHERE locked) / count(DISTINCT cardNumber) AS share FROM u)
+SELECT atmId, count(*) AS cards, count(*) FILTER (WHERE locked) AS later_locked,
+       count(*) FILTER (WHERE locked) / count(*) AS share,
+       count(*) FILTER (WHERE locked) / count(*) / nullif((SELECT share FROM overall), 0) AS lift
+FROM u GROUP BY atmId
+"""
+
+CARD_AT_TWO_ATMS = """
+WITH t AS (
+  SELECT seq, cardNumber, transactionTs, atmId,
+         row_number() OVER (PARTITION BY cardNumber ORDER BY transactionTs, seq) AS nth
+  FROM card_transactions WHERE cardNumber IS NOT NULL AND atmId IS NOT NULL AND transactionTs <> 0
+),
+o AS (
+  SELECT t.*, max({'nth': o.nth, 'seq': o.seq, 'atm': o.atmId, 'ts': o.transactionTs}) AS other
+  FROM t JOIN t o ON o.cardNumber = t.cardNumber AND o.nth < t.nth AND o.atmId <> t.atmId
+  GROUP BY ALL
+)
+SELECT seq, cardNumber, transactionTs, atmId, other.seq AS other_seq, other.atm AS other_atmId,
+       transactionTs - other.ts AS gap_ms
+FROM o WHERE transactionTs - other.ts <= 60000
+"""
+
+ALERT_CASE_JOB = f"""
+WITH a AS (
+  SELECT *, coalesce(alertTs - lag(alertTs) OVER (PARTITION BY customerId ORDER BY alertTs) > 3600000, true) AS starts
+  FROM ({ALL_ALERTS}) x
+),
+n AS (SELECT *, count(*) FILTER (WHERE starts) OVER (PARTITION BY customerId ORDER BY alertTs) AS nth FROM a),
+c AS (
+  SELECT customerId, min(alertTs) - 60000 AS start_ms, max(alertTs) AS end_ms,
+         count(*) FILTER (WHERE type = 'LOCKED_CARD') AS locked_card,
+         count(*) FILTER (WHERE type = 'EXCESSIVE_TRANSACTIONS') AS excessive,
+         count(*) FILTER (WHERE type = 'SCAM') AS scam
+  FROM n GROUP BY customerId, nth
+),
+t AS (SELECT DISTINCT transactionTs, transactionId, cardNumber, customerId, atmId, amount FROM card_transactions)
+SELECT c.*, count(t.transactionTs) AS transactions, coalesce(sum(t.amount), 0)::BIGINT AS amount,
+       count(DISTINCT t.cardNumber) AS cards
+FROM c LEFT JOIN t ON t.customerId IS NOT DISTINCT FROM c.customerId AND t.transactionTs BETWEEN c.start_ms AND c.end_ms
+GROUP BY ALL
+"""
+
+_DAY = lambda ts: _floor(ts, "86400000")
+
+DAILY_ALERTS_JOB = f"""
+WITH t AS (SELECT *, {_floor('transactionTs', '60000')} AS w FROM card_transactions),
+locked AS (
+  SELECT t.seq, greatest({_DAY('any_value(t.arrivalMs)')}, min({_DAY('l.arrivalMs')})) AS raised_day_ms
+  FROM t JOIN lock_deliveries l ON l.cardNumber = t.cardNumber AND (l.lockedAtMs IS NULL OR l.lockedAtMs <= t.transactionTs)
+  GROUP BY t.seq, t.transactionTs, t.transactionId
+),
+nth AS (
+  SELECT customerId, w, arrivalMs, row_number() OVER o AS n, first_value(transactionId) OVER o AS first_id
+  FROM t WINDOW o AS (PARTITION BY customerId, w ORDER BY arrivalMs, seq)
+),
+pairs AS (
+  SELECT *, lag(amount) OVER o AS small, transactionTs - lag(transactionTs) OVER o AS gap
+  FROM t WINDOW o AS (PARTITION BY customerId ORDER BY arrivalMs, seq)
+)
+SELECT 'LOCKED_CARD' AS type, 'Suspicious transaction ' || {_transaction_text('t')} AS msg, t.customerId AS customerId,
+       t.transactionId AS transactionId, t.transactionTs AS alertTs, locked.raised_day_ms AS raised_day_ms
+FROM t JOIN locked USING (seq)
+UNION ALL
+SELECT 'EXCESSIVE_TRANSACTIONS', 'Excessive transactions for customer=' || coalesce(customerId, 'null'), customerId, first_id,
+       w + 60000, {_DAY('arrivalMs')}
+FROM nth WHERE n = 5
+UNION ALL
+SELECT 'SCAM', 'Suspicious operations for customer ' || coalesce(customerId, 'null'), customerId, transactionId, transactionTs,
+       {_DAY('arrivalMs')}
+FROM pairs WHERE small <= 1 AND amount > 950 AND gap < 30000
+"""
+
 _BY_NAME = {
+    "excessive_edge_misses": EXCESSIVE_EDGE_MISSES,
+    "scam_near_misses": SCAM_NEAR_MISSES,
+    "redelivery_alert_impact": REDELIVERY_ALERT_IMPACT,
+    "lock_to_first_alert_latency": LOCK_TO_FIRST_ALERT_LATENCY,
+    "compromised_atm_report": COMPROMISED_ATM_REPORT,
+    "card_at_two_atms": CARD_AT_TWO_ATMS,
+    "alert_case_job": ALERT_CASE_JOB,
+    "daily_alerts_job": DAILY_ALERTS_JOB,
     "locked_card_registry": LOCKED_CARD_REGISTRY,
     "locked_card_alerts": LOCKED_CARD_ALERTS,
     "locked_card_blocklist_alerts": LOCKED_CARD_BLOCKLIST_ALERTS,

@@ -8,6 +8,8 @@ query can be resumed on new files.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,9 @@ from cardsentry.streaming import jobs
 from cardsentry.streaming.sources import table_stream
 from cardsentry.streaming.stateful import EXPIRY_EVENT
 
+#: Stored rows that a job with state per customer takes in one micro-batch.
+BATCH_ROWS = 20_000_000
+
 # Stored transactions that the locked-card job takes in one micro-batch.  The locks all come with
 # the first, so the cut does not change its alerts.
 BATCH_BYTES = 16 << 30
@@ -35,6 +40,28 @@ def _stream(spark: SparkSession, folder: str, name: str, batch_bytes: int | None
     return table_stream(spark, folder, name, batch_bytes)
 
 
+def in_arrival_order(
+    spark: SparkSession, folder: str, name: str, run: str, batch_rows: int = BATCH_ROWS
+) -> Iterator[DataFrame]:
+    """A stored table as streams of about ``batch_rows`` rows each, by ascending seq.
+
+    Files of a stored table need not follow arrival order, which the state of a customer depends on.  A table
+    with more rows is therefore cut at quantiles of seq.  Its parts land under ``run`` one by one; a job
+    run on each stream in turn, with the same checkpoint, resumes with the next part.
+    """
+    rows = read_table(spark, folder, name)
+    parts = -(-rows.count() // batch_rows)
+    if parts <= 1:
+        yield _stream(spark, folder, name)
+        return
+    shares = [i / parts for i in range(1, parts)]
+    cuts = sorted(set(rows.agg(F.percentile_approx("seq", shares, 20 * parts)).first()[0]))
+    for low, high in zip([None, *cuts], [*cuts, None]):
+        part = rows if low is None else rows.where(F.col("seq") > low)
+        (part if high is None else part.where(F.col("seq") <= high)).write.mode("append").parquet(f"{run}/{name}")
+        yield spark.readStream.schema(rows.schema).parquet(f"{run}/{name}")
+
+
 def _ingest(spark: SparkSession, folder: str, name: str, kind: str) -> DataFrame:
     run = new_run_dir(spark, f"{kind}-ingest")
     jobs.await_all(jobs.decode_to_table(_stream(spark, folder, name), kind, f"{run}/decoded", f"{run}/checkpoint"))
@@ -72,11 +99,13 @@ def excessive_alerts_stream(spark: SparkSession, folder: str, settings: RuleSett
     return _read_sink(spark, f"{run}/out", ALERT)
 
 
-def scam_alerts_stream(spark: SparkSession, folder: str, settings: RuleSettings = DEPLOYED) -> DataFrame:
-    """SCAM alerts from per-customer state on the transaction stream."""
+def scam_alerts_stream(
+    spark: SparkSession, folder: str, settings: RuleSettings = DEPLOYED, batch_rows: int = BATCH_ROWS
+) -> DataFrame:
+    """SCAM alerts from per-customer state on the transaction stream, in bounded micro-batches."""
     run = new_run_dir(spark, "scam-stream")
-    q = jobs.scam_alerts(_stream(spark, folder, "card_transactions"), settings, f"{run}/out", f"{run}/checkpoint")
-    jobs.await_all(q)
+    for part in in_arrival_order(spark, folder, "card_transactions", run, batch_rows):
+        jobs.await_all(jobs.scam_alerts(part, settings, f"{run}/out", f"{run}/checkpoint"))
     return _read_sink(spark, f"{run}/out", SEQ_ALERT)
 
 
@@ -128,37 +157,52 @@ def locked_card_registry_upsert(spark: SparkSession, folder: str, batches: int =
     return registry_table.read_registry(spark, path)
 
 
-def fraud_alerts_stream_job(spark: SparkSession, folder: str, profile: str = "deployed") -> DataFrame:
+def fraud_alerts_stream_job(
+    spark: SparkSession, folder: str, profile: str = "deployed", batch_rows: int = BATCH_ROWS
+) -> DataFrame:
     """The live job on the message streams under a settings profile; returns the alert records.
 
     Two stages: each stream is decoded once into a table partitioned by outcome (the
     rejected partition is the rejects output), then the three rules run as a stream
     over the good rows.  Run continuously, all three queries run side by side; here
-    each stage runs until caught up.
+    the locks are decoded first, and then each part of the transactions goes through both stages.
     """
     resolved = profiles_ops.resolve_profiles(read_table(spark, folder, "job_settings"))
     settings = profiles_ops.settings_for_profile(resolved, profile)
     run = new_run_dir(spark, "fraud-stream")
-    jobs.await_all(
-        jobs.decode_to_table(
-            _stream(spark, folder, "txn_messages"), "transactions", f"{run}/decoded/transactions",
-            f"{run}/checkpoint/decode-transactions",
-        ),
-        jobs.decode_to_table(
-            _stream(spark, folder, "lock_messages"), "locks", f"{run}/decoded/locks", f"{run}/checkpoint/decode-locks"
-        ),
-    )
-    q = jobs.fraud_alerts(
-        jobs.decoded_stream(spark, f"{run}/decoded/transactions", "transactions"),
-        jobs.decoded_stream(spark, f"{run}/decoded/locks", "locks"),
-        settings,
-        f"{run}/alerts",
-        f"{run}/checkpoint/alerts",
-    )
-    jobs.await_all(q)
+    decode = lambda stream, kind: jobs.decode_to_table(stream, kind, f"{run}/decoded/{kind}", f"{run}/checkpoint/decode-{kind}")
+    waiting = [decode(_stream(spark, folder, "lock_messages"), "locks")]
+    for part in in_arrival_order(spark, folder, "txn_messages", run, batch_rows):
+        jobs.await_all(*waiting, decode(part, "transactions"))
+        waiting = []
+        q = jobs.fraud_alerts(
+            jobs.decoded_stream(spark, f"{run}/decoded/transactions", "transactions"),
+            jobs.decoded_stream(spark, f"{run}/decoded/locks", "locks"),
+            settings,
+            f"{run}/alerts",
+            f"{run}/checkpoint/alerts",
+        )
+        jobs.await_all(q)
     return _read_sink(spark, f"{run}/alerts", ALERT_RECORD)
 
 
+def broker_alerts_job(
+    spark: SparkSession, job_settings: DataFrame, work: str, options: dict[str, str], profile: str = "deployed", archive: str | None = None
+) -> DataFrame | None:
+    """The live job between the broker streams that a settings profile names, run until caught up.
+
+    Fails before any stream is opened when the profile is absent or invalid.  Run again with the same
+    ``work`` folder, it resumes where it stopped.  ``archive`` is a folder of archived broker records
+    to use in place of a broker; the alert records are then returned with their stream's name.
+    """
+    settings = profiles_ops.settings_for_profile(profiles_ops.resolve_profiles(job_settings), profile)
+    jobs.await_all(*jobs.broker_alerts(spark, settings, work, f"{work}/checkpoint", options, archive=archive))
+    if archive is None:
+        return None
+    alerts = spark.read.schema("partition_key string, value string, topic string").option("basePath", f"{work}/alerts").parquet(f"{work}/alerts")
+    return alerts.select(F.lit(settings.alerts_stream).alias("stream"), "partition_key", "value")
+
+
 def log_stream_alerts(spark: SparkSession, folder: str, settings: RuleSettings = DEPLOYED) -> DataFrame:
     """The three rules on the transaction and lock log files as they land."""
     run = new_run_dir(spark, "log-stream")

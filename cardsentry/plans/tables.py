@@ -21,7 +21,7 @@ from cardsentry.functions.render import (
     transaction_text as transaction_text_column,
 )
 from cardsentry.operators import profiles as profiles_ops
-from cardsentry.operators import reports, rules
+from cardsentry.operators import daily, investigation, missed, reports, rules
 from cardsentry.schemas import ALERT, CARD_LOCKS, CARD_TRANSACTIONS, LOG_LINES
 from cardsentry.session import new_run_dir
 from cardsentry.settings import DEPLOYED, RuleSettings
@@ -144,6 +144,42 @@ def rule_overlap_report(spark: SparkSession, folder: str, settings: RuleSettings
     return reports.rule_overlap_report(_tx(spark, folder), _locks(spark, folder), settings)
 
 
+def excessive_edge_misses(spark: SparkSession, folder: str, settings: RuleSettings = DEPLOYED) -> DataFrame:
+    """Bursts that reach the excessive-transactions count but are split by a window edge."""
+    return missed.excessive_edge_misses(_tx(spark, folder), settings.window_s, settings.min_count)
+
+
+def scam_near_misses(spark: SparkSession, folder: str, settings: RuleSettings = DEPLOYED) -> DataFrame:
+    """Small-then-large pairs that fail the rule only by the time limit or only by the amount."""
+    return missed.scam_near_misses(_tx(spark, folder), settings)
+
+
+def redelivery_alert_impact(spark: SparkSession, folder: str, settings: RuleSettings = DEPLOYED) -> DataFrame:
+    """Alerts that exist, repeat or go missing only because transactions were re-delivered."""
+    return missed.redelivery_alert_impact(_tx(spark, folder), _locks(spark, folder), settings)
+
+
+def lock_to_first_alert_latency(spark: SparkSession, folder: str) -> DataFrame:
+    """Per locked card, the time from the lock and from its message to the first alert."""
+    return investigation.lock_to_first_alert_latency(_tx(spark, folder), read_table(spark, folder, "lock_deliveries"))
+
+
+def compromised_atm_report(spark: SparkSession, folder: str) -> DataFrame:
+    """ATMs by the share of their cards that were locked later.
+
+    The pairs of ATM and card are stored once, as both the overall share and the ATMs' need them.
+    """
+    path = new_run_dir(spark, "atm-cards")
+    uses = investigation.cards_before_lock(_tx(spark, folder), _locks(spark, folder))
+    uses.write.parquet(path)
+    return investigation.compromised_atm_report(spark.read.schema(uses.schema).parquet(path))
+
+
+def card_at_two_atms(spark: SparkSession, folder: str, limit_ms: int = 60_000) -> DataFrame:
+    """Uses of a card shortly after its last use at another ATM."""
+    return investigation.card_at_two_atms(_tx(spark, folder), limit_ms)
+
+
 def settings_resolution(spark: SparkSession, folder: str) -> DataFrame:
     """Every settings profile typed, with defaults, and whether it is valid."""
     return profiles_ops.resolve_profiles(read_table(spark, folder, "job_settings"))
@@ -272,6 +308,37 @@ def fraud_alerts_table_job(
     return spark.read.schema(ALERT).parquet(path)
 
 
+def alert_case_job(
+    spark: SparkSession, folder: str, settings: RuleSettings = DEPLOYED, output: str | None = None
+) -> DataFrame:
+    """Alerts joined into cases with the transactions around them, written as a case table."""
+    alerts = all_alerts(spark, folder, settings)
+    path = output or new_run_dir(spark, "alert-cases")
+    cases = investigation.alert_cases(alerts)
+    cases.write.parquet(f"{path}/alerts")
+    stored = spark.read.schema(cases.schema).parquet(f"{path}/alerts")
+    found = investigation.cases_with_transactions(stored, _tx(spark, folder))
+    sinks.write_table(found, f"{path}/cases")
+    return spark.read.schema(found.schema).parquet(f"{path}/cases")
+
+
+def daily_alerts_job(
+    spark: SparkSession, folder: str, settings: RuleSettings = DEPLOYED, output: str | None = None
+) -> DataFrame:
+    """The alert table after one run for each day on which transactions or locks arrived.
+
+    Locks come from ``lock_deliveries``; one that arrives late still alerts on transactions
+    that were handled before.  A scheduler would call ``daily.run_day`` once a day.
+    """
+    tx, locks = _tx(spark, folder), read_table(spark, folder, "lock_deliveries")
+    path = output or new_run_dir(spark, "daily-alerts")
+    previous = None
+    for day in daily.arrival_days(tx, locks):
+        daily.run_day(tx, locks, path, day, settings, previous)
+        previous = day
+    return daily.read_alerts(spark, path)
+
+
 def message_backfill_alerts(spark: SparkSession, folder: str, settings: RuleSettings = DEPLOYED) -> DataFrame:
     """Alerts recomputed from the stored stream messages, each lock applying from its arrival.
 

@@ -52,6 +52,15 @@ CARD_LOCKS = _schema(
     ("lockedAtMs", LongType()),
 )
 
+# Lock events with the time of the lock and the time its message arrived.
+LOCK_DELIVERIES = _schema(
+    ("seq", LongType()),
+    ("cardNumber", StringType()),
+    ("customerId", StringType()),
+    ("lockedAtMs", LongType()),
+    ("arrivalMs", LongType()),
+)
+
 # Raw stream messages: one JSON payload per record.
 STREAM_MESSAGES = _schema(
     ("seq", LongType()),
@@ -107,6 +116,7 @@ SETTINGS_PROFILE = _schema(
 TABLE_SCHEMAS = {
     "card_transactions": CARD_TRANSACTIONS,
     "card_locks": CARD_LOCKS,
+    "lock_deliveries": LOCK_DELIVERIES,
     "txn_messages": STREAM_MESSAGES,
     "lock_messages": STREAM_MESSAGES,
     "txn_log_lines": LOG_LINES,

@@ -15,6 +15,7 @@ from __future__ import annotations
 import time
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +30,7 @@ from cardsentry.settings import RuleSettings
 from cardsentry.sources import logs, messages
 from cardsentry.sources.sinks import alert_records
 from cardsentry.streaming import rules as stream_rules
-from cardsentry.streaming.sources import broker_messages, message_stream
+from cardsentry.streaming.sources import broker_messages, broker_topic
 from cardsentry.streaming.stateful import EXPIRY_EVENT, SmallThenLargeWallClock
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -278,26 +279,32 @@ def broker_alerts(
     checkpoint: str,
     broker_options: dict[str, str],
     trigger: dict | None = None,
+    archive: str | None = None,
 ) -> tuple[StreamingQuery, StreamingQuery, StreamingQuery]:
     """The live job between broker streams, which the settings name.
 
-    Both input streams are decoded into tables under ``work``; the three rules read those and
-    send their alerts to the alert stream.  ``broker_options`` (servers, security) go to the
-    sources and the sink.  Returns the two decoding queries and the rules' query.
+    Both input streams are decoded into tables under ``work`` (undecodable messages into those
+    tables' rejected part); the three rules read those and send their alerts to the alert stream.
+    ``broker_options`` (servers, security) go to the sources and the sink.  With ``archive``, a folder
+    of archived broker records takes the broker's place and the alerts go to ``work/alerts``, as
+    records with their topic.  Returns the two decoding queries and the rules' query, which
+    starts when both inputs are decoded if ``trigger`` is the default one.
     """
     settings.validate()
     decoding = []
     for kind, name in (("transactions", settings.transactions_stream), ("locks", settings.locks_stream)):
         # The rules' query can only watch a folder that exists.
         spark.createDataFrame([], _stored_schema(kind)).write.mode("append").partitionBy("outcome").parquet(f"{work}/{kind}")
-        records = message_stream(spark, "kafka", {"startingOffsets": "earliest"} | broker_options | {"subscribe": name})
+        records = broker_topic(spark, name, broker_options, archive)
         decoding.append(decode_to_table(broker_messages(records), kind, f"{work}/{kind}", f"{checkpoint}/{kind}", trigger))
-    alerts = fraud_alerts(
-        *(decoded_stream(spark, f"{work}/{kind}", kind) for kind in ("transactions", "locks")),
-        settings, settings.alerts_stream, f"{checkpoint}/alerts", trigger, "kafka",
-        {k: v for k, v in broker_options.items() if k.startswith("kafka.")},
-    )
-    return *decoding, alerts
+    if trigger is None:
+        await_all(*decoding)
+    decoded = (decoded_stream(spark, f"{work}/{kind}", kind) for kind in ("transactions", "locks"))
+    if archive is None:
+        sink = (settings.alerts_stream, f"{checkpoint}/alerts", trigger, "kafka", {k: v for k, v in broker_options.items() if k.startswith("kafka.")})
+    else:
+        sink = (f"{work}/alerts/topic={quote(settings.alerts_stream, safe='')}", f"{checkpoint}/alerts", trigger)
+    return *decoding, fraud_alerts(*decoded, settings, *sink)
 
 
 def log_alerts(
@@ -361,8 +368,8 @@ def ship_logs(
 def stop_when_caught_up(query: StreamingQuery, linger_s: float = 0.0) -> None:
     """Stop a continuously triggered query once its sources are drained.
 
-    Caught up means a batch has read rows and a later batch read none with no new data
-    waiting.  The query then runs ``linger_s`` seconds longer (so processing-time
+    Caught up means that the last batch read no rows and no new data is waiting, which also holds
+    for a source without any rows.  The query then runs ``linger_s`` seconds longer (so processing-time
     timers can fire) and is stopped between two batches.
     """
     try:
@@ -370,9 +377,8 @@ def stop_when_caught_up(query: StreamingQuery, linger_s: float = 0.0) -> None:
             if query.exception() is not None:
                 raise query.exception()
             progress = query.recentProgress
-            consumed = any(p["numInputRows"] > 0 for p in progress)
             idle = bool(progress) and progress[-1]["numInputRows"] == 0
-            if consumed and idle and not query.status["isDataAvailable"]:
+            if idle and not query.status["isDataAvailable"]:
                 break
             time.sleep(0.2)
         if linger_s:

@@ -13,6 +13,7 @@ from cardsentry.session import configure
 TABLES = (
     "card_transactions",
     "card_locks",
+    "lock_deliveries",
     "txn_messages",
     "lock_messages",
     "txn_log_lines",

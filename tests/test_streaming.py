@@ -71,6 +71,13 @@ def test_scam_stream_equals_table_for_any_cut_and_restart(spark, data_root, scra
     assert got == multiset(rules.scam_alerts(tx, 1, 950, 30), ALERT_COLS)
 
 
+def test_stored_tables_are_streamed_in_bounded_parts(spark, data_root):
+    folder = f"{data_root}/odd"
+    tx = read_table(spark, folder, "card_transactions")
+    got = streams.scam_alerts_stream(spark, folder, batch_rows=tx.count() // 3 + 1)
+    assert multiset(got, ALERT_COLS) == multiset(rules.scam_alerts(tx, 1, 950, 30), ALERT_COLS)
+
+
 def test_scam_stream_with_small_made_up_pairs(spark, scratch):
     rows = [(1, 0), (999, 1000), (1, 2000), (999, 40000), (0, 50000), (951, 60000)]
     tx = transactions(spark, [dict(seq=i, amount=a, transactionTs=t) for i, (a, t) in enumerate(rows)])
@@ -151,6 +158,17 @@ def test_registry_merges_are_idempotent(spark, data_root, scratch):
     assert once == again == expected
 
 
+def test_a_merge_rewrites_only_the_buckets_it_touches(spark, scratch):
+    path = f"{scratch}/registry"
+    registry_table.merge_batch(spark, path, locks(spark, [dict(seq=i, cardNumber=f"k{i}", lockedAtMs=i) for i in range(200)]))
+    registry_table.merge_batch(spark, path, locks(spark, [dict(seq=900, cardNumber="k7", lockedAtMs=3)]))
+    registry_table.merge_batch(spark, path, locks(spark, [dict(seq=901, cardNumber=None)]))
+    rewritten = spark.read.parquet(f"{path}/version=1").select("bucket").distinct().count()
+    found = {r["cardNumber"]: (r["lockedAtMs"], r["last_seq"]) for r in registry_table.read_registry(spark, path).collect()}
+    assert rewritten == 1
+    assert found == {f"k{i}": (i, i) for i in range(200)} | {"k7": (3, 900)}
+
+
 def test_ingest_exactly_once_across_restart(spark, data_root, scratch):
     msgs = read_table(spark, f"{data_root}/odd", "txn_messages")
     chunks = seq_chunks(msgs, [1000 * 128 // 4, 2000 * 128 // 4])
@@ -273,6 +291,39 @@ def test_wall_clock_timer_disarms_a_pending_small_amount(spark, scratch):
     assert not [r for r in got if r["event"] == "SCAM"]
 
 
+def test_a_small_amount_has_expired_after_a_restart(spark, scratch):
+    """The timer falls due while no query runs, and the large amount is read before it is handled."""
+    from cardsentry.settings import RuleSettings
+    from cardsentry.streaming.stateful import EXPIRY_EVENT
+
+    two_seconds = RuleSettings(small_amount=1, large_amount=950, time_s=2)
+
+    def run():
+        q = jobs.scam_expiry(
+            stream(spark, f"{scratch}/in", CARD_TRANSACTIONS), two_seconds, f"{scratch}/out", f"{scratch}/ck",
+            trigger={"processingTime": "1 hour"},
+        )
+        deadline = time.monotonic() + 90
+        while not any(p["numInputRows"] for p in q.recentProgress) and time.monotonic() < deadline:
+            time.sleep(0.1)
+        q.stop()
+
+    land([transactions(spark, [dict(seq=0, amount=1)])], f"{scratch}/in")
+    run()
+    time.sleep(2.5)
+    land([transactions(spark, [dict(seq=1, amount=999)])], f"{scratch}/in", start=1)
+    run()
+    events = [(r["event"], r["small_seq"]) for r in spark.read.schema(EXPIRY_EVENT).parquet(f"{scratch}/out").collect()]
+    assert events == [("EXPIRED", 0)]
+
+
+def test_the_wall_clock_job_ends_on_an_empty_table(spark, scratch):
+    transactions(spark, []).limit(0).write.parquet(f"{scratch}/card_transactions.parquet")
+    started = time.monotonic()
+    assert streams.scam_expiry_stream(spark, scratch, linger_s=0).count() == 0
+    assert time.monotonic() - started < 60
+
+
 def _has_files(path):
     import os
 
