@@ -6,6 +6,7 @@ import pickle
 from collections.abc import Callable, Iterable, Iterator
 from typing import Any
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,6 +62,19 @@ def raw_text(docs: DataFrame) -> DataFrame:
     )
 
 
+def in_slices(frames: Iterator[pd.DataFrame], size: int = 4 << 20) -> Iterator[pd.DataFrame]:
+    """The frames' rows in slices of about ``size`` bytes of column ``raw``, or one row if it is longer.
+
+    Bounds what a task holds as Python objects; a batch of texts may have many times as many bytes.
+    """
+    for frame in frames:
+        parts = frame["raw"].str.len().to_numpy(dtype="int64").cumsum() // size
+        edges = [0, *(np.flatnonzero(np.diff(parts)) + 1), len(frame)]
+        for start, end in zip(edges, edges[1:]):
+            if end > start:
+                yield frame.iloc[start:end]
+
+
 def words(raw: bytes) -> list[bytes]:
     """The text's words, A-Z lower-cased."""
     return raw.lower().split()
