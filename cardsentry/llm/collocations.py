@@ -1,14 +1,13 @@
 """Find phrases whose words stand together more often than chance, per language.
 
-Every prefix of one or two words keys a stripe: an associative counter of the words that follow it, with
-one entry for the end of a piece of text.  Tasks count stripes for their own texts, and stripes
-of one prefix are merged entry by entry.  Everything comes from them: an entry is the count of
-the phrase that it extends, a stripe's sum is its prefix's own count, and the largest entry tells
-whether a longer phrase stands for its prefix.
+Every prefix of up to two words keys a stripe: an associative counter of the words that follow it.
+Tasks count stripes for their own texts, and stripes of one prefix are merged entry by entry.
+Everything comes from them: an entry is the count of the phrase that it makes with its prefix, in turn
+the prefix of a longer one, and the largest entry tells whether a longer phrase stands for the prefix.
 
 A common word's stripe holds a large part of all words, so stripes are stored and merged as rows of
-one entry each and never lie in one place.  Stripes of two words are only counted where both pairs in
-a run of three are frequent, which a filter of fixed size tells.
+one entry each and never lie in one place.  A phrase is only counted where the two phrases that are
+shorter by a word are frequent, which a filter of fixed size tells.
 """
 
 from __future__ import annotations
@@ -17,22 +16,24 @@ import string
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cardsentry.llm.common import in_slices, read_table, staged
+from cardsentry.llm.common import read_table, staged
 
 LEAST_TIMES = 10
 #: A phrase goes when a longer one has this share of its occurrences.
 SUBSUMED = 50
 BEST = 2000
 #: Words that a task counts before it hands on their stripes, and distinct words it remembers.
-COUNTED_WORDS = 4_000_000
-KNOWN_WORDS = 600_000
+COUNTED_WORDS = 2_000_000
+KNOWN_WORDS = 300_000
+#: Entries that a task hands on at a time.
+ROWS = 200_000
 FILTER_BITS = 26
+NAMES = ("first", "second", "third")
 MARK = b"\xff"
 #: A-Z lower-cased, a mark at each end of a piece, and only spaces between words.
 PIECES = bytes.maketrans(
@@ -58,9 +59,9 @@ class WordNumbers(dict):
             end = raw.find(b" ", at + STEP)
             end = len(raw) if end < 0 else end
             found = raw[at:end].replace(MARK, b" \xff ").split()
-            parts.append(np.fromiter(map(self.__getitem__, found), dtype=np.int64, count=len(found)))
+            parts.append(np.fromiter(map(self.__getitem__, found), dtype=np.int32, count=len(found)))
             at = end
-        return [*parts, np.zeros(1, dtype=np.int64)]
+        return [*parts, np.zeros(1, dtype=np.int32)]
 
     def texts(self) -> pa.Array:
         """The words by number, the mark as null."""
@@ -72,63 +73,73 @@ def distinct_runs(words: list[np.ndarray], bits: int) -> tuple[list[np.ndarray],
     if bits * len(words) > 63:  # one text may hold more different words than fit
         found, n = np.unique(np.stack(words), axis=1, return_counts=True)
         return list(found), n
-    code = np.zeros(len(words[0]), dtype=np.int64)
-    for word in words:
+    code = words[0].astype(np.int64)
+    for word in words[1:]:
         code = code << bits | word
     code, n = np.unique(code, return_counts=True)
     return [code >> bits * i & (1 << bits) - 1 for i in range(len(words))][::-1], n
 
 
-def slot(first, second, shift):
-    """A pair's place in the filter, from its words' 64-bit hashes."""
-    return (shift(first, 17) ^ second) & ((1 << FILTER_BITS) - 1)
+def place(hashes: list, shift):
+    """Where the filter keeps a run, from its words' 64-bit hashes."""
+    spot = hashes[0]
+    for other in hashes[1:]:
+        spot = shift(spot, 17) ^ other
+    return spot & ((1 << FILTER_BITS) - 1)
 
 
-def pair_filter(pairs: DataFrame) -> np.ndarray:
-    """One bit for each place that a pair of words has, in a table of fixed size."""
-    spot = F.shiftrightunsigned(F.xxhash64("first"), 17).bitwiseXOR(F.xxhash64("second")).bitwiseAND((1 << FILTER_BITS) - 1)
+def run_filter(runs: DataFrame, names: tuple[str, ...]) -> np.ndarray:
+    """One bit for each place that a run has, in a table of fixed size."""
+    spot = F.xxhash64(names[0])
+    for name in names[1:]:
+        spot = F.shiftrightunsigned(spot, 17).bitwiseXOR(F.xxhash64(name))
     bit = F.expr("shiftleft(1L, CAST(spot & 63 AS INT))")
-    found = pairs.select(spot.alias("spot")).groupBy(F.shiftright("spot", 6).alias("cell")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    found = (
+        runs.select(spot.bitwiseAND((1 << FILTER_BITS) - 1).alias("spot"))
+        .groupBy(F.shiftright("spot", 6).alias("cell")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    )
     cells = np.zeros(1 << FILTER_BITS - 6, dtype=np.int64)
     cells[found["cell"].to_numpy()] = found["bits"].to_numpy()
     return cells
 
 
-def stripes(docs: DataFrame, words: int, frequent: DataFrame | None = None) -> DataFrame:
-    """The merged stripes of all prefixes of ``words`` words, one entry a row: lang, the prefix's words, the
-    word that follows (null: the end of a piece) and n.
+def stripes(docs: DataFrame, prefix: int, frequent: DataFrame | None = None) -> DataFrame:
+    """The merged stripes of all prefixes of ``prefix`` words, one entry a row: lang, the run's words and n.
 
-    Prefixes of two words need ``frequent`` pairs, and have only the entries made up of two such pairs.
+    ``frequent`` holds the runs shorter by one word; only entries made up of two of them are counted.
     """
-    names = ("first", "second", "third")[: words + 1]
-    shared = None if frequent is None else docs.sparkSession.sparkContext.broadcast(pair_filter(frequent))
+    names = NAMES[: prefix + 1]
+    shared = None if frequent is None else docs.sparkSession.sparkContext.broadcast(run_filter(frequent, names[:-1]))
 
-    def table(lang: str, numbers: WordNumbers, parts: list[np.ndarray]) -> pa.RecordBatch:
+    def tables(lang: str, numbers: WordNumbers, parts: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
         run = np.concatenate(parts)
-        pieces = [run[i : len(run) - words + i] for i in range(words + 1)]
-        keep = np.logical_and.reduce([p > 0 for p in pieces[:words]])
+        held = [run[i : len(run) - prefix + i] for i in range(prefix + 1)]
+        keep = np.logical_and.reduce([h > 0 for h in held])
         if shared is not None:
-            cells = shared.value
             hashes = np.fromiter((xxhash.xxh64_intdigest(w, seed=42) for w in numbers), dtype=np.uint64, count=len(numbers))
-            at = slot(hashes[run[:-1]], hashes[run[1:]], lambda h, by: h >> np.uint64(by)).astype(np.int64)
-            often = cells[at >> 6] >> (at & 63) & 1 == 1
-            keep &= (pieces[-1] > 0) & often[:-1] & often[1:]
-        found, n = distinct_runs([p[keep] for p in pieces], len(numbers).bit_length())
+            spots = place([hashes[run[i : len(run) - prefix + 1 + i]] for i in range(prefix)], lambda h, by: h >> np.uint64(by)).astype(np.int64)
+            often = shared.value[spots >> 6] >> (spots & 63) & 1 == 1
+            keep &= often[:-1] & often[1:]
+        found, n = distinct_runs([h[keep] for h in held], len(numbers).bit_length())
         texts = numbers.texts()
-        columns = [texts.take(pa.array(numbered)) for numbered in found]
-        return pa.RecordBatch.from_arrays([pa.repeat(pa.scalar(lang), len(n)), *columns, pa.array(n)], ["lang", *names, "n"])
+        for at in range(0, len(n), ROWS):
+            columns = [texts.take(pa.array(numbered[at : at + ROWS])) for numbered in found]
+            counts = pa.array(n[at : at + ROWS])
+            yield pa.RecordBatch.from_arrays([pa.repeat(pa.scalar(lang), len(counts)), *columns, counts], ["lang", *names, "n"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers, held, size = WordNumbers(), {}, 0
-        for frame in in_slices(b.to_pandas() for b in batches):
-            for lang, raw in zip(frame["lang"], frame["raw"]):
-                found = numbers.of(raw)
-                held.setdefault(lang, []).extend(found)
+        for batch in batches:
+            for lang, raw in zip(batch["lang"], batch["raw"]):
+                found = numbers.of(raw.as_py())
+                held.setdefault(lang.as_py(), []).extend(found)
                 size += sum(map(len, found))
-            if size > COUNTED_WORDS or len(numbers) > KNOWN_WORDS:
-                yield from (table(lang, numbers, parts) for lang, parts in held.items())
-                numbers, held, size = WordNumbers(), {}, 0
-        yield from (table(lang, numbers, parts) for lang, parts in held.items())
+                if size > COUNTED_WORDS or len(numbers) > KNOWN_WORDS:
+                    for known, parts in held.items():
+                        yield from tables(known, numbers, parts)
+                    numbers, held, size = WordNumbers(), {}, 0
+        for known, parts in held.items():
+            yield from tables(known, numbers, parts)
 
     texts = docs.select(
         F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"),
@@ -151,12 +162,12 @@ def phrases(docs: DataFrame, least: int = LEAST_TIMES, subsumed: int = SUBSUMED)
     the lowest score), n (the language's words) and score.  Pieces end at ``.,;:!?`` and line ends, and
     no phrase crosses one; A-Z is lower-cased.  Null and empty texts have no words.
     """
-    entries = staged(stripes(docs, 1), "word-stripes")
-    sums = staged(entries.groupBy("lang", "first").agg(F.sum("n").alias("n")), "word-sums")
-    total = sums.groupBy("lang").agg(F.sum("n").alias("n"))
-    words = sums.filter(F.col("n") >= least)
-    pairs = staged(entries.filter((F.col("n") >= least) & F.col("second").isNotNull()), "word-pairs")
-    triples = staged(stripes(docs, 2, pairs).filter(F.col("n") >= least), "word-triples")
+    often = F.col("n") >= least
+    every = staged(stripes(docs, 0), "words")
+    total = every.groupBy("lang").agg(F.sum("n").alias("n"))
+    words = every.filter(often)
+    pairs = staged(stripes(docs, 1, words).filter(often), "word-pairs")
+    triples = staged(stripes(docs, 2, pairs).filter(often), "word-triples")
 
     word = lambda name, count: words.select("lang", F.col("first").alias(name), F.col("n").alias(count))
     pair = lambda a, b, count: pairs.select("lang", F.col("first").alias(a), F.col("second").alias(b), F.col("n").alias(count))
