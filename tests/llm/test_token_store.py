@@ -33,6 +33,14 @@ def test_any_part_of_a_shard_comes_back(ids):
         assert (shard.ids(start, stop) == ids[start:stop]).all()
 
 
+def test_plain_words_are_encoded_as_by_the_whole_tokenizer():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE)
+    letters = ["ab", "The", "'s", "don't", "it'", "it's", "''", "É", "ẞ", "ı", "K", "İ", "1", "a1", "!", "#&", "-", "_", "~", "\x01", "x", "new", "<|endoftext|>"]
+    words = {"".join(RNG.choice(letters, RNG.integers(1, 5))).encode() for _ in range(3000)}
+    plain, whole = token_store.tokenizer_at(path), packing.tokenizer_at(path)
+    assert [w for w in sorted(words) if plain(w) != whole(w)] == []
+
+
 def test_no_frequent_pair_is_left():
     symbols, rules, _ = token_store.compress(RNG.zipf(1.3, 50_000) % 49_000)
     pairs, counts = np.unique(np.stack([symbols[:-1], symbols[1:]]), axis=1, return_counts=True)
