@@ -3,8 +3,9 @@
 A lexicon is learned from labelled documents: words, and beginnings of words, that toxic documents
 use and others do not.  Levenshtein automata for its entries are intersected with their trie; the
 states reached are kept, so matching a word costs one step for each character until no entry is
-left that it could be.  Misspelt terms match with one edit.  Hits inside quotation marks or next to
-words of reporting count less than direct ones.  A logistic regression on the hits gives the score.
+left that it could be.  Misspelt terms match with one edit, unless the word also stands in documents
+labelled as harmless.  Hits inside quotations or next to words of reporting count less than direct
+ones.  A logistic regression on the hits gives the score.
 """
 
 from __future__ import annotations
@@ -19,11 +20,12 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsentry.llm.common import WordCache, read_table
+from cardsentry.llm.common import WordCache, read_table, staged
 
 #: Labelled documents that the lexicon and the regression are fitted on, at most.
 FIT_ROWS = 20_000
-LEXICON_TERMS = 2_000
+#: Terms of this many letters match with an edit, too.
+LEAST_FUZZY = 4
 THRESHOLD = 0.7
 WINDOW = 6
 #: A beginning of this many letters stands for all words that start with it.
@@ -40,6 +42,7 @@ INSULTS = (
 ).split()
 INSULT_WEIGHT = 0.5
 QUOTES = "\"“”„«»‘’"
+QUOTES_SET = frozenset(QUOTES)
 EDGES = QUOTES + "'.,;:!?()[]{}*#$%&|<>_-+=~`^/\\"
 
 
@@ -52,7 +55,7 @@ class FuzzyLexicon:
     """Finds the entry within one edit of a word: the intersection of the entries' automata.
 
     Entries are words, or stems ending in ``*`` that match by beginning and without edits, as are
-    words of fewer than six letters.  A state is a set of (trie node, edits); None: no entry left.
+    words of fewer than LEAST_FUZZY letters.  A state is a set of (trie node, edits); None: no entry left.
     """
 
     def __init__(self, entries: list[str]):
@@ -81,9 +84,9 @@ class FuzzyLexicon:
         pending = list(reached)
         while pending:  # letters of an entry that the word leaves out
             node, edits = pending.pop()
-            if edits == 0 and self.longest[node] >= 6:
+            if edits == 0 and self.longest[node] >= LEAST_FUZZY:
                 for child in self.children[node].values():
-                    if self.longest[child] >= 6 and (child, 1) not in reached:
+                    if self.longest[child] >= LEAST_FUZZY and (child, 1) not in reached:
                         reached.add((child, 1))
                         pending.append((child, 1))
         if not reached:
@@ -103,11 +106,11 @@ class FuzzyLexicon:
                 reached.add((node, 0))
             if char in self.children[node]:
                 child = self.children[node][char]
-                if edits == 0 or self.longest[child] >= 6:
+                if edits == 0 or self.longest[child] >= LEAST_FUZZY:
                     reached.add((child, edits))
-            if edits == 0 and self.longest[node] >= 6:
+            if edits == 0 and self.longest[node] >= LEAST_FUZZY:
                 reached.add((node, 1))
-                reached.update((c, 1) for c in self.children[node].values() if self.longest[c] >= 6)
+                reached.update((c, 1) for c in self.children[node].values() if self.longest[c] >= LEAST_FUZZY)
         return self._state(reached)
 
     def match(self, word: str) -> tuple[str, int] | None:
@@ -123,41 +126,56 @@ class FuzzyLexicon:
         found = [
             (edits, self.ends[node])
             for node, edits in self.sets[state]
-            if node in self.ends and (edits == 0 or len(self.ends[node]) >= 6 and self.ends[node][-1] != "*")
+            if node in self.ends and (edits == 0 or len(self.ends[node]) >= LEAST_FUZZY and self.ends[node][-1] != "*")
         ]
         return min(found)[::-1] if found else None
 
 
+def quoted(spoken: list[str]) -> np.ndarray:
+    """Which words lie between a mark that opens a quotation and the next one that closes it."""
+    inside, start = np.zeros(len(spoken), dtype=bool), None
+    for i, word in enumerate(spoken):
+        if start is None and word[0] in QUOTES:
+            start = i
+        if start is not None and len(word) > 1 and word.rstrip(".,;:!?)")[-1:] in QUOTES_SET:
+            inside[start : i + 1] = True
+            start = None
+    return inside
+
+
 @dataclass
 class ToxicityModel:
+    """Terms with their weights, words near a term that are harmless, and the regression."""
+
     weights: dict[str, float] = field(default_factory=dict)
+    harmless: frozenset[str] = frozenset()
     coefficients: np.ndarray = field(default_factory=lambda: np.zeros(6))
 
     def scorer(self):
         """A function from a text to its hits' features; it keeps what it learned about words."""
         lexicon = FuzzyLexicon(sorted(self.weights))
-        cache = WordCache(lambda missing: [lexicon.match(w) for w in missing])
+        cache = WordCache(lambda missing: [None if w in self.harmless else lexicon.match(w) for w in missing])
 
         def features(text: str) -> np.ndarray:
             forms = word_forms(text)
             hits = [(i, hit) for i, hit in enumerate(cache.look_up(forms)) if hit]
             if not hits:
                 return np.array([1.0, 0, 0, 0, 0, 0])
-            spoken = text.split()
-            direct = quoted = fuzzy = 0.0
+            inside = quoted(text.split())
+            direct = reported = fuzzy = 0.0
+            open_hits = []
             for i, (entry, edits) in hits:
                 weight = self.weights[entry] / (1 + edits)
-                near = forms[max(0, i - WINDOW) : i + WINDOW]
-                marks = spoken[i][:1] in QUOTES or spoken[i][-1:] in QUOTES
-                if marks or not REPORTING.isdisjoint(near):
-                    quoted += weight
+                if inside[i] or not REPORTING.isdisjoint(forms[max(0, i - WINDOW) : i + WINDOW]):
+                    reported += weight
                 else:
                     direct += weight
-                fuzzy += edits
-            at = np.array([i for i, _ in hits])
-            crowd = (np.searchsorted(at, at + WINDOW, side="right") - np.arange(len(at))).max()
-            rate = 100 * len(hits) / len(forms)
-            return np.array([1.0, math.log1p(direct), math.log1p(quoted), math.log1p(fuzzy), math.log1p(crowd), math.log1p(rate)])
+                    fuzzy += edits
+                    open_hits.append(i)
+            at = np.array(open_hits)
+            crowd = (np.searchsorted(at, at + WINDOW, side="right") - np.arange(len(at))).max(initial=0)
+            rate = 100 * len(at) / len(forms)
+            return np.array([1.0, math.log1p(direct), math.log1p(reported), math.log1p(fuzzy), math.log1p(crowd), math.log1p(rate)])
 
         return features
 
@@ -165,8 +183,9 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(features @ self.coefficients, -30, 30)))
 
 
-def learned_terms(texts: list[str], toxic: np.ndarray) -> dict[str, float]:
-    """Words and stems with their log-odds, of those that speak clearly for toxic documents."""
+def learned_terms(texts: list[str], toxic: np.ndarray) -> ToxicityModel:
+    """Words and stems with their log-odds, of those that speak clearly for toxic documents, and
+    the words one edit from a term that harmless documents use."""
     counts = {True: Counter(), False: Counter()}
     for text, label in zip(texts, toxic):
         forms = set(word_forms(text))
@@ -179,9 +198,11 @@ def learned_terms(texts: list[str], toxic: np.ndarray) -> dict[str, float]:
             value = math.log((n + 0.5) / (yes + 1)) - math.log((counts[False][term] + 0.5) / (no + 1))
             if value > math.log(10) and counts[False][term] <= 0.1 * n:
                 odds[term] = value * math.log1p(n)
-    best = sorted(odds, key=lambda t: (-odds[t], t))[:LEXICON_TERMS]
-    top = max((odds[t] for t in best), default=1.0)
-    return dict.fromkeys(INSULTS, INSULT_WEIGHT) | {t: odds[t] / top for t in best}
+    top = max(odds.values(), default=1.0)
+    weights = dict.fromkeys(INSULTS, INSULT_WEIGHT) | {t: odds[t] / top for t in sorted(odds)}
+    lexicon = FuzzyLexicon(sorted(weights))
+    near = ((w, lexicon.match(w)) for w in counts[False] if w[-1:] != "*")
+    return ToxicityModel(weights, frozenset(w for w, hit in near if hit and hit[1]))
 
 
 def fit(texts: list[str], toxic: np.ndarray, folds: int = 4) -> ToxicityModel:
@@ -192,13 +213,15 @@ def fit(texts: list[str], toxic: np.ndarray, folds: int = 4) -> ToxicityModel:
     """
     toxic = np.asarray(toxic, dtype=bool)
     if not toxic.any():
-        return ToxicityModel(dict.fromkeys(INSULTS, INSULT_WEIGHT), np.array([-3.0, 4.0, 1.0, 0, 0, 0]))
+        model = learned_terms(texts, toxic)
+        model.coefficients = np.array([-3.0, 4.0, 1.0, 0, 0, 0])
+        return model
     fold = np.arange(len(texts)) % folds
     features = np.zeros((len(texts), 6))
     for k in range(folds):
         held = np.flatnonzero(fold == k)
         seen = np.flatnonzero(fold != k)
-        scorer = ToxicityModel(learned_terms([texts[i] for i in seen], toxic[seen])).scorer()
+        scorer = learned_terms([texts[i] for i in seen], toxic[seen]).scorer()
         for i in held:
             features[i] = scorer(texts[i])
     coefficients = np.zeros(6)
@@ -211,7 +234,9 @@ def fit(texts: list[str], toxic: np.ndarray, folds: int = 4) -> ToxicityModel:
         coefficients += change
         if np.abs(change).max() < 1e-6:
             break
-    return ToxicityModel(learned_terms(texts, toxic), coefficients)
+    model = learned_terms(texts, toxic)
+    model.coefficients = coefficients
+    return model
 
 
 def held_out(doc_id: Column) -> Column:
@@ -220,15 +245,14 @@ def held_out(doc_id: Column) -> Column:
 
 
 def fit_on_labels(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """Fit on at most FIT_ROWS labelled documents that are not held out, chosen by a hash of doc_id."""
+    """Fit on at most FIT_ROWS labelled documents that are not held out, chosen by a hash of doc_id.
+
+    They are chosen from the labels alone, so no other text leaves the executors.
+    """
     known = labels.filter("toxic IS NOT NULL AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("_toxic"))
-    rows = (
-        docs.join(known.filter(~held_out(F.col("doc_id"))), "doc_id")
-        .select("doc_id", F.coalesce("text", F.lit("")).alias("text"), "_toxic")
-        .orderBy(F.xxhash64("doc_id"), "doc_id", "text")
-        .limit(FIT_ROWS)
-        .toPandas()
-    )
+    chosen = known.filter(~held_out(F.col("doc_id"))).orderBy(F.xxhash64("doc_id"), "doc_id").limit(FIT_ROWS)
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    rows = texts.join(F.broadcast(staged(chosen, "chosen-labels")), "doc_id").toPandas().sort_values(["doc_id", "text"])
     return fit(rows["text"].tolist(), rows["_toxic"].to_numpy() == 1)
 
 
