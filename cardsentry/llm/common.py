@@ -16,6 +16,9 @@ from cardsentry.session import new_run_dir
 #: Words are runs of anything but ASCII white space.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
+#: A name that no column of the documents has.
+ROW_KEY = "__row_key"
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -32,8 +35,8 @@ def staged(df: DataFrame, name: str) -> DataFrame:
 
 
 def with_row_key(df: DataFrame) -> DataFrame:
-    """``df`` with a key of its own for each row in _row, stored so that every later read agrees."""
-    return staged(df.withColumn("_row", F.monotonically_increasing_id()), "keyed-rows")
+    """``df`` with a key of its own for each row in ROW_KEY, stored so that every later read agrees."""
+    return staged(df.withColumn(ROW_KEY, F.monotonically_increasing_id()), "keyed-rows")
 
 
 def in_one_task(rows: DataFrame, work: Callable[[pd.DataFrame], Any]) -> Any:
@@ -51,17 +54,24 @@ def in_one_task(rows: DataFrame, work: Callable[[pd.DataFrame], Any]) -> Any:
     return pickle.loads(found[0][0]) if found else work(pd.DataFrame(columns=rows.columns))
 
 
-def raw_text(docs: DataFrame) -> DataFrame:
-    """doc_id and the text as UTF-8 bytes (null: empty), spread over the cores.
+def raw_text(docs: DataFrame, as_string: bool = False) -> DataFrame:
+    """doc_id and the text as UTF-8 bytes (null: empty).
 
-    Bytes make lower-casing and splitting ASCII-only, which is how words are defined here.
+    Bytes make lower-casing and splitting ASCII-only, which is how words are defined here.  With
+    ``as_string``, doc_id is text: pandas would turn the ids of a batch with a null among them into
+    inexact floats.  ``with_long_id`` turns it back.
     """
+    doc_id = F.col("doc_id").cast("long")
     return docs.select(
-        F.col("doc_id").cast("long").alias("doc_id"),
+        (doc_id.cast("string") if as_string else doc_id).alias("doc_id"),
         F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary").alias("raw"),
     )
 
 
+def with_long_id(df: DataFrame) -> DataFrame:
+    return df.withColumn("doc_id", F.col("doc_id").cast("long"))
+
+
 def in_slices(frames: Iterator[pd.DataFrame], size: int = 4 << 20) -> Iterator[pd.DataFrame]:
     """The frames' rows in slices of about ``size`` bytes of column ``raw``, or one row if it is longer.
 

@@ -14,11 +14,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cardsentry.llm.common import WORD_PATTERN, read_table, staged, with_row_key
+from cardsentry.llm.common import ROW_KEY, WORD_PATTERN, read_table, staged, with_row_key
 
 SOURCE_WEIGHTS = (5.0, 2.0, 1.0)
 SHARE = 1.5
 MAX_PASSES = 2.0
+#: Qualities whose keys spread evenly over the buckets.
+QUALITIES = (1.0, 0.5, 0.25, 0.1)
 #: Characters that are rare in prose; their share lowers a text's quality weight.
 MARKUP = "0123456789#$%&*|<>{}[]=\\^~_@"
 
@@ -82,7 +84,9 @@ def mix(
         "goal_source string, source_size long, target double",
     )
     buckets = max(256, sum(r["docs"] for r in totals) // 10_000)
-    sized = sized.withColumn("bucket", F.floor((1 - F.exp(-F.col("key"))) * buckets))
+    # Rising with the key, and about even for the keys of any quality.
+    spread = sum(F.exp(-F.col("key") * quality) for quality in QUALITIES) / len(QUALITIES)
+    sized = sized.withColumn("bucket", F.floor((1 - spread) * buckets))
     earlier = Window.partitionBy("of_source").orderBy("of_bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = (
         sized.groupBy(F.col("source").alias("of_source"), F.col("bucket").alias("of_bucket"))
@@ -109,13 +113,13 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     and stay once.  Rows count as documents of their own, also when their doc_id is null or repeated.
     """
     rows = with_row_key(docs)
-    plan = mix(rows, keep=("_row",)).select("_row", F.col("size").alias("_size"), F.col("taken").alias("_taken"))
-    size, taken = F.greatest(F.col("_size"), F.lit(1)), F.when(F.col("_size") == 0, 1).otherwise(F.col("_taken"))
+    plan = mix(rows, keep=(ROW_KEY,)).select(ROW_KEY, F.col("size").alias("__size"), F.col("taken").alias("__taken"))
+    size, taken = F.greatest(F.col("__size"), F.lit(1)), F.when(F.col("__size") == 0, 1).otherwise(F.col("__taken"))
     copies = F.ceil(taken / size).cast("int")
-    placed = rows.join(plan, "_row").select("*", F.posexplode(F.array_repeat(F.lit(0), copies)).alias("_copy", "_"))
-    held = (taken - F.col("_copy") * size).cast("int")
+    placed = rows.join(plan, ROW_KEY).select("*", F.posexplode(F.array_repeat(F.lit(0), copies)).alias("__copy", "__"))
+    held = (taken - F.col("__copy") * size).cast("int")
     spaced = F.regexp_extract_all("text", F.lit(r"[\x20\x09-\x0D]*" + WORD_PATTERN), F.lit(0))
-    cut = F.when(held < F.col("_size"), F.array_join(F.slice(spaced, 1, held), "")).otherwise(F.col("text"))
+    cut = F.when(held < F.col("__size"), F.array_join(F.slice(spaced, 1, held), "")).otherwise(F.col("text"))
     return placed.withColumn("text", cut).select(docs.columns)
 
 

@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsentry.llm.common import WordCache, raw_text, read_table, staged, words
+from cardsentry.llm.common import WordCache, raw_text, read_table, staged, with_long_id, words
 
 SHINGLE_WORDS = 5
 SMALL = 64
@@ -37,6 +37,7 @@ FULL_PART = 3.5
 MAP_BITS = 1024
 #: Each set carries this many of its smallest signatures, to meet each partner under one of them only.
 LEAD = 8
+ID_BITS = 26
 MAP_COLUMNS = tuple(f"map{i}" for i in range(MAP_BITS // 64))
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -129,8 +130,8 @@ def profiles(docs: DataFrame) -> DataFrame:
             yield pd.DataFrame(rows, columns=["doc_id", "size", "same_a", "same_b", *MAP_COLUMNS, "signs"])
 
     maps = "".join(f"{c} long, " for c in MAP_COLUMNS)
-    schema = f"doc_id long, size long, same_a long, same_b long, {maps}signs array<long>"
-    return raw_text(docs).mapInPandas(read, schema)
+    schema = f"doc_id string, size long, same_a long, same_b long, {maps}signs array<long>"
+    return with_long_id(raw_text(docs, as_string=True).mapInPandas(read, schema))
 
 
 def plausible(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -149,12 +150,27 @@ ALIKE = f"""
 FIRST_MEETING = "coalesce(array_min(array_intersect(a_lead, b_lead)), sign) >= sign"
 
 
+def id_filter(ids: DataFrame) -> np.ndarray:
+    """One bit for the last ID_BITS bits of each id."""
+    place = F.col("id").bitwiseAND((1 << ID_BITS) - 1)
+    bit = F.expr("shiftleft(1L, CAST(id & 63 AS INT))")
+    found = ids.groupBy(F.shiftright(place, 6).alias("cell")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    cells = np.zeros(1 << ID_BITS - 6, dtype=np.int64)
+    cells[found["cell"].to_numpy()] = found["bits"].to_numpy()
+    return cells
+
+
 def linked(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs (a, b) of doc_ids whose whole sets have a similarity of 0.75 or more."""
 
+    # Texts stay where they are: a table of fixed size tells which documents may be in a pair.
+    asked = docs.sparkSession.sparkContext.broadcast(id_filter(pairs.select(F.explode(F.array("a", "b")).alias("id"))))
+
     def read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingles_of = Shingler()
         for frame in frames:
+            ids = frame["doc_id"].to_numpy(dtype=np.int64) & (1 << ID_BITS) - 1
+            frame = frame[asked.value[ids >> 6] >> (ids & 63) & 1 == 1]
             sets = [shingles_of(raw).tobytes() for raw in frame["raw"]]
             yield pd.DataFrame({"doc_id": frame["doc_id"], "shingles": sets})
 
@@ -167,10 +183,7 @@ def linked(pairs: DataFrame, docs: DataFrame) -> DataFrame:
                 keep.append(100 * common >= 75 * (len(a) + len(b) - common))
             yield frame.loc[keep, ["a", "b"]]
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = staged(
-        raw_text(docs).join(wanted, "doc_id", "left_semi").mapInPandas(read, "doc_id long, shingles binary"), "shingle-sets"
-    ).dropDuplicates(["doc_id"])
+    sets = staged(raw_text(docs).filter("doc_id IS NOT NULL").mapInPandas(read, "doc_id long, shingles binary"), "shingle-sets").dropDuplicates(["doc_id"])
     both = pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left")), "a").join(
         sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("right")), "b"
     )
@@ -208,7 +221,8 @@ def components(links: DataFrame) -> DataFrame:
 def similar_groups(docs: DataFrame) -> DataFrame:
     """Per document: n_shingles and component_id, the smallest doc_id reachable by links.
 
-    Null, empty and blank texts have no shingles and are alone.  Repeated rows give repeated rows.
+    Null, empty and blank texts have no shingles and are alone.  Repeated rows give repeated rows.  Rows
+    without a doc_id only join documents with the same shingles.
     """
     read = staged(profiles(docs), "shingle-profiles")
     firsts = read.filter("size > 0").groupBy("same_a", "same_b").agg(F.min("doc_id").alias("rep"))

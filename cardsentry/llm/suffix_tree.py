@@ -6,7 +6,8 @@ decides.  Distributions are smoothed towards the suffix's, which also stands in
 that passed no test.  A symbol is scored in the state of the longest kept suffix of what precedes it.
 
 The tree's root gives every word its share of the training words, and all unseen words together
-the share of words that training saw once.
+the share of words that training saw once.  That share is split among as many unseen words as the numbers
+of words seen once and twice let expect, at least as many as were seen once.
 
 Every run of words seen LEAST_TIMES is tested, whatever its share of the corpus, so the tree grows
 with the corpus.  Runs go by 64-bit hashes.  Each run has a weight, and a text's score is the sum over
@@ -28,7 +29,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsentry.llm.common import raw_text, read_table, staged, words
+from cardsentry.llm.common import in_slices, raw_text, read_table, staged, with_long_id, words
 
 FREQUENT_WORDS = 60_000
 FREQUENT_RUNS = 500_000
@@ -134,7 +135,7 @@ def run_counts(docs: DataFrame, length: int, shorter: DataFrame) -> DataFrame:
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ids = WordIds()
-        for frame in frames:
+        for frame in in_slices(frames):
             place, runs = text_runs([[*words(raw), END] for raw in frame["raw"]], ids, length - 1)
             passed = shared.value.passes(runs[-1])
             at = np.flatnonzero((place >= length - 1) & passed & np.roll(passed, 1))
@@ -240,10 +241,10 @@ def score_texts(docs: DataFrame) -> DataFrame:
     """
     taught = docs.filter(~held_out(F.col("doc_id")))
     counts = staged(word_counts(taught), "word-counts")
-    tokens, distinct, once = counts.agg(
-        F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.coalesce(F.sum((F.col("n") == 1).cast("long")), F.lit(0))
-    ).first()
+    seen = lambda times: F.coalesce(F.sum((F.col("n") == times).cast("long")), F.lit(0))
+    tokens, distinct, once, twice = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), seen(1), seen(2)).first()
     once = max(1, once)
+    unseen = max(once + 1, once * (once - 1) / (2 * (twice + 1)))
     top = counts.filter(most_frequent(counts, FREQUENT_WORDS) | (F.col("word") == F.lit(END))).toArrow().to_pandas()
     weights = run_weights(taught, counts, tokens, once)
     known = dict(zip(top["word"], range(1, len(top) + 1)))
@@ -254,7 +255,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
     def read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         frequent, known, logs = shared.value
         ids = WordIds()
-        for frame in frames:
+        for frame in in_slices(frames):
             rows = []
             texts = [[*words(raw), END] for raw in frame["raw"]]
             for doc_id, found, gain, runs in zip(frame["doc_id"], texts, *frequent.look_up(texts, ids)):
@@ -266,16 +267,16 @@ def score_texts(docs: DataFrame) -> DataFrame:
             yield pd.DataFrame(rows, columns=["doc_id", "n_tokens", "seen", "base", "score", "rare", "runs"])
 
     schema = (
-        "doc_id long, n_tokens long, seen long, base double, score double,"
+        "doc_id string, n_tokens long, seen long, base double, score double,"
         " rare array<struct<word: binary, times: long>>, runs array<long>"
     )
-    parts = staged(raw_text(docs).mapInPandas(read, schema).withColumn("row", F.monotonically_increasing_id()), "text-parts")
+    parts = staged(with_long_id(raw_text(docs, as_string=True).mapInPandas(read, schema)).withColumn("row", F.monotonically_increasing_id()), "text-parts")
     n = F.coalesce("n", F.lit(0))
     rare_words = parts.select("row", F.explode("rare").alias("r")).select("row", "r.*").join(counts, "word", "left").select(
         "row",
         F.when(n > 0, F.col("times")).otherwise(0).alias("seen"),
         (F.col("times") * F.log10(n + 1.0)).alias("base"),
-        (F.col("times") * F.log10(F.when(n > 0, n).otherwise(F.lit(once)))).alias("score"),
+        (F.col("times") * F.log10(F.when(n > 0, n).otherwise(F.lit(once / unseen)))).alias("score"),
     )
     rare_runs = parts.select("row", F.explode("runs").alias("run")).join(weights.filter("weight <> 0"), "run").select(
         "row", F.lit(0).cast("long").alias("seen"), F.lit(0.0).alias("base"), F.col("weight").alias("score")

@@ -1,13 +1,15 @@
 """Replace personal data in texts by surrogates of the same kind, with SQL functions only.
 
 Found are e-mail addresses, IPv4 addresses, card, telephone and social-security numbers, bank
-account numbers (IBAN), and names that follow a title.  A surrogate depends on a secret key and on
-the entity's normal form alone, so one person's data stays one person's throughout the corpus.
+account numbers (IBAN), and names that follow a title, with all other mentions of those names in the
+same text.  A surrogate depends on a secret key and on the entity's normal form alone, so one
+person's data stays one person's throughout the corpus.
 
 Digits pass through a keyed Feistel network over numbers of the same length, and addresses through
-one over 32 bits.  Both are one-to-one, so different originals never collide.  Letters (mailboxes,
-first names, surnames) come from 80 bits of a keyed digest each.  Before any text is changed, all
-distinct entities are checked for surrogates that meet; if any do, the next key is derived and tried.
+one over 32 bits.  Both are one-to-one, so different originals never collide.  Check digits of cards and
+accounts stay as right or wrong as they were.  Mailboxes come from 80 bits of a keyed digest, names
+from as many syllables as the corpus needs: before any text is changed, all distinct entities are
+checked for surrogates that meet; if any do, the next key is tried, with names a syllable longer.
 """
 
 from __future__ import annotations
@@ -15,17 +17,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsentry.llm.common import read_table
+from cardsentry.llm.common import read_table, staged
 
 FEMALE_TITLES = ("Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "Госпожа")
 MALE_TITLES = ("Mr", "Herr", "Monsieur", "Señor", "Sr", "Господин")
-#: First names by script and gender, with which surrogates begin.
-FIRST_NAMES = {
-    ("latin", "f"): ("Anna", "Clara", "Elena", "Ida", "Laura", "Maria", "Nora", "Sofia"),
-    ("latin", "m"): ("Adam", "Daniel", "Felix", "Jonas", "Leo", "Martin", "Oscar", "Paul"),
-    ("cyrillic", "f"): ("Анна", "Вера", "Елена", "Ирина", "Мария", "Нина", "Ольга", "Софья"),
-    ("cyrillic", "m"): ("Антон", "Борис", "Виктор", "Иван", "Лев", "Максим", "Олег", "Пётр"),
+#: Ends of first names by script and gender.
+FIRST_ENDS = {
+    ("latin", "f"): ("na", "ra", "la", "lia", "nia", "ria", "tta", "ssa"),
+    ("latin", "m"): ("n", "r", "l", "s", "rt", "x", "m", "k"),
+    ("cyrillic", "f"): ("на", "ра", "ла", "лия", "ния", "рия", "та", "са"),
+    ("cyrillic", "m"): ("н", "р", "л", "с", "рт", "к", "м", "д"),
 }
+SYLLABLES_AT_LEAST = 2
 #: Each syllable has one of 16 beginnings and one of 16 ends, so it stands for 8 bits.
 SYLLABLES = {
     "latin": ("b d f g h k l m n p r s t v w z".split(), "a e i o u ai au ei eu ia ie io oa oi ua ui".split()),
@@ -44,9 +47,9 @@ PHONE = (
     r"(?<![A-Za-z0-9+])(?:\+1[ .-]?\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}|\+[0-9]{1,3}(?:[ .-]?\(?[0-9]{1,4}\)?){2,5}|\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}"
     r"|[0-9]{3}-[0-9]{4})(?![A-Za-z0-9])"
 )
-NAME = (
-    rf"(?<!\p{{L}})(?:{'|'.join(FEMALE_TITLES + MALE_TITLES)})\.? \p{{Lu}}\p{{Ll}}+(?:[ -]\p{{Lu}}\p{{Ll}}+)?(?!\p{{L}})"
-)
+PART = r"\p{Lu}\p{Ll}+(?:-\p{Lu}\p{Ll}+)?"
+NAME = rf"(?<!\p{{L}})(?:{'|'.join(FEMALE_TITLES + MALE_TITLES)})\.? {PART}(?: {PART})?(?!\p{{L}})"
+TITLED = r"^\p{Lu}\p{L}+\.? \p{Lu}"
 ENTITY = "|".join((EMAIL, IP, IBAN, CARD, SOCIAL, PHONE, NAME))
 #: Cheap test that a text may hold an entity at all.
 HINT = rf"@|[0-9][0-9 ().-]{{5,}}[0-9]|[A-Z]{{2}}[0-9]{{2}}|{'|'.join(FEMALE_TITLES + MALE_TITLES)}"
@@ -111,26 +114,62 @@ def changed_address(key: str, entity: Column) -> Column:
     return F.concat_ws(".", *(p.cast("string") for p in parts))
 
 
+def check_digit(digits: Column) -> Column:
+    """The digit that makes a card number of ``digits`` and itself valid."""
+    doubled = lambda digit, at: F.when(at % 2 == 1, digit).when(digit > 4, 2 * digit - 9).otherwise(2 * digit)
+    values = F.transform(F.split(F.reverse(digits), ""), lambda c, at: doubled(c.cast("int"), at))
+    return F.pmod(-F.aggregate(values, F.lit(0), lambda total, value: total + value), F.lit(10))
+
+
+def changed_card(key: str, digits: Column) -> Column:
+    """Another card number; its last digit differs from the valid one as the original's does."""
+    body = F.substr(digits, F.lit(1), F.length(digits) - 1)
+    other = changed_digits(key, body)
+    last = F.pmod(F.right(digits, F.lit(1)).cast("int") - check_digit(body) + check_digit(other), F.lit(10))
+    return F.concat(other, last.cast("string"))
+
+
+def remainder_97(account: Column) -> Column:
+    """The account number, letters as 10 to 35, divided by 97."""
+    step = lambda rest, c: F.when(c.between("0", "9"), rest * 10 + F.ascii(c) - 48).otherwise(rest * 100 + F.ascii(c) - 55) % 97
+    return F.aggregate(F.split(account, ""), F.lit(0), step)
+
+
+def changed_account(key: str, entity: Column) -> Column:
+    """Another account number of the same country and layout, valid if the original is."""
+    number = F.translate(entity, " ", "")
+    country, checked, body = F.substring(number, 1, 2), F.substring(number, 3, 2), F.substring(number, 5, 40)
+    digits = F.regexp_replace(body, "[^0-9]", "")
+    other = F.when(F.length(digits) > 1, changed_digits(key, digits)).otherwise(digits)
+    valid = F.lpad((98 - remainder_97(F.concat(refilled(body, other), country, F.lit("00")))).cast("string"), 2, "0")
+    right = remainder_97(F.concat(body, country, checked)) == 1
+    return refilled(entity, F.concat(F.when(right, valid).otherwise(checked), other))
+
+
+def names_only(entity: Column) -> Column:
+    """A titled name without its title."""
+    return F.regexp_replace(entity, r"^\S+ ", "")
+
+
 def changed_name(key: str, entity: Column) -> Column:
     """The title stays; first names match its gender and the name's script, surnames the script."""
-    title = F.regexp_extract(entity, r"^\S+", 0)
-    names = F.substr(entity, F.length(title) + 2, F.length(entity))
+    title, names = F.regexp_extract(entity, r"^\S+", 0), names_only(entity)
     female = F.regexp_replace(title, r"\.", "").isin(*FEMALE_TITLES)
     surname = F.regexp_extract(names, r"\S+$", 0)
+    length = SYLLABLES_AT_LEAST + int(key.partition("\u001f")[2] or 0)
     pick = lambda words, digits: F.element_at(F.array(*map(F.lit, words)), F.pmod(digits, F.lit(len(words))).cast("int") + 1)
 
-    def spelt(script: str, digest: Column) -> Column:
+    def spelt(script: str, digest: Column, syllables: int) -> Column:
         value = lambda at: F.conv(F.substr(digest, at, F.lit(1)), 16, 10).cast("int")
         starts, ends = SYLLABLES[script]
-        return F.array_join(F.transform(F.sequence(F.lit(1), F.lit(19), F.lit(2)), lambda i: F.concat(pick(starts, value(i)), pick(ends, value(i + 1)))), "")
+        places = F.sequence(F.lit(1), F.lit(2 * min(10, syllables) - 1), F.lit(2))
+        return F.array_join(F.transform(places, lambda i: F.concat(pick(starts, value(i)), pick(ends, value(i + 1)))), "")
 
     def of(script: str) -> Column:
-        first = F.when(female, pick(FIRST_NAMES[script, "f"], keyed_number(key, names))).otherwise(
-            pick(FIRST_NAMES[script, "m"], keyed_number(key, names))
-        )
-        first = F.concat(first, spelt(script, keyed(key, names)))
-        last = F.initcap(spelt(script, keyed(key, surname)))
-        return F.concat_ws(" ", title, F.when(names.contains(" "), first), last)
+        end = lambda gender: pick(FIRST_ENDS[script, gender], keyed_number(key, names))
+        first = F.concat(spelt(script, keyed(key, names), length), F.when(female, end("f")).otherwise(end("m")))
+        last = spelt(script, keyed(key, surname), length + 1)
+        return F.concat_ws(" ", title, F.when(names.contains(" "), F.initcap(first)), F.initcap(last))
 
     return F.when(names.rlike(r"\p{IsCyrillic}"), of("cyrillic")).otherwise(of("latin"))
 
@@ -142,7 +181,9 @@ def surrogate(key: str, entity: Column) -> Column:
     return (
         F.when(entity.contains("@"), F.concat(F.substring(mailbox, 1, 16), F.lit("@"), F.substring(mailbox, 17, 4), F.lit(".example.org")))
         .when(entity.rlike(rf"^{OCTET}(\.{OCTET}){{3}}$"), changed_address(key, entity))
-        .when(entity.rlike(r"^\p{Lu}\p{L}+\.? \p{Lu}"), changed_name(key, entity))
+        .when(entity.rlike(TITLED), changed_name(key, entity))
+        .when(entity.rlike(f"^{IBAN}$"), changed_account(key, entity))
+        .when(entity.rlike(f"^{CARD}$"), refilled(entity, changed_card(key, digits)))
         .otherwise(refilled(entity, changed_digits(key, digits)))
     )
 
@@ -155,18 +196,42 @@ def replace_entities(docs: DataFrame, key: str, column: str = "text") -> DataFra
     key = distinct_key(docs, key, column)
     text = F.col(column)
     found = F.regexp_extract_all(text, F.lit(ENTITY), F.lit(0))
-    between = F.split(text, ENTITY, -1)
-    pieces = F.zip_with(between, found, lambda a, b: F.concat(a, F.coalesce(surrogate(key, b), F.lit(""))))
-    return docs.withColumn(column, F.when(text.rlike(HINT) & text.rlike(ENTITY), F.array_join(pieces, "")).otherwise(text))
+    both = F.transform(found, lambda entity: F.struct(entity.alias("old"), surrogate(key, entity).alias("new")))
+    parts = F.struct(F.split(text, ENTITY, -1).alias("between"), both.alias("found"))
+
+    def joined(part: Column) -> Column:
+        people = F.transform(
+            F.filter(part["found"], lambda e: e["old"].rlike(TITLED)),
+            lambda e: F.struct(names_only(e["old"]).alias("old"), names_only(e["new"]).alias("new")),
+        )
+        surnames = F.transform(
+            people, lambda e: F.struct(F.regexp_extract(e["old"], r"\S+$", 0).alias("old"), F.regexp_extract(e["new"], r"\S+$", 0).alias("new"))
+        )
+        return F.struct(part["between"], part["found"], F.array_distinct(F.concat(people, surnames)).alias("names"))
 
+    def again(piece: Column, names: Column) -> Column:
+        word = lambda name: F.concat(F.lit(r"(?<!\p{L})"), name, F.lit(r"(?!\p{L})"))
+        return F.aggregate(names, piece, lambda text, name: F.regexp_replace(text, word(name["old"]), name["new"]))
 
-def surrogate_collisions(docs: DataFrame, key: str, column: str = "text") -> DataFrame:
-    """Surrogates that stand for more than one original, with their number; empty if all is well."""
+    def replaced(part: Column) -> Column:
+        pieces = F.zip_with(part["between"], part["found"], lambda a, b: F.concat(again(a, part["names"]), F.coalesce(b["new"], F.lit(""))))
+        return F.array_join(pieces, "")
+
+    # Arrays of one element, so that each step's result is computed once.
+    whole = F.transform(F.transform(F.array(parts), joined), replaced)[0]
+    return docs.withColumn(column, F.when(text.rlike(HINT) & text.rlike(ENTITY), whole).otherwise(text))
+
+
+def entities(docs: DataFrame, column: str = "text") -> DataFrame:
+    """The distinct entities of all texts."""
     texts = docs.filter(F.col(column).rlike(HINT))
-    entities = texts.select(F.explode(F.regexp_extract_all(F.col(column), F.lit(ENTITY), F.lit(0))).alias("entity"))
+    return texts.select(F.explode(F.regexp_extract_all(F.col(column), F.lit(ENTITY), F.lit(0))).alias("entity")).distinct()
+
+
+def surrogate_collisions(found: DataFrame, key: str) -> DataFrame:
+    """Surrogates that stand for more than one of the entities, with their number; empty if all is well."""
     return (
-        entities.distinct()
-        .select(F.lower("entity").alias("original"), F.lower(surrogate(key, F.col("entity"))).alias("surrogate"))
+        found.select(F.lower("entity").alias("original"), F.lower(surrogate(key, F.col("entity"))).alias("surrogate"))
         .distinct()
         .groupBy("surrogate")
         .agg(F.count("*").alias("originals"))
@@ -174,11 +239,12 @@ def surrogate_collisions(docs: DataFrame, key: str, column: str = "text") -> Dat
     )
 
 
-def distinct_key(docs: DataFrame, key: str, column: str = "text", tries: int = 8) -> str:
+def distinct_key(docs: DataFrame, key: str, column: str = "text", tries: int = 9) -> str:
     """``key``, or the first key derived from it under which no two originals share a surrogate."""
+    found = staged(entities(docs, column), "entities")
     for n in range(tries):
         derived = f"{key}\u001f{n}" if n else key
-        if surrogate_collisions(docs, derived, column).isEmpty():
+        if surrogate_collisions(found, derived).isEmpty():
             return derived
     raise RuntimeError(f"surrogates still collide under {tries} keys")
 

@@ -256,8 +256,8 @@ def fit_on_labels(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     return fit(rows["text"].tolist(), rows["_toxic"].to_numpy() == 1)
 
 
-def with_score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``docs`` with the score (0 to 1) of each row's text.
+def with_score(docs: DataFrame, model: ToxicityModel, name: str = "score") -> DataFrame:
+    """``docs`` with the score (0 to 1) of each row's text in column ``name``.
 
     Null texts count as empty; texts without hits all get the same low score.
     """
@@ -269,7 +269,7 @@ def with_score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
             found = [features(text) for text in texts]
             yield pd.Series(shared.value.score(np.stack(found)) if found else np.empty(0))
 
-    return docs.withColumn("score", F.pandas_udf(score, "double")(F.coalesce("text", F.lit(""))))
+    return docs.withColumn(name, F.pandas_udf(score, "double")(F.coalesce("text", F.lit(""))))
 
 
 def score_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
