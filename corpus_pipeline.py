@@ -12,13 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsentry.llm import mixing, packing, similar_texts, surrogates, toxicity
-from cardsentry.llm.common import read_table, staged, with_row_key
+from cardsentry.llm.common import ROW_KEY, read_table, staged, with_row_key
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity model, fitted on the folder's labels, does not reject."""
     model = toxicity.fit_on_labels(docs, read_table(spark, sf_dir, "labels"))
-    return toxicity.with_score(docs, model).filter(F.col("score") < toxicity.THRESHOLD).select(docs.columns)
+    return toxicity.with_score(docs, model, "__toxicity").filter(F.col("__toxicity") < toxicity.THRESHOLD).select(docs.columns)
 
 
 def drop_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -27,15 +27,15 @@ def drop_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     Texts without words are near copies of nothing; of those, each doc_id stays once.
     """
     rows = with_row_key(docs)
-    groups = similar_texts.similar_groups(rows.select(F.col("_row").alias("doc_id"), "text")).withColumnRenamed("doc_id", "_row")
+    groups = similar_texts.similar_groups(rows.select(F.col(ROW_KEY).alias("doc_id"), "text")).withColumnRenamed("doc_id", ROW_KEY)
     wordless = F.col("n_shingles") == 0
     kept = (
-        groups.join(rows.select("_row", "doc_id"), "_row")
+        groups.join(rows.select(ROW_KEY, "doc_id"), ROW_KEY)
         .groupBy(F.when(wordless, F.col("doc_id")).alias("same_id"), F.when(~wordless | F.col("doc_id").isNull(), F.col("component_id")).alias("group"))
-        .agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")).alias("first"))
-        .select("first._row")
+        .agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW_KEY)).alias("first"))
+        .select(f"first.{ROW_KEY}")
     )
-    return rows.join(staged(kept, "kept-rows"), "_row", "left_semi").select(docs.columns)
+    return rows.join(staged(kept, "kept-rows"), ROW_KEY, "left_semi").select(docs.columns)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
