@@ -150,11 +150,17 @@ ALIKE = f"""
 FIRST_MEETING = "coalesce(array_min(array_intersect(a_lead, b_lead)), sign) >= sign"
 
 
+def id_place(ids, shift):
+    """Where the filter keeps an id.  Generated ids hold a partition in their upper half, so both halves count."""
+    return (ids ^ (shift(ids, 33) * 1_000_003)) & (1 << ID_BITS) - 1
+
+
 def id_filter(ids: DataFrame) -> np.ndarray:
-    """One bit for the last ID_BITS bits of each id."""
-    place = F.col("id").bitwiseAND((1 << ID_BITS) - 1)
-    bit = F.expr("shiftleft(1L, CAST(id & 63 AS INT))")
-    found = ids.groupBy(F.shiftright(place, 6).alias("cell")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    """One bit for each id, in a table of fixed size."""
+    place = F.col("id").bitwiseXOR(F.shiftright("id", 33) * 1_000_003).bitwiseAND((1 << ID_BITS) - 1)
+    bit = F.expr("shiftleft(1L, CAST(place & 63 AS INT))")
+    found = ids.select(place.alias("place"))
+    found = found.groupBy(F.shiftright("place", 6).alias("cell")).agg(F.bit_or(bit).alias("bits")).toArrow()
     cells = np.zeros(1 << ID_BITS - 6, dtype=np.int64)
     cells[found["cell"].to_numpy()] = found["bits"].to_numpy()
     return cells
@@ -169,7 +175,7 @@ def linked(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     def read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingles_of = Shingler()
         for frame in frames:
-            ids = frame["doc_id"].to_numpy(dtype=np.int64) & (1 << ID_BITS) - 1
+            ids = id_place(frame["doc_id"].to_numpy(dtype=np.int64), np.right_shift)
             frame = frame[asked.value[ids >> 6] >> (ids & 63) & 1 == 1]
             sets = [shingles_of(raw).tobytes() for raw in frame["raw"]]
             yield pd.DataFrame({"doc_id": frame["doc_id"], "shingles": sets})

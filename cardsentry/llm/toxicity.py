@@ -186,23 +186,32 @@ class ToxicityModel:
 def learned_terms(texts: list[str], toxic: np.ndarray) -> ToxicityModel:
     """Words and stems with their log-odds, of those that speak clearly for toxic documents, and
     the words one edit from a term that harmless documents use."""
-    counts = {True: Counter(), False: Counter()}
-    for text, label in zip(texts, toxic):
+
+    def terms(text: str) -> set[str]:
         forms = set(word_forms(text))
-        stems = {w[:STEM] + "*" for w in forms if len(w) > STEM}
-        counts[bool(label)].update(forms | stems)
-    yes, no = max(1, int(toxic.sum())), max(1, int((~toxic).sum()))
+        return forms | {w[:STEM] + "*" for w in forms if len(w) > STEM}
+
+    abused, clean = Counter(), Counter()
+    for i in np.flatnonzero(toxic):
+        abused.update(terms(texts[i]))
+    often = {t for t, n in abused.items() if n >= 3 and len(t) >= 3}
+    harmless = [texts[i] for i in np.flatnonzero(~toxic)]
+    for text in harmless:
+        clean.update(often & terms(text))
+    yes, no = max(1, int(toxic.sum())), max(1, len(harmless))
     odds = {}
-    for term, n in counts[True].items():
-        if n >= 3 and len(term) >= 3:
-            value = math.log((n + 0.5) / (yes + 1)) - math.log((counts[False][term] + 0.5) / (no + 1))
-            if value > math.log(10) and counts[False][term] <= 0.1 * n:
-                odds[term] = value * math.log1p(n)
+    for term in often:
+        value = math.log((abused[term] + 0.5) / (yes + 1)) - math.log((clean[term] + 0.5) / (no + 1))
+        if value > math.log(10) and clean[term] <= 0.1 * abused[term]:
+            odds[term] = value * math.log1p(abused[term])
     top = max(odds.values(), default=1.0)
     weights = dict.fromkeys(INSULTS, INSULT_WEIGHT) | {t: odds[t] / top for t in sorted(odds)}
-    lexicon = FuzzyLexicon(sorted(weights))
-    near = ((w, lexicon.match(w)) for w in counts[False] if w[-1:] != "*")
-    return ToxicityModel(weights, frozenset(w for w, hit in near if hit and hit[1]))
+    lexicon, near = FuzzyLexicon(sorted(weights)), set()
+    cache = WordCache(lambda missing: [lexicon.match(w) for w in missing], limit=100_000)
+    for text in harmless:
+        forms = word_forms(text)
+        near.update(w for w, hit in zip(forms, cache.look_up(forms)) if hit and hit[1])
+    return ToxicityModel(weights, frozenset(near))
 
 
 def fit(texts: list[str], toxic: np.ndarray, folds: int = 4) -> ToxicityModel:
