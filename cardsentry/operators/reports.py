@@ -327,40 +327,22 @@ def scam_pair_details(
     )
 
 
-def profile_alert_counts(
+def profile_alerts(
     transactions: DataFrame,
-    locks: DataFrame,
     profiles: Mapping[str, RuleSettings],
     *,
     order: Sequence[str] = SEQ_ORDER,
-    broadcast_max_rows: int = BROADCAST_MAX_ROWS,
     split_rows: int = SPLIT_ROWS,
 ) -> DataFrame:
-    """Alerts per rule under each settings profile, zeros included, in one pass per rule.
+    """EXCESSIVE_TRANSACTIONS and SCAM alerts under each settings profile: profile, type, customerId, alertTs.
 
-    LOCKED_CARD does not depend on the profile and is counted once.  Window counts are
-    computed once per distinct window length; the previous-row pairing once for all
-    profiles.  Profile thresholds ride along as a small literal array, so no profile
-    multiplies the transaction rows before they are reduced.
+    Window counts are computed once per distinct window length; the previous-row pairing
+    once for all profiles.  Profile thresholds ride along as a small literal array, so no
+    profile multiplies the transaction rows before they are reduced.
     """
-    spark = transactions.sparkSession
     names = sorted(profiles)
-    grid = spark.createDataFrame(
-        [(p, t) for p in names for t in ALERT_TYPES],
-        StructType([StructField("profile", StringType()), StructField("type", StringType())]),
-    )
     if not names:
-        return grid.withColumn("alerts", F.lit(0).cast("long"))
-
-    locked = locked_card_alerts(transactions, locks, broadcast_max_rows=broadcast_max_rows).agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    locked_counts = locked.select(
-        F.explode(F.array(*[F.lit(p) for p in names])).alias("profile"),
-        F.lit(LOCKED_CARD).alias("type"),
-        F.col("n").alias("alerts"),
-    )
-
+        return transactions.limit(0).select(F.lit("").alias("profile"), F.lit("").alias("type"), "customerId", F.col("transactionTs").alias("alertTs"))
     specs = F.array(
         *[
             F.struct(
@@ -375,17 +357,16 @@ def profile_alert_counts(
         ]
     )
     window_sizes = sorted({profiles[p].window_s * 1000 for p in names})
-    pairs = (
+    windows = (
         transactions.select("customerId", "transactionTs", F.explode(F.array(*[F.lit(s).cast("long") for s in window_sizes])).alias("size"))
         .groupBy("size", "customerId", epoch_floor(F.col("transactionTs"), F.col("size")).alias("start"))
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    excessive_counts = (
-        pairs.select("n", F.explode(F.filter(specs, lambda s: (s["size"] == F.col("size")) & (F.col("n") >= s["min_count"]))).alias("s"))
-        .groupBy(F.col("s.profile").alias("profile"))
-        .agg(F.count(F.lit(1)).alias("alerts"))
-        .withColumn("type", F.lit(EXCESSIVE_TRANSACTIONS))
-    )
+    excessive = windows.select(
+        "customerId",
+        F.try_add("start", "size").alias("alertTs"),
+        F.explode(F.filter(specs, lambda s: (s["size"] == F.col("size")) & (F.col("n") >= s["min_count"]))).alias("s"),
+    ).select(F.col("s.profile").alias("profile"), F.lit(EXCESSIVE_TRANSACTIONS).alias("type"), "customerId", "alertTs")
 
     max_small = max(profiles[p].small_amount for p in names)
     min_large = min(profiles[p].large_amount for p in names)
@@ -393,22 +374,53 @@ def profile_alert_counts(
         transactions, "customerId", list(order), ["amount", "transactionTs"], out="prev", split_rows=split_rows
     )
     candidates = with_prev.where((F.col("prev.amount") <= max_small) & (F.col("amount") > min_large))
-    scam_counts = (
-        candidates.select(
-            F.explode(
-                F.filter(
-                    specs,
-                    lambda s: (F.col("prev.amount") <= s["small"])
-                    & (F.col("amount") > s["large"])
-                    & gap_below(F.col("transactionTs"), F.col("prev.transactionTs"), s["limit"]),
-                )
-            ).alias("s")
-        )
-        .groupBy(F.col("s.profile").alias("profile"))
-        .agg(F.count(F.lit(1)).alias("alerts"))
-        .withColumn("type", F.lit(SCAM))
+    scam = candidates.select(
+        "customerId",
+        F.col("transactionTs").alias("alertTs"),
+        F.explode(
+            F.filter(
+                specs,
+                lambda s: (F.col("prev.amount") <= s["small"])
+                & (F.col("amount") > s["large"])
+                & gap_below(F.col("transactionTs"), F.col("prev.transactionTs"), s["limit"]),
+            )
+        ).alias("s"),
+    ).select(F.col("s.profile").alias("profile"), F.lit(SCAM).alias("type"), "customerId", "alertTs")
+    return excessive.unionByName(scam)
+
+
+def profile_alert_counts(
+    transactions: DataFrame,
+    locks: DataFrame,
+    profiles: Mapping[str, RuleSettings],
+    *,
+    order: Sequence[str] = SEQ_ORDER,
+    broadcast_max_rows: int = BROADCAST_MAX_ROWS,
+    split_rows: int = SPLIT_ROWS,
+) -> DataFrame:
+    """Alerts per rule under each settings profile, zeros included, in one pass per rule.
+
+    LOCKED_CARD does not depend on the profile and is counted once.
+    """
+    spark = transactions.sparkSession
+    names = sorted(profiles)
+    grid = spark.createDataFrame(
+        [(p, t) for p in names for t in ALERT_TYPES],
+        StructType([StructField("profile", StringType()), StructField("type", StringType())]),
+    )
+    if not names:
+        return grid.withColumn("alerts", F.lit(0).cast("long"))
+
+    locked = locked_card_alerts(transactions, locks, broadcast_max_rows=broadcast_max_rows).agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    locked_counts = locked.select(
+        F.explode(F.array(*[F.lit(p) for p in names])).alias("profile"),
+        F.lit(LOCKED_CARD).alias("type"),
+        F.col("n").alias("alerts"),
     )
-    counts = locked_counts.unionByName(excessive_counts).unionByName(scam_counts)
+    others = profile_alerts(transactions, profiles, order=order, split_rows=split_rows)
+    counts = locked_counts.unionByName(others.groupBy("profile", "type").agg(F.count(F.lit(1)).alias("alerts")))
     return grid.join(counts, ["profile", "type"], "left").select(
         "profile", "type", F.coalesce("alerts", F.lit(0)).cast("long").alias("alerts")
     )

@@ -550,7 +550,72 @@ SELECT 'SCAM', 'Suspicious operations for customer ' || coalesce(customerId, 'nu
 FROM pairs WHERE small <= 1 AND amount > 950 AND gap < 30000
 """
 
+LINKED_CUSTOMER_GROUPS = f"""
+WITH RECURSIVE ties AS (
+  SELECT customerId AS c, cardNumber AS k FROM card_transactions WHERE customerId IS NOT NULL AND cardNumber IS NOT NULL
+  UNION SELECT customerId, cardNumber FROM card_locks WHERE customerId IS NOT NULL AND cardNumber IS NOT NULL
+),
+reached AS (
+  SELECT a.c AS c, b.c AS other FROM ties a JOIN ties b USING (k)
+  UNION
+  SELECT r.c, b.c FROM reached r JOIN ties a ON a.c = r.other JOIN ties b USING (k)
+),
+grouped AS (SELECT c, min(other) AS group_id FROM reached GROUP BY c HAVING count(*) > 1),
+alerted AS (SELECT customerId AS c, count(*) AS n FROM ({ALL_ALERTS}) x GROUP BY customerId),
+sizes AS (
+  SELECT group_id, count(DISTINCT c) AS group_customers, count(DISTINCT k) AS group_cards
+  FROM grouped JOIN ties USING (c) GROUP BY group_id
+)
+SELECT g.c AS customerId, group_id, group_customers, group_cards, coalesce(n, 0) AS alerts,
+       CAST(sum(coalesce(n, 0)) OVER (PARTITION BY group_id) AS BIGINT) AS group_alerts
+FROM grouped g JOIN sizes USING (group_id) LEFT JOIN alerted USING (c)
+"""
+
+_WINDOW_MS = "CAST(window_s AS BIGINT) * 1000"
+
+RULE_BACKTEST_JOB = f"""
+WITH valid AS (SELECT * FROM ({SETTINGS_RESOLUTION}) s WHERE valid),
+t AS (SELECT *, lag(amount) OVER o AS prev_amount, lag(transactionTs) OVER o AS prev_ts
+      FROM card_transactions WINDOW o AS (PARTITION BY customerId ORDER BY seq)),
+alerted AS (
+  SELECT profile, 'EXCESSIVE_TRANSACTIONS' AS type, customerId, w + {_WINDOW_MS} AS alertTs
+  FROM (SELECT profile, window_s, min_count, customerId, {_floor('transactionTs', _WINDOW_MS)} AS w, count(*) AS n
+        FROM valid, t GROUP BY ALL) c
+  WHERE n >= min_count
+  UNION ALL
+  SELECT profile, 'SCAM', customerId, transactionTs FROM valid, t
+  WHERE prev_amount <= small_amount AND amount > large_amount AND transactionTs - prev_ts < CAST(time_s AS BIGINT) * 1000
+),
+owned AS (
+  SELECT DISTINCT customerId, cardNumber, lockedAtMs FROM card_transactions JOIN ({LOCK_TIMES}) l USING (cardNumber)
+  WHERE lockedAtMs IS NOT NULL
+),
+judged AS (SELECT *, EXISTS (SELECT 1 FROM owned o WHERE o.customerId = a.customerId AND lockedAtMs > alertTs) AS hit FROM alerted a),
+seen AS (
+  SELECT profile, type, cardNumber, min(lockedAtMs - alertTs) AS lead
+  FROM alerted JOIN owned USING (customerId) WHERE lockedAtMs > alertTs GROUP BY ALL
+),
+figures AS (
+  SELECT profile, type,
+         (SELECT count(*) FROM judged j WHERE j.profile = v.profile AND j.type = r.type) AS alerts,
+         (SELECT count(*) FROM judged j WHERE j.profile = v.profile AND j.type = r.type AND hit) AS hits,
+         (SELECT count(*) FROM seen s WHERE s.profile = v.profile AND s.type = r.type) AS foreseen,
+         (SELECT quantile_disc(lead, 0.5) FROM seen s WHERE s.profile = v.profile AND s.type = r.type) AS lead_ms
+  FROM valid v, (VALUES ('EXCESSIVE_TRANSACTIONS'), ('SCAM')) r(type)
+),
+overall AS (
+  SELECT (SELECT count(DISTINCT cardNumber) FROM owned) AS locked_cards,
+         (SELECT avg(CASE WHEN EXISTS (SELECT 1 FROM owned o WHERE o.customerId = x.customerId AND lockedAtMs > transactionTs)
+                     THEN 1.0 ELSE 0.0 END) FROM card_transactions x) AS chance
+)
+SELECT profile, type, alerts, hits, hits / nullif(alerts, 0) AS precision, chance, locked_cards, foreseen,
+       foreseen / nullif(locked_cards, 0) AS recall, lead_ms
+FROM figures, overall
+"""
+
 _BY_NAME = {
+    "linked_customer_groups": LINKED_CUSTOMER_GROUPS,
+    "rule_backtest_job": RULE_BACKTEST_JOB,
     "excessive_edge_misses": EXCESSIVE_EDGE_MISSES,
     "scam_near_misses": SCAM_NEAR_MISSES,
     "redelivery_alert_impact": REDELIVERY_ALERT_IMPACT,

@@ -21,7 +21,7 @@ from cardsentry.functions.render import (
     transaction_text as transaction_text_column,
 )
 from cardsentry.operators import profiles as profiles_ops
-from cardsentry.operators import daily, investigation, missed, reports, rules
+from cardsentry.operators import backtest, daily, groups, investigation, missed, reports, rules
 from cardsentry.schemas import ALERT, CARD_LOCKS, CARD_TRANSACTIONS, LOG_LINES
 from cardsentry.session import new_run_dir
 from cardsentry.settings import DEPLOYED, RuleSettings
@@ -191,6 +191,26 @@ def profile_alert_counts(spark: SparkSession, folder: str) -> DataFrame:
     return reports.profile_alert_counts(_tx(spark, folder), _locks(spark, folder), valid)
 
 
+def linked_customer_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers who share cards, directly or through others, with their groups' alerts."""
+    return groups.linked_customer_groups(_tx(spark, folder), _locks(spark, folder), all_alerts(spark, folder))
+
+
+def rule_backtest_job(spark: SparkSession, folder: str) -> DataFrame:
+    """How well the alerts of every valid settings profile foresee card locks.
+
+    The profiles' alerts and the customers' locked cards are stored once, as several figures need them.
+    """
+    path = new_run_dir(spark, "rule-backtest")
+    valid = profiles_ops.valid_profiles(settings_resolution(spark, folder))
+    tx = _tx(spark, folder)
+    parts = {"alerts": reports.profile_alerts(tx, valid), "locks": backtest.customer_locks(tx, _locks(spark, folder))}
+    for name, part in parts.items():
+        part.write.parquet(f"{path}/{name}")
+    stored = {name: spark.read.schema(part.schema).parquet(f"{path}/{name}") for name, part in parts.items()}
+    return backtest.rule_backtest(tx, stored["alerts"], stored["locks"], valid)
+
+
 # ---------------------------------------------------------------- renders and encoders
 
 
