@@ -1,9 +1,11 @@
 """Find secrets in texts: fixed patterns, and a small character network for what they miss.
 
-Every long run of key-like characters is a candidate.  A convolutional network in numpy reads it
-with its surroundings.  It is trained on findings of the patterns against other candidates of a
-bounded sample of documents; its threshold is the highest that keeps the wanted recall on findings
-it has not seen, raised until it accepts hardly any of the others.
+Every long run of key-like characters is a candidate.  A convolutional network in numpy reads its
+head and end with the text on both sides.  It is trained on findings of the patterns against other
+candidates.  So that it learns what keys look like, and not only the forms and places that the patterns
+know, random keys over several alphabets also take the findings' place, and both also stand in the places
+of other candidates.  Its scores are calibrated on findings it has not seen, and its threshold keeps the
+wanted recall on those.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsentry.llm.common import read_table
+from cardsentry.llm.common import in_one_task, raw_text, read_table, staged, with_long_id
 
 KINDS = ("assign", "access", "hex", "model")
 ASSIGN = re.compile(
@@ -30,10 +32,14 @@ RUN = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
 
 FIT_DOCUMENTS = 30_000
-FIT_CANDIDATES = 6_000
+#: Most findings, and most other candidates, that the network is trained on.
+FIT_CANDIDATES = 3_000
+#: Windows read in training at least, over and over if there are few.
+FIT_WINDOWS = 100_000
 RECALL = 0.95
-FALSE_SHARE = 0.002
-BEFORE, WIDTH = 24, 80
+#: Characters read before a candidate, of its head, of its end, and after it.
+BEFORE, HEAD, TAIL, AFTER = 24, 40, 12, 12
+WIDTH = BEFORE + HEAD + TAIL + AFTER
 FILTERS, SPAN, DEPTH = 24, 5, 8
 SYMBOLS = " \n\"'`=:;,.()[]{}<>/+-_@#$%&*|~!?\\0123456789abcdefghijklmnopqrstuvwxyz"
 
@@ -52,8 +58,8 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
 
 
 def candidates(text: str) -> list[tuple[int, int]]:
-    """Runs of 16 and more key-like characters with a digit among them."""
-    return [m.span() for m in RUN.finditer(text) if any(c.isdigit() for c in m[0])]
+    """Runs of 16 and more key-like characters."""
+    return [m.span() for m in RUN.finditer(text)]
 
 
 CODES = {char: code for code, char in enumerate(SYMBOLS, 1)}
@@ -61,11 +67,26 @@ CODES |= {char.upper(): len(SYMBOLS) + 1 + i for i, char in enumerate("abcdefghi
 OTHER = len(SYMBOLS) + 27
 
 
-def window(text: str, start: int) -> list[int]:
-    """Character codes from BEFORE characters before the candidate on; 0 outside the text."""
-    codes = [CODES.get(c, OTHER) for c in text[max(0, start - BEFORE) : start - BEFORE + WIDTH]]
-    left = [0] * max(0, BEFORE - start)
-    return (left + codes + [0] * WIDTH)[:WIDTH]
+def surroundings(text: str, start: int, end: int) -> tuple[str, str, str]:
+    """What stands before a candidate, the candidate without what lies between its head and end, what follows."""
+    run = text[start:end] if end - start <= HEAD + TAIL else text[start : start + HEAD] + text[end - TAIL : end]
+    return text[max(0, start - BEFORE) : start], run, text[end : end + AFTER]
+
+
+def window(before: str, run: str, after: str) -> list[int]:
+    """Character codes of a candidate's ``surroundings``, each part at a fixed place; 0 where it is short."""
+    codes = lambda part: [CODES.get(c, OTHER) for c in part]
+    pad = lambda part, size: codes(part) + [0] * (size - len(part))
+    return [0] * (BEFORE - len(before)) + codes(before) + pad(run[:HEAD], HEAD) + pad(run[-TAIL:], TAIL) + pad(after, AFTER)
+
+
+def sigmoid(x: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
+
+
+def logit(p: np.ndarray) -> np.ndarray:
+    p = np.clip(p, 1e-9, 1 - 1e-9)
+    return np.log(p / (1 - p))
 
 
 @dataclass
@@ -76,6 +97,8 @@ class CharacterNetwork:
     filters: np.ndarray
     bias: np.ndarray
     output: np.ndarray
+    #: Slope and offset that turn the output into a calibrated chance.
+    scale: tuple[float, float] = (1.0, 0.0)
     threshold: float = 0.5
 
     @classmethod
@@ -94,11 +117,30 @@ class CharacterNetwork:
         best = responses.argmax(axis=1)
         pooled = np.maximum(np.take_along_axis(responses, best[:, None], axis=1)[:, 0] + self.bias, 0)
         score = pooled @ self.output[:-1] + self.output[-1]
-        return views, best, pooled, 1 / (1 + np.exp(-np.clip(score, -30, 30)))
+        return views, best, pooled, sigmoid(score)
 
     def chance(self, codes: np.ndarray) -> np.ndarray:
+        """The calibrated chance that each window holds a secret."""
         parts = [self._forward(codes[i : i + 512])[3] for i in range(0, len(codes), 512)]
-        return np.concatenate(parts) if parts else np.empty(0)
+        return sigmoid(self.scale[0] * logit(np.concatenate(parts)) + self.scale[1]) if parts else np.empty(0)
+
+    def calibrate(self, codes: np.ndarray, labels: np.ndarray, recall: float) -> None:
+        """Fit the scale by Newton steps, then set the threshold.
+
+        Of the thresholds that keep ``recall``, those that let the fewest others pass are as good as each
+        other; the one in their middle leaves room on both sides.
+        """
+        x = np.column_stack([logit(self.chance(codes)), np.ones(len(codes))])
+        target = np.where(labels, (labels.sum() + 1) / (labels.sum() + 2), 1 / ((~labels).sum() + 2))
+        fitted = np.array([1.0, 0.0])
+        for _ in range(20):
+            p = sigmoid(x @ fitted)
+            fitted -= np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 1e-3 * np.eye(2), x.T @ (p - target) + 1e-3 * (fitted - [1, 0]))
+        self.scale = (float(fitted[0]), float(fitted[1]))
+        outputs = logit(self.chance(codes))
+        keeps = np.quantile(outputs[labels], 1 - recall, method="lower")
+        below = outputs[~labels & (outputs < keeps)]
+        self.threshold = float(sigmoid((keeps + below.max()) / 2 if len(below) else keeps))
 
     def train(self, codes: np.ndarray, labels: np.ndarray, rng: np.random.Generator, epochs: int = 12) -> None:
         """Adam on the cross-entropy, both classes with the same total weight."""
@@ -128,18 +170,39 @@ class CharacterNetwork:
                     part -= 0.005 * (m / (1 - 0.9**step)) / (np.sqrt(s / (1 - 0.999**step)) + 1e-8)
 
 
-def fit(codes: np.ndarray, labels: np.ndarray) -> CharacterNetwork | None:
-    """Train on two thirds of the candidates and set the threshold on the rest; None without both classes."""
-    rng = np.random.default_rng(11)
-    held = rng.permutation(len(labels)) % 3 == 0
-    if min(labels[held].sum(), labels[~held].sum(), (~labels[held]).sum(), (~labels[~held]).sum()) < 5:
+def random_key(rng: np.random.Generator) -> str:
+    """A key such as services hand out: random characters of one alphabet, some after a short name."""
+    lower, digits = "abcdefghijklmnopqrstuvwxyz", "0123456789"
+    alphabets = (digits + lower, digits + lower.upper(), digits + lower + lower.upper(), digits + "abcdef")
+    name = "".join(rng.choice(list(lower), rng.integers(2, 5))) + rng.choice(["_", "-"]) if rng.random() < 0.4 else ""
+    return name + "".join(rng.choice(list(alphabets[rng.integers(4)]), rng.integers(20, HEAD + TAIL - 5)))
+
+
+def examples(found: pd.DataFrame, others: pd.DataFrame, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    """Windows and labels: the findings, random keys in their place, both in other candidates' places, the others."""
+    parts = ["before", "run", "after"]
+    rows = [tuple(r) for r in found[parts].to_numpy()]
+    places = others[parts].to_numpy()
+    for before, run, after in rows[:]:
+        other = places[rng.integers(len(places), size=3)]
+        rows += [(before, random_key(rng), after), (other[0][0], run, other[0][2])]
+        rows += [(place[0], random_key(rng), place[2]) for place in other[1:]]
+    codes = np.array([window(*r) for r in [*rows, *map(tuple, places)]])
+    return codes, np.arange(len(codes)) < len(rows)
+
+
+def fit(sample: pd.DataFrame) -> CharacterNetwork | None:
+    """Train on two thirds of the candidates, calibrate on the rest; None with fewer than three of a kind."""
+    labels = sample["label"].to_numpy(bool) if len(sample) else np.empty(0, bool)
+    if min(labels.sum(), (~labels).sum()) < 3:
         return None
+    rng = np.random.default_rng(11)
+    found, others = (part.sample(frac=1, random_state=5) for part in (sample[labels], sample[~labels]))
     network = CharacterNetwork.new(rng)
-    network.train(codes[~held], labels[~held], rng)
-    chance = network.chance(codes[held])
-    keeps = np.quantile(chance[labels[held]], 1 - RECALL)
-    clean = np.quantile(chance[~labels[held]], 1 - FALSE_SHARE)
-    network.threshold = float(max(keeps, clean, 0.5))
+    edge = lambda part: -(-len(part) // 3)
+    codes, keys = examples(found[edge(found) :], others[edge(others) :], rng)
+    network.train(codes, keys, rng, epochs=max(12, FIT_WINDOWS // len(codes)))
+    network.calibrate(*examples(found[: edge(found)], others[: edge(others)], rng), RECALL)
     return network
 
 
@@ -150,48 +213,58 @@ def fit_on_documents(docs: DataFrame) -> CharacterNetwork | None:
     def find(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             rows = []
-            for doc_id, text in zip(frame["doc_id"], frame["text"]):
+            for raw in frame["raw"]:
+                text = raw.decode()
                 known = pattern_spans(text)
                 for start, end in candidates(text):
-                    rows.append((doc_id, start, window(text, start), any(a < end and start < b for a, _, b in known)))
-            yield pd.DataFrame(rows, columns=["doc_id", "start", "codes", "label"])
+                    rows.append((*surroundings(text, start, end), any(a < end and start < b for a, _, b in known)))
+            yield pd.DataFrame(rows, columns=["before", "run", "after", "label"])
 
     chosen = docs.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
-    texts = chosen.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    found = texts.mapInPandas(find, "doc_id long, start int, codes array<int>, label boolean")
-    sample = found.dropDuplicates(["codes"]).orderBy(F.xxhash64("doc_id", "start"), "doc_id", "start").limit(FIT_CANDIDATES).toPandas()
-    if sample.empty:
-        return None
-    return fit(np.stack(sample["codes"]), sample["label"].to_numpy(bool))
+    found = staged(raw_text(chosen, as_string=True).mapInPandas(find, "before string, run string, after string, label boolean").distinct(), "secret-candidates")
+    order = [F.xxhash64("before", "run", "after"), "before", "run", "after"]
+    most = lambda label: found.filter(F.col("label") == label).orderBy(*order).limit(FIT_CANDIDATES)
+    return in_one_task(most(True).union(most(False)), lambda rows: fit(rows.sort_values(["label", "before", "run", "after"], ignore_index=True)))
 
 
 def find_secrets(docs: DataFrame, network: CharacterNetwork | None) -> DataFrame:
-    """All findings of each document as arrays: doc_id and spans of (start, kind, end).
+    """All findings of each document as arrays: doc_id and spans of (start, kind, end, score).
 
-    Positions count code points, the end is exclusive.  The network adds candidates that touch no
-    pattern's finding.  Null and empty texts have none.
+    Positions count code points, the end is exclusive.  The network scores every candidate and adds those
+    above its threshold that touch no pattern's finding; a pattern's finding has the best score of the candidates
+    that it touches, or none.  Null and empty texts have no spans.
     """
 
     def scan(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            found = [pattern_spans(text) for text in frame["text"]]
-            open_ = [
-                (row, start, end)
-                for row, text in enumerate(frame["text"])
-                for start, end in candidates(text)
-                if not any(a < end and start < b for a, _, b in found[row])
-            ]
-            if network and open_:
-                texts = frame["text"].tolist()
-                chance = network.chance(np.array([window(texts[row], start) for row, start, _ in open_]))
-                for (row, start, end), p in zip(open_, chance):
-                    if p >= network.threshold:
-                        found[row] = sorted([*found[row], (start, 3, end)])
-            spans = [[{"start": a, "kind": KINDS[k], "end": b} for a, k, b in each] for each in found]
+            texts = [raw.decode() for raw in frame["raw"]]
+            runs = [(row, start, end) for row, text in enumerate(texts) for start, end in candidates(text)]
+            scored: list[list[tuple[int, int, float]]] = [[] for _ in texts]
+            for at in range(0, len(runs) if network else 0, 4096):
+                part = runs[at : at + 4096]
+                chance = network.chance(np.array([window(*surroundings(texts[row], start, end)) for row, start, end in part]))
+                for (row, start, end), p in zip(part, chance):
+                    scored[row].append((start, end, float(p)))
+            spans = []
+            for text, own in zip(texts, scored):
+                found, best = [], {}
+                known = pattern_spans(text)
+                ends = np.maximum.accumulate([b for _, _, b in known]) if known else []
+                for start, end, p in own:
+                    i = int(np.searchsorted(ends, start, side="right"))
+                    touched = []
+                    while i < len(known) and known[i][0] < end:
+                        touched += [known[i]] if known[i][2] > start else []
+                        i += 1
+                    best |= {span: max(p, best.get(span, 0.0)) for span in touched}
+                    if not touched and p >= network.threshold:
+                        found.append((start, 3, end, p))
+                every = sorted([*found, *((*span, best.get(span)) for span in known)], key=lambda s: s[:3])
+                spans.append([{"start": a, "kind": KINDS[k], "end": b, "score": p} for a, k, b, p in every])
             yield pd.DataFrame({"doc_id": frame["doc_id"], "spans": spans})
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    return texts.mapInPandas(scan, "doc_id long, spans array<struct<start: int, kind: string, end: int>>")
+    schema = "doc_id string, spans array<struct<start: int, kind: string, end: int, score: double>>"
+    return with_long_id(raw_text(docs, as_string=True).mapInPandas(scan, schema))
 
 
 def span_text(spans: str) -> str:

@@ -3,8 +3,9 @@
 The tree is fitted on a bounded sample of vectors and sent to the tasks; its size depends on the
 sample alone.  Every vector is indexed under its leaf.  A query opens the tree's nodes from a
 priority queue, most promising first, and visits as many leaves as a trial on the sample needed to
-reach the wanted recall.  Leaves and their queries meet in tiles of bounded size, so that a leaf
-which holds a third of all vectors is worked on by many tasks.
+reach the wanted recall, and more while these hold too few vectors.  Leaves and their queries meet in
+tiles of bounded size, so that a leaf which holds a third of all vectors is worked on by many tasks.
+Vectors of different lengths have no inner product, so each length has a tree of its own.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -58,14 +60,15 @@ class Tree:
             out[branch == i] = self.leaves_of(points[branch == i], self.children[node][i])
         return out
 
-    def best_bins(self, query: np.ndarray, visits: int) -> list[int]:
-        """The first ``visits`` leaves that a search by largest inner product opens."""
-        queue, found = [(0.0, 0)], []
-        while queue and len(found) < visits:
+    def best_bins(self, query: np.ndarray, visits: int, held: dict[int, int] | None = None, least: int = 0) -> list[int]:
+        """The leaves that a search by largest inner product opens: ``visits``, and more until they hold ``least``."""
+        queue, found, reached = [(0.0, 0)], [], 0
+        while queue and (len(found) < visits or reached < least):
             _, node = heapq.heappop(queue)
             below = self.children[node]
             if not below:
                 found.append(node)
+                reached += held.get(node, 0) if held else 0
                 continue
             for promise, child in zip(np.stack([self.centres[c] for c in below]) @ query, below):
                 heapq.heappush(queue, (-float(promise), child))
@@ -102,29 +105,32 @@ def visits_needed(tree: Tree, points: np.ndarray, k: int, recall: float) -> int:
     return max(1, int(np.searchsorted(needed.cumsum(), recall * total)))
 
 
-def fit(vectors: pd.Series, k: int, recall: float) -> tuple[Tree, int, int] | None:
-    """The tree, the leaves to visit and the vectors' length; None without vectors."""
-    if vectors.empty:
-        return None
-    dim = len(vectors.iloc[0])
-    points = matrix(vectors[vectors.map(len) == dim])
+def fit(points: np.ndarray, k: int, recall: float) -> tuple[Tree, int]:
+    """The tree and the number of leaves to visit."""
     tree = Tree()
     tree.grow(points, np.random.default_rng(7))
-    return tree, visits_needed(tree, points, k, recall), dim
+    return tree, visits_needed(tree, points, k, recall)
 
 
 def tree_neighbours(queries: DataFrame, vectors: DataFrame, k: int, recall: float = RECALL) -> DataFrame:
     """About ``recall`` of each query's k largest inner products: query_id, rank, vec_id, score.
 
-    Inputs have vec_id and vector (array<double>); vectors of another length than the first fitted
-    one take no part.  Scores are exact.  The fit takes at most FIT_ROWS vectors, chosen by a hash
-    of their id; all vectors are indexed.  No vectors: no rows.
+    Inputs have vec_id and vector (array<double>); a query's neighbours are among the vectors of its
+    length, and all of them are found if they are at most k.  Scores are exact.  Each fit takes at most
+    FIT_ROWS vectors, chosen by a hash of their id; all vectors are indexed.  No vectors: no rows.
     """
-    sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(FIT_ROWS)
-    fitted = in_one_task(sample, lambda rows: fit(rows["vector"], k, recall))
-    if not fitted:
+    lengths = [row[0] for row in vectors.select(F.size("vector")).distinct().orderBy(F.size("vector")).collect()]
+    of = lambda table, length: table.filter(F.size("vector") == length)
+    found = [_neighbours(of(queries, length), of(vectors, length), k, recall) for length in lengths]
+    if not found:
         return queries.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    tree, visits, dim = fitted
+    return reduce(DataFrame.unionByName, found)
+
+
+def _neighbours(queries: DataFrame, vectors: DataFrame, k: int, recall: float) -> DataFrame:
+    """``tree_neighbours`` among vectors of one length, at least one."""
+    sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(FIT_ROWS)
+    tree, visits = in_one_task(sample, lambda rows: fit(matrix(rows["vector"]), k, recall))
     shared = queries.sparkSession.sparkContext.broadcast(tree)
 
     def index(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -133,13 +139,14 @@ def tree_neighbours(queries: DataFrame, vectors: DataFrame, k: int, recall: floa
 
     def search(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            bins = [shared.value.best_bins(q, visits) for q in matrix(frame["vector"])]
+            bins = [shared.value.best_bins(q, visits, held, k + 1) for q in matrix(frame["vector"])]
             yield frame.assign(leaf=bins)
 
-    fits = F.size("vector") == dim
-    indexed = staged(vectors.filter(fits).mapInPandas(index, "vec_id long, vector array<double>, leaf long"), "leaves")
+    indexed = staged(vectors.mapInPandas(index, "vec_id long, vector array<double>, leaf long"), "leaves")
+    # One row a leaf; the fitted sample bounds their number.  Repeated ids are one candidate.
+    held = {row.leaf: row.n for row in indexed.groupBy("leaf").agg(F.count_distinct("vec_id").alias("n")).collect()}
     asked = staged(
-        queries.filter(fits).mapInPandas(search, "vec_id long, vector array<double>, leaf array<long>"), "searches"
+        queries.mapInPandas(search, "vec_id long, vector array<double>, leaf array<long>"), "searches"
     ).withColumn("leaf", F.explode("leaf"))
 
     def tiles(table: DataFrame, rows: int, name: str) -> DataFrame:
