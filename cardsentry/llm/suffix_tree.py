@@ -22,7 +22,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 from hashlib import blake2b
-from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -31,7 +30,7 @@ from pyspark.sql import functions as F
 
 from cardsentry.llm.common import in_slices, raw_text, read_table, staged, with_long_id, words
 
-FREQUENT_WORDS = 60_000
+FREQUENT_WORDS = 500_000
 FREQUENT_RUNS = 500_000
 #: Words in the longest contexts.
 LONGEST = 3
@@ -140,12 +139,16 @@ def run_counts(docs: DataFrame, length: int, shorter: DataFrame) -> DataFrame:
             passed = shared.value.passes(runs[-1])
             at = np.flatnonzero((place >= length - 1) & passed & np.roll(passed, 1))
             context, suffix = runs[-1][at - 1], runs[-1][at]
-            run, first, n = np.unique(joined_runs(context, suffix), return_index=True, return_counts=True)
-            yield pd.DataFrame({"run": run, "context": context[first], "suffix": suffix[first], "n": n})
+            _, first, n = np.unique(joined_runs(context, suffix), return_index=True, return_counts=True)
+            yield pd.DataFrame({"context": context[first], "suffix": suffix[first], "n": n})
 
-    found = raw_text(docs).mapInPandas(count, "run long, context long, suffix long, n long")
-    sums = found.groupBy("run").agg(F.min("context").alias("context"), F.min("suffix").alias("suffix"), F.sum("n").alias("n"))
-    return sums.filter(F.col("n") >= LEAST_TIMES)
+    def name(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            yield frame.assign(run=joined_runs(frame["context"].to_numpy(), frame["suffix"].to_numpy()))
+
+    # Most runs are seen once, so they are named only after the count, which shuffles them all.
+    found = raw_text(docs).mapInPandas(count, "context long, suffix long, n long").groupBy("context", "suffix").agg(F.sum("n").alias("n"))
+    return found.filter(F.col("n") >= LEAST_TIMES).mapInPandas(name, "context long, suffix long, n long, run long")
 
 
 def tested(counts: DataFrame, shorter: DataFrame) -> DataFrame:
@@ -205,6 +208,18 @@ def run_weights(docs: DataFrame, counts: DataFrame, tokens: int, once: int) -> D
     return staged(every.groupBy("run").agg(F.max("n").alias("n"), F.sum("weight").alias("weight")), "run-weights")
 
 
+def among(wanted: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each wanted id stands in the ordered ``ids``, and whether it is there."""
+    near = np.minimum(np.searchsorted(ids, wanted), max(0, len(ids) - 1))
+    return near, ids[near] == wanted if len(ids) else np.zeros(len(wanted), dtype=bool)
+
+
+def by_text(text: np.ndarray, values: np.ndarray, texts: int) -> list[np.ndarray]:
+    """The values of each text; ``text`` holds the number of the text of each value."""
+    order = np.argsort(text, kind="stable")
+    return np.split(values[order], np.searchsorted(text[order], np.arange(1, texts)))
+
+
 @dataclass
 class RunWeights:
     """The weights of the most frequent runs, in order of the run, and a filter for those of all others."""
@@ -218,17 +233,35 @@ class RunWeights:
         top = weights.filter(most_frequent(weights, FREQUENT_RUNS)).select("run", "weight").toArrow().to_pandas().sort_values("run")
         return cls(top["run"].to_numpy(), top["weight"].to_numpy(), RunFilter.of(weights.filter("weight <> 0")))
 
-    def look_up(self, texts: list[list[bytes]], ids: WordIds) -> tuple[np.ndarray, list[np.ndarray]]:
+    def look_up(self, place: np.ndarray, lengths: list[np.ndarray], texts: int) -> tuple[np.ndarray, list[np.ndarray]]:
         """What the frequent runs add to each text's score, and its runs that may have a weight elsewhere."""
-        place, lengths = text_runs(texts, ids, LONGEST + 1)
         text = np.cumsum(place == 0) - 1
         found = [np.flatnonzero((place >= i) & self.others.passes(runs)) for i, runs in enumerate(lengths)]
         at, runs = np.concatenate(found), np.concatenate([r[f] for r, f in zip(lengths, found)])
-        near = np.minimum(np.searchsorted(self.runs, runs), max(0, len(self.runs) - 1))
-        here = self.runs[near] == runs if len(self.runs) else np.zeros(len(runs), dtype=bool)
-        sums = np.bincount(text[at[here]], self.weights[near[here]], len(texts))
-        order = np.argsort(text[at[~here]], kind="stable")
-        return sums, np.split(runs[~here][order], np.searchsorted(text[at[~here]][order], np.arange(1, len(texts))))
+        near, here = among(runs, self.runs)
+        return np.bincount(text[at[here]], self.weights[near[here]], texts), by_text(text[at[~here]], runs[~here], texts)
+
+
+@dataclass
+class WordScores:
+    """The most frequent words by their id, in order, with what each adds to the two scores."""
+
+    ids: np.ndarray
+    base: np.ndarray
+    score: np.ndarray
+
+    @classmethod
+    def of(cls, top: pd.DataFrame) -> WordScores:
+        ids = np.fromiter(map(WordIds().__getitem__, top["word"]), dtype=np.int64, count=len(top))
+        order, n = np.argsort(ids), top["n"].to_numpy(np.float64)
+        return cls(ids[order], np.log10(n[order] + 1), np.log10(np.maximum(n[order], 1)))
+
+    def look_up(self, place: np.ndarray, words: np.ndarray, texts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[np.ndarray]]:
+        """Each text's number of frequent words, what they add to its scores, and the places of its other words."""
+        text = np.cumsum(place == 0) - 1
+        near, here = among(words, self.ids)
+        sums = [np.bincount(text[here], column[near[here]], texts) for column in (self.base, self.score)]
+        return np.bincount(text[here], minlength=texts), *sums, by_text(text[~here], place[~here], texts)
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
@@ -247,24 +280,29 @@ def score_texts(docs: DataFrame) -> DataFrame:
     unseen = max(once + 1, once * (once - 1) / (2 * (twice + 1)))
     top = counts.filter(most_frequent(counts, FREQUENT_WORDS) | (F.col("word") == F.lit(END))).toArrow().to_pandas()
     weights = run_weights(taught, counts, tokens, once)
-    known = dict(zip(top["word"], range(1, len(top) + 1)))
-    n = np.concatenate([[0], top["n"].to_numpy(np.float64)])
-    logs = np.log10(np.column_stack([n + 1, np.maximum(n, 1)]))
-    shared = docs.sparkSession.sparkContext.broadcast((RunWeights.of(weights), known, logs))
+    shared = docs.sparkSession.sparkContext.broadcast((RunWeights.of(weights), WordScores.of(top)))
 
     def read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        frequent, known, logs = shared.value
+        run_weights, word_scores = shared.value
         ids = WordIds()
         for frame in in_slices(frames):
-            rows = []
             texts = [[*words(raw), END] for raw in frame["raw"]]
-            for doc_id, found, gain, runs in zip(frame["doc_id"], texts, *frequent.look_up(texts, ids)):
-                place = np.fromiter(map(known.get, found, repeat(0)), dtype=np.int64, count=len(found))
-                rare = Counter(found[i] for i in np.flatnonzero(place[:-1] == 0))
-                base, score = logs[place].sum(axis=0)
-                others = [{"word": w, "times": n} for w, n in rare.items()]
-                rows.append((doc_id, len(found), int((place > 0).sum()), base, score + gain, others, runs))
-            yield pd.DataFrame(rows, columns=["doc_id", "n_tokens", "seen", "base", "score", "rare", "runs"])
+            place, lengths = text_runs(texts, ids, LONGEST + 1)
+            seen, base, score, rare = word_scores.look_up(place, lengths[0], len(texts))
+            gain, runs = run_weights.look_up(place, lengths, len(texts))
+            # Without training texts, the end itself is not among the words.
+            counts = [Counter(text[i] for i in at if i < len(text) - 1) for text, at in zip(texts, rare)]
+            yield pd.DataFrame(
+                {
+                    "doc_id": frame["doc_id"].to_numpy(),
+                    "n_tokens": list(map(len, texts)),
+                    "seen": seen,
+                    "base": base,
+                    "score": score + gain,
+                    "rare": [[{"word": w, "times": n} for w, n in found.items()] for found in counts],
+                    "runs": runs,
+                }
+            )
 
     schema = (
         "doc_id string, n_tokens long, seen long, base double, score double,"
