@@ -187,7 +187,7 @@ def grown(level: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def run_weights(docs: DataFrame, counts: DataFrame, tokens: int, once: int) -> DataFrame:
-    """run, n and weight of all runs that were seen LEAST_TIMES in the texts."""
+    """run, n and weight of all runs that were seen LEAST_TIMES in the texts and have a weight other than 0."""
 
     def name(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -198,13 +198,13 @@ def run_weights(docs: DataFrame, counts: DataFrame, tokens: int, once: int) -> D
         named.select("run", "n", (F.col("n") / tokens).alias("chance"), (F.col("n") / (tokens + once)).alias("model"), F.lit(0.0).alias("weight")),
         "runs-1",
     )
-    parts = [runs]
+    parts = []
     for length in range(2, LONGEST + 2):
         level = staged(tested(run_counts(docs, length, runs), runs), f"tested-runs-{length}")
         runs, contexts = grown(level)
         runs = staged(runs, f"runs-{length}")
         parts += [runs, contexts]
-    every = reduce(DataFrame.unionByName, [part.select("run", "n", "weight") for part in parts])
+    every = reduce(DataFrame.unionByName, [part.filter("weight <> 0").select("run", "n", "weight") for part in parts])
     return staged(every.groupBy("run").agg(F.max("n").alias("n"), F.sum("weight").alias("weight")), "run-weights")
 
 
@@ -231,7 +231,7 @@ class RunWeights:
     @classmethod
     def of(cls, weights: DataFrame) -> RunWeights:
         top = weights.filter(most_frequent(weights, FREQUENT_RUNS)).select("run", "weight").toArrow().to_pandas().sort_values("run")
-        return cls(top["run"].to_numpy(), top["weight"].to_numpy(), RunFilter.of(weights.filter("weight <> 0")))
+        return cls(top["run"].to_numpy(), top["weight"].to_numpy(), RunFilter.of(weights))
 
     def look_up(self, place: np.ndarray, lengths: list[np.ndarray], texts: int) -> tuple[np.ndarray, list[np.ndarray]]:
         """What the frequent runs add to each text's score, and its runs that may have a weight elsewhere."""
@@ -316,7 +316,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
         (F.col("times") * F.log10(n + 1.0)).alias("base"),
         (F.col("times") * F.log10(F.when(n > 0, n).otherwise(F.lit(once / unseen)))).alias("score"),
     )
-    rare_runs = parts.select("row", F.explode("runs").alias("run")).join(weights.filter("weight <> 0"), "run").select(
+    rare_runs = parts.select("row", F.explode("runs").alias("run")).join(weights, "run").select(
         "row", F.lit(0).cast("long").alias("seen"), F.lit(0.0).alias("base"), F.col("weight").alias("score")
     )
     rare = rare_words.unionByName(rare_runs).groupBy("row").agg(*(F.sum(c).alias(f"rare_{c}") for c in ("seen", "base", "score")))
