@@ -5,12 +5,13 @@ These reports help to choose the rules' settings.  None changes what the rules t
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardsentry.operators import rules
-from cardsentry.operators.skew import SPLIT_ROWS, epoch_floor, gap_below, with_previous_row
+from cardsentry.operators.skew import SPLIT_ROWS, broadcast_if_bounded, epoch_floor, gap_below, with_previous_row
 from cardsentry.schemas import ALERT_COLUMNS, TRANSACTION_FIELDS
+from cardsentry.session import new_run_dir
 from cardsentry.settings import RuleSettings
 
 
@@ -96,17 +97,31 @@ def redelivery_alert_impact(transactions: DataFrame, locks: DataFrame, settings:
     The rules run over all rows and over the first delivery of each transaction (rows equal in all
     transaction fields are deliveries of one).  Every rule looks at one customer's rows only, so
     both runs are confined to customers with a re-delivery; nobody else's alerts can differ.
+
+    These customers are found by hashes, and their rows are stored once for all rules.  Where two hashes
+    are equal by chance, a customer more is looked at, whose alerts are then the same in both runs.
     """
     fields = list(TRANSACTION_FIELDS)
-    once = transactions.groupBy(*fields).agg(F.min("seq").alias("seq"), F.count(F.lit(1)).alias("_copies"))
-    repeated = once.where(F.col("_copies") > 1).select(F.col("customerId").alias("_repeated")).distinct()
-    touched = lambda rows: rows.join(repeated, F.col("customerId").eqNullSafe(F.col("_repeated")), "left_semi")
-    tag = lambda rows, all_rows: rules.all_alerts(touched(rows), locks, settings).select(
+    spark = transactions.sparkSession
+    path = new_run_dir(spark, "redeliveries")
+    (
+        transactions.groupBy(F.xxhash64(*fields).alias("_transaction"))
+        .agg(F.count(F.lit(1)).alias("_copies"), F.min(F.xxhash64("customerId")).alias("_customer"))
+        .where(F.col("_copies") > 1).select("_customer").distinct().write.parquet(f"{path}/customers")
+    )
+    repeated = spark.read.schema("_customer long").parquet(f"{path}/customers")
+    repeated = broadcast_if_bounded(repeated, repeated)
+    touched = transactions.select("seq", *fields).join(repeated, F.xxhash64("customerId") == F.col("_customer"), "left_semi")
+    deliveries = Window.partitionBy(*fields).orderBy(F.asc_nulls_last("seq"))
+    touched = touched.withColumn("_first", F.row_number().over(deliveries) == 1)
+    touched.write.parquet(f"{path}/rows")
+    rows = spark.read.schema(touched.schema).parquet(f"{path}/rows")
+    tag = lambda some, all_rows: rules.all_alerts(some.drop("_first"), locks, settings).select(
         *ALERT_COLUMNS, F.lit(int(all_rows)).alias("_all"), F.lit(int(not all_rows)).alias("_once")
     )
     return (
-        tag(transactions.select("seq", *fields), True)
-        .unionByName(tag(once.drop("_copies"), False))
+        tag(rows, True)
+        .unionByName(tag(rows.where("_first"), False))
         .groupBy(*ALERT_COLUMNS)
         .agg(F.sum("_all").alias("alerts_all"), F.sum("_once").alias("alerts_once"))
         .where(F.col("alerts_all") != F.col("alerts_once"))

@@ -93,3 +93,19 @@ def test_transaction_message_encode_round_trips_the_table(spark, data_root):
     back = Counter(tuple(r) for r in decoded_transactions(decode_transaction_messages(messages)).select(*cols).collect())
     original = Counter(tuple(r) for r in read_table(spark, folder, "card_transactions").select(*cols).collect())
     assert back == original
+
+
+def test_redelivery_impact_looks_only_at_customers_with_a_redelivery(spark, scratch):
+    """The rules read the stored rows of these customers and not the whole table again."""
+    from cardsentry.operators import missed
+    from cardsentry.settings import DEPLOYED
+    from tests.util import locks, transactions
+
+    small = dict(customerId="c1", amount=1, transactionTs=1000, transactionId="small")
+    large = dict(customerId="c1", amount=999, transactionTs=2000, transactionId="large")
+    other = dict(customerId="c2", amount=999, transactionTs=2000, transactionId="other")
+    rows = [dict(seq=0, **small), dict(seq=1, **large), dict(seq=2, **other), dict(seq=3, **small), dict(seq=4, **large)]
+    transactions(spark, rows).write.parquet(f"{scratch}/card_transactions")
+    got = missed.redelivery_alert_impact(spark.read.parquet(f"{scratch}/card_transactions"), locks(spark, []), DEPLOYED)
+    assert [(r.type, r.transactionId, r.alerts_all, r.alerts_once) for r in got.collect()] == [("SCAM", "large", 2, 1)]
+    assert not [f for f in got.inputFiles() if "card_transactions" in f]
