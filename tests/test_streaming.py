@@ -317,6 +317,21 @@ def test_a_small_amount_has_expired_after_a_restart(spark, scratch):
     assert events == [("EXPIRED", 0)]
 
 
+def test_the_wall_clock_rule_calls_python_per_bucket_of_customers(spark, scratch):
+    """One call for each of so many customers would take minutes."""
+    n = 20_000
+    rows = spark.range(2 * n).select(
+        F.col("id").alias("seq"), F.lit(0).cast("long").alias("transactionTs"), F.col("id").cast("string").alias("transactionId"),
+        F.lit("card").alias("cardNumber"), (F.col("id") % n).cast("string").alias("customerId"), F.lit("atm").alias("atmId"),
+        F.when(F.col("id") < n, 1).otherwise(F.when(F.col("id") % 2 == 0, 999).otherwise(1)).alias("amount"), F.lit(0).cast("long").alias("arrivalMs"),
+    )
+    rows.write.parquet(f"{scratch}/card_transactions.parquet")
+    started = time.monotonic()
+    got = streams.scam_expiry_stream(spark, scratch, linger_s=0).where("event = 'SCAM'")
+    assert time.monotonic() - started < 60
+    assert sorted((int(r["customerId"]), r["small_seq"], r["seq"]) for r in got.collect()) == [(i, i, n + i) for i in range(0, n, 2)]
+
+
 def test_the_wall_clock_job_ends_on_an_empty_table(spark, scratch):
     transactions(spark, []).limit(0).write.parquet(f"{scratch}/card_transactions.parquet")
     started = time.monotonic()
