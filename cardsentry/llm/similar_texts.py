@@ -5,11 +5,14 @@ values of the part of the set that lies in one partition of the shingle domain.
 partitions depends on a band of set sizes, and sets near a band's edge sign for both bands, so
 similar sets always sign for a common one and agree in at least one partition:
 
-* sets of up to SMALL shingles sign with their first shingles in hash order, as many as prove an
-  overlap of three quarters, so none is missed;
+* sets of up to SMALL shingles sign with every shingle;
 * larger ones have as many partitions as bring the chance that a pair just at the threshold
   differs in every one below MISS; very large ones sign for a fixed part of the domain.
 
+A passage that many documents share brings them under one signature, however unlike the rest of them is.
+Each set therefore has signatures to spare and leaves such crowded ones out, unless it has more of them than it can
+spare (see ``spared``).
+
 Documents under one signature are compared with the smallest of them, and then only where that left
 them in different components.  Every link is confirmed by counting the whole sets.
 """
@@ -31,6 +34,10 @@ SHINGLE_WORDS = 5
 SMALL = 64
 BAND = 1.5
 MISS = 1e-6
+#: A signature of more documents than this is crowded.
+CROWDED = 100
+#: The share of its partitions that a set can leave out.
+SPARE = 0.2
 #: Mean number of shingles in a partition of a very large set.
 FULL_PART = 3.5
 #: A map of the domain, one bit for each of 1024 parts that the set touches.
@@ -39,6 +46,8 @@ MAP_BITS = 1024
 LEAD = 8
 ID_BITS = 26
 MAP_COLUMNS = tuple(f"map{i}" for i in range(MAP_BITS // 64))
+#: The kind of signatures that are single shingles.
+SINGLE = 2
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -68,13 +77,16 @@ class Shingler:
 
 @cache
 def partitions(band: int) -> tuple[int, int]:
-    """For sets of a band: into how many parts the domain is cut, and how many of them sign."""
-    size = BAND ** (band + 1)
-    part_miss = lambda part: 1 - np.exp(-2 / 7 * part) * (1 - np.exp(-part))
-    full = int(np.ceil(np.log(MISS) / np.log(part_miss(FULL_PART))))
+    """For sets of a band: into how many parts the domain is cut, and how many of them sign.
+
+    Parts that are left out are the same in both sets, so the others hold all differences.
+    """
+    size, kept = BAND ** (band + 1), 1 - SPARE
+    part_miss = lambda part: 1 - np.exp(-2 / 7 * part / kept) * (1 - np.exp(-part))
+    full = int(np.ceil(np.log(MISS) / np.log(part_miss(FULL_PART)) / kept))
     if size >= full * FULL_PART:
         return int(np.ceil(size / FULL_PART)), full
-    count = next(n for n in range(1, 10 * full) if part_miss(size / n) ** n <= MISS or n >= size)
+    count = next(n for n in range(1, 10 * full) if part_miss(size / n) ** (n * kept) <= MISS or n >= size)
     return count, count
 
 
@@ -88,11 +100,16 @@ def part_edges(band: int) -> np.ndarray:
     return np.array([i * 2**64 // parts for i in range(used + (used < parts))], dtype=np.uint64)
 
 
+def of_kind(hashes: np.ndarray, kind: int) -> np.ndarray:
+    """The hashes with their last two bits telling the kind of signature: SINGLE, or 0 or 1 for even and odd bands."""
+    return hashes & ~np.uint64(3) | np.uint64(kind)
+
+
 def signatures(shingles: np.ndarray) -> np.ndarray:
     """Hashes that a set shares with any set of similarity 0.75 and more (see the module's text)."""
     size, found = len(shingles), []
     if size <= SMALL * 4 / 3:
-        found.append(shingles[: size - -(-3 * size // 4) + 1])
+        found.append(of_kind(shingles, SINGLE))
     if size > SMALL:
         band = int(np.log(size) / np.log(BAND))
         for b in (band, band + 1):
@@ -105,7 +122,7 @@ def signatures(shingles: np.ndarray) -> np.ndarray:
             if not len(full):
                 continue
             sums = np.add.reduceat(spread(shingles[: at[-1]]), at[:-1][full])
-            found.append(spread(sums * ODD + np.uint64(b)))
+            found.append(of_kind(spread(sums * ODD + np.uint64(b)), b % 2))
     return np.concatenate(found).view(np.int64) if found else np.empty(0, np.int64)
 
 
@@ -134,6 +151,26 @@ def profiles(docs: DataFrame) -> DataFrame:
     return with_long_id(raw_text(docs, as_string=True).mapInPandas(read, schema))
 
 
+def spared(signed: DataFrame) -> DataFrame:
+    """(rep, sign, first) of signatures that several sets share, without the crowded ones that a set can spare.
+
+    ``signed`` has rep, sign and size.  Similar sets share three quarters of the larger one's shingles, so it may miss
+    any fewer; of partitions it may miss the share SPARE of the fewest that any band has.  What one of two sets leaves
+    out is crowded, and the other keeps all that is not, so they still meet.
+    """
+    groups = signed.groupBy("sign").agg(F.min("rep").alias("first"), F.max("rep").alias("last"), F.count(F.lit(1)).alias("n"))
+    shared = staged(signed.join(groups.where("first < last").select("sign", "first", "n"), "sign"), "shared-signatures")
+    kind, crowded = F.col("sign").bitwiseAND(3), F.col("n") > CROWDED
+    spare = F.when(F.col("kind") == SINGLE, F.ceil(F.col("size") * 0.75) - 1).otherwise(int(SPARE * partitions(int(np.log(SMALL) / np.log(BAND)))[1]))
+    able = (
+        shared.where(crowded).groupBy("rep", kind.alias("kind")).agg(F.count(F.lit(1)).alias("missed"), F.first("size").alias("size"))
+        .where(F.col("missed") <= spare).select("rep", "kind")
+    )
+    kept = shared.where(crowded).withColumn("kind", kind).join(able, ["rep", "kind"], "left_anti")
+    columns = ["rep", "sign", "first"]
+    return staged(shared.where(~crowded).select(columns).unionByName(kept.select(columns)), "kept-signatures")
+
+
 def plausible(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Pairs (a, b) whose sizes and maps allow a similarity of 0.75."""
     side = lambda x: sets.select(*(F.col(c).alias(f"{x}_{c}" if c != "rep" else x) for c in ("rep", "size", *MAP_COLUMNS)))
@@ -240,12 +277,9 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     )
     reps = members.filter("size > 0 AND doc_id = rep").select("doc_id").distinct()
     sets = read.join(reps, "doc_id", "left_semi").withColumnRenamed("doc_id", "rep").dropDuplicates(["rep"])
-    signed = sets.select("rep", F.explode(F.array_distinct("signs")).alias("sign"))
-    crowded = signed.groupBy("sign").agg(F.min("rep").alias("first"), F.max("rep").alias("last")).filter("first < last")
-    shared = staged(signed.join(crowded.select("sign", "first"), "sign"), "shared-signatures")
-    traits = staged(
-        sets.select("rep", "size", *MAP_COLUMNS, F.slice(F.array_sort(F.array_distinct("signs")), 1, LEAD).alias("lead")).join(shared.select("rep").distinct(), "rep", "left_semi"), "set-traits"
-    )
+    shared = spared(sets.select("rep", "size", F.explode(F.array_distinct("signs")).alias("sign")))
+    leads = shared.groupBy("rep").agg(F.slice(F.sort_array(F.collect_list("sign")), 1, LEAD).alias("lead"))
+    traits = staged(sets.select("rep", "size", *MAP_COLUMNS).join(leads, "rep"), "set-traits")
 
     stars = shared.filter("rep > first").select(F.col("first").alias("a"), F.col("rep").alias("b")).distinct()
     tried = staged(plausible(stars, traits), "candidate-links")
@@ -257,11 +291,13 @@ def similar_groups(docs: DataFrame) -> DataFrame:
         .select("sign", "rep", F.coalesce("label", "rep").alias("label"))
     )
     split = placed.groupBy("sign").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low < high")
-    apart = staged(placed.join(split.select("sign"), "sign").join(traits, "rep"), "open-signatures")
+    apart = staged(placed.join(split.select("sign", "low"), "sign").join(traits, "rep"), "open-signatures")
     side = lambda x: apart.select("sign", *(F.col(c).alias(x if c == "rep" else f"{x}_{c}") for c in apart.columns if c != "sign"))
+    # Sets of the signature's first component meet only those of others, so a large one costs no pairs of its own.
     others = (
-        side("a").join(side("b"), "sign").filter(f"a < b AND a_label <> b_label AND {ALIKE} AND {FIRST_MEETING}")
-        .select("a", "b").distinct()
+        side("a").filter("a_label > a_low").join(side("b"), "sign")
+        .filter(f"(b_label = b_low OR a < b) AND a_label <> b_label AND {ALIKE} AND {FIRST_MEETING}")
+        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
         .join(tried, ["a", "b"], "left_anti")
     )
     more = linked(staged(others, "candidate-links"), docs)
