@@ -14,49 +14,95 @@ from __future__ import annotations
 
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cardsentry.llm.common import WordCache, in_one_task, raw_text, read_table, staged
+from cardsentry.llm.common import coded_words, in_one_task, in_slices, raw_text, read_table, staged
 
 SEQUENCE_TOKENS = 2048
 GRAIN = 8
 END_ID = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
+#: Bytes of text whose words are encoded together.
+BATCH_BYTES = 32 << 20
+#: Latin letters, then ASCII marks.
+PLAIN_WORD = r"^(?P<letters>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<marks>[!-/:-@\[-`{-~]*)$"
 
 PIECES_SCHEMA = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 
 
+def gathered(flat: np.ndarray, starts: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The wanted runs of ``flat`` one after another, and where each begins; run i lies between starts i and i + 1."""
+    first = starts[wanted]
+    edges = np.zeros(len(wanted) + 1, dtype=np.int64)
+    np.cumsum(starts[wanted + 1] - first, out=edges[1:])
+    return flat[np.arange(edges[-1]) + np.repeat(first - edges[:-1], np.diff(edges))], edges
+
+
 class DocumentTokenizer:
-    """Token ids of whole texts as little-endian uint32 bytes, each distinct word encoded once.
+    """Token ids of whole texts as little-endian uint32 bytes, each distinct word of a batch encoded once.
 
-    The tokenizer drops white space and never joins across it, so words encode independently.
+    The tokenizer drops white space and never joins across it, so words encode independently.  Of Latin letters with
+    marks behind them or none, its normalizer changes only the case, and it splits them into the letters and the
+    marks; such letters go to its model directly, many at a time, and once for all cases and marks.
     """
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.model = Tokenizer.from_file(path)
-        self.cache = WordCache(self._encode, limit=1_000_000)
-
-    def _encode(self, missing: list[bytes]) -> list[bytes]:
-        texts = [w.decode("utf-8", "replace") for w in missing]
-        found = self.model.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in found]
+        self.whole = Tokenizer.from_file(path)
+        self.letters = Tokenizer(self.whole.model)
+        self.letters.pre_tokenizer = pre_tokenizers.Sequence(
+            [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)]
+        )
+        vocabulary = self.whole.get_vocab()
+        self.closes = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.closes[[i for token, i in vocabulary.items() if token.endswith(self.whole.model.end_of_word_suffix)]] = True
+
+    def _ids(self, words: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words, and where each word's begin."""
+        parts = pc.extract_regex(words, PLAIN_WORD)
+        plain = parts.is_valid().to_numpy(zero_copy_only=False)
+        letters = pc.utf8_lower(parts.field("letters").filter(parts.is_valid())).dictionary_encode()
+        marks = parts.field("marks").filter(parts.is_valid()).dictionary_encode()
+        known = letters.dictionary.to_pylist()
+        found = self.letters.encode_batch_fast([" ".join(known[i : i + 500]) for i in range(0, len(known), 500)], add_special_tokens=False)
+        others = words.filter(parts.is_null()).cast("binary").to_pylist()
+        rest = [*marks.dictionary.to_pylist(), *(w.decode("utf-8", "replace") for w in others)]
+        rest = [e.ids for e in self.whole.encode_batch_fast(["", *rest], add_special_tokens=False)]
+        ids = np.fromiter(chain(*(e.ids for e in found)), dtype="<u4")
+        ends = np.concatenate([[0], np.flatnonzero(self.closes[ids]) + 1, len(ids) + np.cumsum([len(r) for r in rest])])
+        # Each word is a pair: letters and marks, or all of it and nothing.
+        nothing, pairs = len(known), np.empty((len(words), 2), dtype=np.int64)
+        pairs[plain, 0], pairs[plain, 1] = letters.indices, nothing + 1 + marks.indices.to_numpy()
+        pairs[~plain, 0], pairs[~plain, 1] = nothing + 1 + len(marks.dictionary) + np.arange(len(others)), nothing
+        flat, edges = gathered(np.concatenate([ids, np.fromiter(chain(*rest), dtype="<u4")]), ends, pairs.ravel())
+        return flat, edges[::2]
+
+    def texts(self, raw: Iterable[bytes], end_id: int = END_ID) -> Iterator[bytes]:
+        """The ids of each text and ``end_id``."""
+        end = end_id.to_bytes(4, "little")
+        edges, which, words = coded_words(raw)
+        ids, starts = self._ids(words)
+        for start, stop in zip(edges, edges[1:]):
+            yield gathered(ids, starts, which[start:stop])[0].tobytes() + end
 
     def __call__(self, raw: bytes, end_id: int = END_ID) -> bytes:
-        return b"".join(self.cache.look_up(raw.split())) + np.array([end_id], dtype="<u4").tobytes()
+        return next(self.texts([raw], end_id))
 
 
 @cache
 def tokenizer_at(path: str) -> DocumentTokenizer:
-    """The process's tokenizer, which keeps the words it has encoded from task to task."""
+    """The process's tokenizer, which is read once for all tasks."""
     return DocumentTokenizer(path)
 
 
@@ -68,10 +114,9 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encode = tokenizer_at(tokenizer_path)
-        for frame in frames:
+        for frame in in_slices(frames, BATCH_BYTES):
             rows = []
-            for doc_id, raw in zip(frame["doc_id"], frame["raw"]):
-                ids = encode(raw)
+            for doc_id, ids in zip(frame["doc_id"], encode.texts(frame["raw"])):
                 total = len(ids) // 4
                 for start in range(0, total, capacity):
                     part = ids[4 * start : 4 * (start + capacity)]
@@ -266,10 +311,10 @@ def sequence_tokens(docs: DataFrame, placement: DataFrame, tokenizer_path: str,
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encode = tokenizer_at(tokenizer_path)
-        for frame in frames:
+        for frame in in_slices(frames, BATCH_BYTES):
             rows = []
-            for doc_id, raw in zip(frame["doc_id"], frame["raw"]):
-                ids = np.frombuffer(encode(raw), dtype="<u4").astype(np.int32)
+            for doc_id, found in zip(frame["doc_id"], encode.texts(frame["raw"])):
+                ids = np.frombuffer(found, dtype="<u4").astype(np.int32)
                 rows += [(doc_id, s, ids[s : s + capacity]) for s in range(0, len(ids), capacity)]
             yield pd.DataFrame(rows, columns=["doc_id", "start", "ids"])
 

@@ -15,19 +15,16 @@ The lengths tell where in ``symbols`` any id lies, so a single document is decod
 from __future__ import annotations
 
 import os
-import string
 import zlib
-from array import array
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cardsentry.llm.common import read_table
-from cardsentry.llm.packing import TOKENIZER_FILE, DocumentTokenizer
+from cardsentry.llm.common import in_slices, read_table
+from cardsentry.llm.packing import BATCH_BYTES, TOKENIZER_FILE, tokenizer_at
 from cardsentry.session import new_run_dir
 
 END_ID = 2
@@ -36,7 +33,6 @@ SHARD_IDS = 1 << 20
 #: A pair is replaced while it occurs this often.
 LEAST_PAIRS = 8
 HASH_BITS = 20
-MARKS = string.punctuation.encode()
 
 SHARDS = (
     "part int, shard int, ids long, width int, first_rule long, symbols binary, rules binary, lengths binary,"
@@ -44,32 +40,6 @@ SHARDS = (
 )
 
 
-class PlainWordTokenizer(DocumentTokenizer):
-    """Encodes words of ASCII letters, with marks behind them or none, by the tokenizer's model alone.
-
-    Its normalizer only lower-cases such words, and it splits them into the letters and the marks.
-    """
-
-    def _encode(self, missing: list[bytes]) -> list[bytes]:
-        lowered = [w.lower() for w in missing]
-        letters = [w.rstrip(MARKS) for w in lowered]
-        plain = [w.isalpha() for w in letters]
-        tails = {w[len(core) :] for w, core, ok in zip(lowered, letters, plain) if ok}
-        tails = dict(zip(tails, super()._encode(list(tails))))
-        others = iter(super()._encode([w for w, ok in zip(missing, plain) if not ok]))
-        pieces = self.model.model.tokenize
-        return [
-            array("I", [t.id for t in pieces(core.decode())]).tobytes() + tails[w[len(core) :]] if ok else next(others)
-            for w, core, ok in zip(lowered, letters, plain)
-        ]
-
-
-@cache
-def tokenizer_at(path: str) -> PlainWordTokenizer:
-    """The process's tokenizer, which keeps the words it has encoded from task to task."""
-    return PlainWordTokenizer(path)
-
-
 def frequent_pairs(code: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The most frequent codes, down to a quarter of the first one's count: places, which code, the codes.
 
@@ -169,9 +139,8 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_path: str, end_id: int =
 
     def write(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encode, shard, documents, parts, size, part = tokenizer_at(tokenizer_path), 0, [], [], 0, None
-        for frame in frames:
-            for part, doc_id, raw in zip(frame["part"], frame["doc_id"], frame["raw"]):
-                ids = encode(raw, end_id)
+        for frame in in_slices(frames, BATCH_BYTES):
+            for part, doc_id, ids in zip(frame["part"], frame["doc_id"], encode.texts(frame["raw"], end_id)):
                 if documents and size + len(ids) > 4 * SHARD_IDS:
                     yield pd.DataFrame([pack_shard(part, shard, documents, b"".join(parts))])
                     shard, documents, parts, size = shard + 1, [], [], 0

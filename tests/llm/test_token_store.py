@@ -7,6 +7,7 @@ import zlib
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from cardsentry.llm import packing, token_store
 
@@ -37,8 +38,25 @@ def test_plain_words_are_encoded_as_by_the_whole_tokenizer():
     path = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE)
     letters = ["ab", "The", "'s", "don't", "it'", "it's", "''", "É", "ẞ", "ı", "K", "İ", "1", "a1", "!", "#&", "-", "_", "~", "\x01", "x", "new", "<|endoftext|>"]
     words = {"".join(RNG.choice(letters, RNG.integers(1, 5))).encode() for _ in range(3000)}
-    plain, whole = token_store.tokenizer_at(path), packing.tokenizer_at(path)
-    assert [w for w in sorted(words) if plain(w) != whole(w)] == []
+    encode, whole = packing.tokenizer_at(path), Tokenizer.from_file(path)
+    ids = lambda text: np.array([*whole.encode(text.decode(), add_special_tokens=False).ids, 7], dtype="<u4").tobytes()
+    assert [w for w in sorted(words) if encode(w, 7) != ids(w)] == []
+    texts = [b"", b" \n", *(b" ".join(RNG.choice(sorted(words), 50)) for _ in range(100)), b"\x0bone\x0c\x1ctwo "]
+    assert list(encode.texts(texts, 7)) == list(map(ids, texts))
+
+
+def test_letters_are_encoded_once_for_all_cases_and_marks(monkeypatch):
+    encode, calls = packing.DocumentTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE)), []
+
+    class Counted:
+        def encode_batch_fast(self, texts, **options):
+            calls.extend(w for t in texts for w in t.split())
+            return letters.encode_batch_fast(texts, **options)
+
+    letters = encode.letters
+    monkeypatch.setattr(encode, "letters", Counted())
+    list(encode.texts([b"Word word, WORD!", "other wörd Wörd".encode(), b"word."]))
+    assert sorted(calls) == ["other", "word", "wörd"]
 
 
 def test_no_frequent_pair_is_left():
@@ -50,8 +68,6 @@ def test_no_frequent_pair_is_left():
 
 
 def test_documents_come_back_in_order(spark, scratch, monkeypatch):
-    from tokenizers import Tokenizer
-
     path = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE)
     texts = [None, "", " \n", "One two, THREE é!", "the same words again " * 400] + [f"text {i} of the corpus" for i in range(300)]
     rows = [(i * 5 - 40, t, "x", 1) for i, t in enumerate(texts)] + [(None, "no name", "x", 1), ((1 << 60) + 1, "large", "x", 1), (0, "again", "x", 1)]
