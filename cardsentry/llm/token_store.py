@@ -32,7 +32,7 @@ END_ID = 2
 SHARD_IDS = 1 << 20
 #: A pair is replaced while it occurs this often.
 LEAST_PAIRS = 8
-HASH_BITS = 20
+HASH_BITS = 18
 
 SHARDS = (
     "part int, shard int, ids long, width int, first_rule long, symbols binary, rules binary, lengths binary,"
@@ -41,7 +41,7 @@ SHARDS = (
 
 
 def frequent_pairs(code: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The most frequent codes, down to a quarter of the first one's count: places, which code, the codes.
+    """The most frequent codes, down to a sixteenth of the first one's count: places, which code, the codes.
 
     Counts by a short hash rule most places out before the rest is sorted.
     """
@@ -50,15 +50,17 @@ def frequent_pairs(code: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray
     least = LEAST_PAIRS
     while True:
         # No code is more frequent than its hash; the bound falls until a code reaches it.
-        bound = max(least, int(sums.max()) // 4)
+        bound = max(least, int(sums.max()) // 16)
         at = np.flatnonzero((sums >= bound)[short])
-        codes, which, counts = np.unique(code[at], return_inverse=True, return_counts=True)
-        often = counts >= bound
-        if often.any():
-            keep = often[which]
-            return at[keep], (np.cumsum(often) - 1)[which[keep]], codes[often]
+        found = code[at]
+        codes, counts = np.unique(found, return_counts=True)
+        codes = codes[counts >= bound]
+        if len(codes):
+            which = np.minimum(np.searchsorted(codes, found), len(codes) - 1)
+            keep = codes[which] == found
+            return at[keep], which[keep], codes
         if bound == least:
-            return at[:0], which[:0], codes[:0]
+            return at[:0], at[:0], codes
         sums[sums >= bound] = bound - 1
 
 

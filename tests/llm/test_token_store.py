@@ -67,6 +67,13 @@ def test_no_frequent_pair_is_left():
     assert len(symbols) + 3 * len(rules) < 40_000
 
 
+def test_a_shard_is_compressed_in_few_passes(monkeypatch):
+    passes, search = [], token_store.frequent_pairs
+    monkeypatch.setattr(token_store, "frequent_pairs", lambda code: passes.append(len(code)) or search(code))
+    token_store.compress(np.random.default_rng(6).zipf(1.3, 200_000) % 49_000)
+    assert len(passes) <= 4
+
+
 def test_documents_come_back_in_order(spark, scratch, monkeypatch):
     path = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE)
     texts = [None, "", " \n", "One two, THREE é!", "the same words again " * 400] + [f"text {i} of the corpus" for i in range(300)]
