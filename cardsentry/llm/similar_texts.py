@@ -19,7 +19,7 @@ them in different components.  Every link is confirmed by counting the whole set
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import cache
 
 import numpy as np
@@ -28,7 +28,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsentry.llm.common import WordCache, raw_text, read_table, staged, with_long_id, words
+from cardsentry.llm.common import coded_words, in_slices, raw_text, read_table, staged, with_long_id
 
 SHINGLE_WORDS = 5
 SMALL = 64
@@ -58,21 +58,17 @@ def spread(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-class Shingler:
-    """Whole text -> sorted distinct 64-bit hashes of its shingles."""
-
-    def __init__(self):
-        self.cache = WordCache(lambda missing: [xxhash.xxh64_digest(w) for w in missing])
-
-    def __call__(self, raw: bytes) -> np.ndarray:
-        hashes = np.frombuffer(b"".join(self.cache.look_up(words(raw))), dtype=np.uint64)
+def shingle_sets(texts: Iterable[bytes]) -> Iterator[np.ndarray]:
+    """Of each whole text, the sorted distinct 64-bit hashes of its shingles."""
+    edges, which, distinct = coded_words(texts, lower=True)
+    digests = np.frombuffer(b"".join(map(xxhash.xxh64_digest, distinct.cast("binary").to_pylist())), dtype=np.uint64)
+    for start, stop in zip(edges, edges[1:]):
+        hashes = digests[which[start:stop]]
         length = min(SHINGLE_WORDS, len(hashes))
-        if not length:
-            return hashes
-        shingles = np.full(len(hashes) - length + 1, length, dtype=np.uint64)
+        shingles = np.full(len(hashes) - length + 1 if length else 0, length, dtype=np.uint64)
         for i in range(length):
-            shingles = spread(shingles * ODD + hashes[i : len(hashes) - length + 1 + i])
-        return np.unique(shingles)
+            shingles = spread(shingles * ODD + hashes[i : len(shingles) + i])
+        yield np.unique(shingles)
 
 
 @cache
@@ -137,11 +133,9 @@ def profiles(docs: DataFrame) -> DataFrame:
     """Per document: size of its set, a 128-bit hash of the set, its map and its signatures."""
 
     def read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        shingles_of = Shingler()
-        for frame in frames:
+        for frame in in_slices(frames):
             rows = []
-            for doc_id, raw in zip(frame["doc_id"], frame["raw"]):
-                shingles = shingles_of(raw)
+            for doc_id, shingles in zip(frame["doc_id"], shingle_sets(frame["raw"])):
                 same = np.frombuffer(xxhash.xxh128_digest(shingles.tobytes()), dtype=np.int64)
                 rows.append((doc_id, len(shingles), *same, *domain_map(shingles), signatures(shingles)))
             yield pd.DataFrame(rows, columns=["doc_id", "size", "same_a", "same_b", *MAP_COLUMNS, "signs"])
@@ -210,27 +204,19 @@ def linked(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     asked = docs.sparkSession.sparkContext.broadcast(id_filter(pairs.select(F.explode(F.array("a", "b")).alias("id"))))
 
     def read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        shingles_of = Shingler()
-        for frame in frames:
+        for frame in in_slices(frames):
             ids = id_place(frame["doc_id"].to_numpy(dtype=np.int64), np.right_shift)
             frame = frame[asked.value[ids >> 6] >> (ids & 63) & 1 == 1]
-            sets = [shingles_of(raw).tobytes() for raw in frame["raw"]]
-            yield pd.DataFrame({"doc_id": frame["doc_id"], "shingles": sets})
-
-    def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            keep = []
-            for left, right in zip(frame["left"], frame["right"]):
-                a, b = np.frombuffer(left, np.uint64), np.frombuffer(right, np.uint64)
-                common = len(a) + len(b) - len(np.union1d(a, b))
-                keep.append(100 * common >= 75 * (len(a) + len(b) - common))
-            yield frame.loc[keep, ["a", "b"]]
-
-    sets = staged(raw_text(docs).filter("doc_id IS NOT NULL").mapInPandas(read, "doc_id long, shingles binary"), "shingle-sets").dropDuplicates(["doc_id"])
+            sets = [shingles.view(np.int64) for shingles in shingle_sets(frame["raw"])]
+            yield pd.DataFrame({"doc_id": frame["doc_id"].to_numpy(), "shingles": pd.Series(sets, dtype=object)})
+
+    sets = staged(raw_text(docs).filter("doc_id IS NOT NULL").mapInPandas(read, "doc_id long, shingles array<long>"), "shingle-sets").dropDuplicates(["doc_id"])
     both = pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left")), "a").join(
         sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("right")), "b"
     )
-    return staged(both.mapInPandas(compare, "a long, b long"), "links")
+    # Of sets with a similarity of 0.75, three sevenths of their sizes' sum are common.
+    common = F.size(F.array_intersect("left", "right"))
+    return staged(both.filter(7 * common >= 3 * (F.size("left") + F.size("right"))).select("a", "b"), "links")
 
 
 def components(links: DataFrame) -> DataFrame:
