@@ -32,7 +32,7 @@ GRAIN = 8
 END_ID = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
 #: Bytes of text whose words are encoded together.
-BATCH_BYTES = 32 << 20
+BATCH_BYTES = 8 << 20
 #: Latin letters, then ASCII marks.
 PLAIN_WORD = r"^(?P<letters>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<marks>[!-/:-@\[-`{-~]*)$"
 
