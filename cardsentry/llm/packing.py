@@ -25,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cardsentry.llm.common import coded_words, in_one_task, in_slices, raw_text, read_table, staged
+from cardsentry.llm.common import coded_words, in_one_task, map_texts, raw_text, read_table, staged
 
 SEQUENCE_TOKENS = 2048
 GRAIN = 8
@@ -114,7 +114,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encode = tokenizer_at(tokenizer_path)
-        for frame in in_slices(frames, BATCH_BYTES):
+        for frame in frames:
             rows = []
             for doc_id, ids in zip(frame["doc_id"], encode.texts(frame["raw"])):
                 total = len(ids) // 4
@@ -125,7 +125,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_
 
     # pandas would turn the ids of a batch with a null among them into inexact floats.
     named = raw_text(docs).withColumn("doc_id", F.col("doc_id").cast("string"))
-    pieces = named.mapInPandas(cut, PIECES_SCHEMA.replace("doc_id long", "doc_id string"))
+    pieces = map_texts(named, cut, PIECES_SCHEMA.replace("doc_id long", "doc_id string"), BATCH_BYTES)
     return pieces.withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
@@ -311,14 +311,14 @@ def sequence_tokens(docs: DataFrame, placement: DataFrame, tokenizer_path: str,
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encode = tokenizer_at(tokenizer_path)
-        for frame in in_slices(frames, BATCH_BYTES):
+        for frame in frames:
             rows = []
             for doc_id, found in zip(frame["doc_id"], encode.texts(frame["raw"])):
                 ids = np.frombuffer(found, dtype="<u4").astype(np.int32)
                 rows += [(doc_id, s, ids[s : s + capacity]) for s in range(0, len(ids), capacity)]
             yield pd.DataFrame(rows, columns=["doc_id", "start", "ids"])
 
-    parts = raw_text(docs).mapInPandas(cut, "doc_id long, start long, ids array<int>")
+    parts = map_texts(raw_text(docs), cut, "doc_id long, start long, ids array<int>", BATCH_BYTES)
     return (
         parts.join(placement.select("doc_id", "start", "sequence_id", "offset"), ["doc_id", "start"])
         .groupBy("sequence_id")

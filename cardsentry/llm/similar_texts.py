@@ -28,7 +28,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsentry.llm.common import coded_words, in_slices, raw_text, read_table, staged, with_long_id
+from cardsentry.llm.common import coded_words, map_texts, raw_text, read_table, staged, with_long_id
 
 SHINGLE_WORDS = 5
 SMALL = 64
@@ -133,7 +133,7 @@ def profiles(docs: DataFrame) -> DataFrame:
     """Per document: size of its set, a 128-bit hash of the set, its map and its signatures."""
 
     def read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in in_slices(frames):
+        for frame in frames:
             rows = []
             for doc_id, shingles in zip(frame["doc_id"], shingle_sets(frame["raw"])):
                 same = np.frombuffer(xxhash.xxh128_digest(shingles.tobytes()), dtype=np.int64)
@@ -142,7 +142,7 @@ def profiles(docs: DataFrame) -> DataFrame:
 
     maps = "".join(f"{c} long, " for c in MAP_COLUMNS)
     schema = f"doc_id string, size long, same_a long, same_b long, {maps}signs array<long>"
-    return with_long_id(raw_text(docs, as_string=True).mapInPandas(read, schema))
+    return with_long_id(map_texts(raw_text(docs, as_string=True), read, schema))
 
 
 def spared(signed: DataFrame) -> DataFrame:
@@ -204,13 +204,13 @@ def linked(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     asked = docs.sparkSession.sparkContext.broadcast(id_filter(pairs.select(F.explode(F.array("a", "b")).alias("id"))))
 
     def read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in in_slices(frames):
+        for frame in frames:
             ids = id_place(frame["doc_id"].to_numpy(dtype=np.int64), np.right_shift)
             frame = frame[asked.value[ids >> 6] >> (ids & 63) & 1 == 1]
             sets = [shingles.view(np.int64) for shingles in shingle_sets(frame["raw"])]
             yield pd.DataFrame({"doc_id": frame["doc_id"].to_numpy(), "shingles": pd.Series(sets, dtype=object)})
 
-    sets = staged(raw_text(docs).filter("doc_id IS NOT NULL").mapInPandas(read, "doc_id long, shingles array<long>"), "shingle-sets").dropDuplicates(["doc_id"])
+    sets = staged(map_texts(raw_text(docs).filter("doc_id IS NOT NULL"), read, "doc_id long, shingles array<long>"), "shingle-sets").dropDuplicates(["doc_id"])
     both = pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left")), "a").join(
         sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("right")), "b"
     )

@@ -16,7 +16,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -272,13 +272,16 @@ def with_score(docs: DataFrame, model: ToxicityModel, name: str = "score") -> Da
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    # A text is a Python string only while it is scored; a whole batch of them would take far more memory.
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         features = shared.value.scorer()
         for texts in batches:
-            found = [features(text) for text in texts]
-            yield pd.Series(shared.value.score(np.stack(found)) if found else np.empty(0))
+            found = [features(text.as_py()) for text in texts]
+            yield pa.array(shared.value.score(np.stack(found)) if found else np.empty(0))
+            del texts
+        pa.default_memory_pool().release_unused()
 
-    return docs.withColumn(name, F.pandas_udf(score, "double")(F.coalesce("text", F.lit(""))))
+    return docs.withColumn(name, F.arrow_udf(score, "double")(F.coalesce("text", F.lit(""))))
 
 
 def score_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
