@@ -18,17 +18,17 @@ others are joined, so no word or run brings many rows together.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
-from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsentry.llm.common import in_slices, raw_text, read_table, staged, with_long_id, words
+from cardsentry.llm.common import coded_words, in_slices, raw_text, read_table, staged, with_long_id, words
 
 FREQUENT_WORDS = 500_000
 FREQUENT_RUNS = 500_000
@@ -76,14 +76,9 @@ def most_frequent(counts: DataFrame, most: int) -> Column:
     return F.col("n") >= (int(fits.min()) if len(fits) else 1 << 62)
 
 
-class WordIds(dict):
-    """word -> 64 bits of its digest; starts afresh when it has grown large."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= 200_000:
-            self.clear()
-        self[word] = found = int.from_bytes(blake2b(word, digest_size=8).digest(), "little", signed=True)
-        return found
+def word_ids(words: Iterable[bytes]) -> np.ndarray:
+    """64 bits of each word's digest."""
+    return np.frombuffer(b"".join(map(xxhash.xxh64_digest, words)), dtype=np.int64)
 
 
 def joined_runs(context: np.ndarray, suffix: np.ndarray) -> np.ndarray:
@@ -93,14 +88,19 @@ def joined_runs(context: np.ndarray, suffix: np.ndarray) -> np.ndarray:
     return (mixed ^ (mixed >> np.uint64(32))).view(np.int64)
 
 
-def text_runs(texts: list[list[bytes]], ids: WordIds, longest: int) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Each word's place in its text, and by length the run that ends there.
+def numbered_words(raw: Iterable[bytes]) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
+    """Each text's number of words with its END, all of them as numbers, and the distinct words that the numbers stand for."""
+    edges, which, distinct = coded_words(raw, lower=True)
+    return np.diff(edges) + 1, np.insert(which, edges[1:], len(distinct)), [*distinct.cast("binary").to_numpy(zero_copy_only=False), END]
+
+
+def text_runs(sizes: np.ndarray, which: np.ndarray, distinct: list[bytes], longest: int) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Each word's place in its text, and by length the run that ends there, of what numbered_words returns.
 
     A run is meaningless where the place is too small for its length.
     """
-    sizes = np.array([len(t) for t in texts], dtype=np.int64)
-    place = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    runs = [np.fromiter((ids[w] for t in texts for w in t), dtype=np.int64, count=len(place))]
+    place = np.arange(len(which)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    runs = [word_ids(distinct)[which]]
     while len(runs) < longest:
         runs.append(joined_runs(np.roll(runs[-1], 1), runs[-1]))
     return place, runs
@@ -133,9 +133,8 @@ def run_counts(docs: DataFrame, length: int, shorter: DataFrame) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(RunFilter.of(shorter))
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ids = WordIds()
         for frame in in_slices(frames):
-            place, runs = text_runs([[*words(raw), END] for raw in frame["raw"]], ids, length - 1)
+            place, runs = text_runs(*numbered_words(frame["raw"]), length - 1)
             passed = shared.value.passes(runs[-1])
             at = np.flatnonzero((place >= length - 1) & passed & np.roll(passed, 1))
             context, suffix = runs[-1][at - 1], runs[-1][at]
@@ -191,7 +190,7 @@ def run_weights(docs: DataFrame, counts: DataFrame, tokens: int, once: int) -> D
 
     def name(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            yield pd.DataFrame({"run": np.fromiter(map(WordIds().__getitem__, frame["word"]), np.int64, len(frame)), "n": frame["n"]})
+            yield pd.DataFrame({"run": word_ids(frame["word"]), "n": frame["n"]})
 
     named = counts.filter(F.col("n") >= LEAST_TIMES).mapInPandas(name, "run long, n long").groupBy("run").agg(F.sum("n").alias("n"))
     runs = staged(
@@ -252,7 +251,7 @@ class WordScores:
 
     @classmethod
     def of(cls, top: pd.DataFrame) -> WordScores:
-        ids = np.fromiter(map(WordIds().__getitem__, top["word"]), dtype=np.int64, count=len(top))
+        ids = word_ids(top["word"])
         order, n = np.argsort(ids), top["n"].to_numpy(np.float64)
         return cls(ids[order], np.log10(n[order] + 1), np.log10(np.maximum(n[order], 1)))
 
@@ -284,22 +283,22 @@ def score_texts(docs: DataFrame) -> DataFrame:
 
     def read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         run_weights, word_scores = shared.value
-        ids = WordIds()
         for frame in in_slices(frames):
-            texts = [[*words(raw), END] for raw in frame["raw"]]
-            place, lengths = text_runs(texts, ids, LONGEST + 1)
-            seen, base, score, rare = word_scores.look_up(place, lengths[0], len(texts))
-            gain, runs = run_weights.look_up(place, lengths, len(texts))
+            sizes, which, distinct = numbered_words(frame["raw"])
+            place, lengths = text_runs(sizes, which, distinct, LONGEST + 1)
+            seen, base, score, rare = word_scores.look_up(place, lengths[0], len(sizes))
+            gain, runs = run_weights.look_up(place, lengths, len(sizes))
             # Without training texts, the end itself is not among the words.
-            counts = [Counter(text[i] for i in at if i < len(text) - 1) for text, at in zip(texts, rare)]
+            starts = np.cumsum(sizes) - sizes
+            counts = [Counter(which[start + at[at < size - 1]].tolist()) for start, size, at in zip(starts, sizes, rare)]
             yield pd.DataFrame(
                 {
                     "doc_id": frame["doc_id"].to_numpy(),
-                    "n_tokens": list(map(len, texts)),
+                    "n_tokens": sizes,
                     "seen": seen,
                     "base": base,
                     "score": score + gain,
-                    "rare": [[{"word": w, "times": n} for w, n in found.items()] for found in counts],
+                    "rare": [[{"word": distinct[w], "times": n} for w, n in found.items()] for found in counts],
                     "runs": runs,
                 }
             )
