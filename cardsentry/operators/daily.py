daily_alerts_job: merge only windows that can reach the count today

Symptom: each day's run shuffled the window counts of all recent days, so a run cost more the more days were stored.
Evidence: on 0.06 GB the job shuffled 596 MB; the last job of a full day's run wrote 25 MB on the first day and 58 MB from the fourth on, and the day's counts were shuffled twice before they were stored.
Fix: windows that lie in several runs are few, so they are looked up by a broadcast of bounded size and the others are judged by today's rows alone; counts are stored as the aggregation leaves them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1121 -> 913 s, shuffle 6.24 -> 2.26 GB, spill 0.00 -> 0.00 GB, read 9.18 -> 9.48 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 168 -> 84 MB; at 6 GB of input CPU 3493 -> 2734 s, shuffle 37.03 -> 13.61 GB, spill 0.00 -> 0.00 GB, read 59.81 -> 58.76 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 369 -> 235 MB; with hot keys, at 1 GB of input CPU 1041 -> 870 s, shuffle 5.41 -> 2.07 GB, spill 0.00 -> 0.00 GB, read 8.61 -> 8.85 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 168 -> 84 MB.

@@ -29,6 +29,8 @@ ARRIVAL = ("arrivalMs", "seq")
 ALWAYS = -(1 << 63)
 #: Up to this many event days are named when earlier windows are read; others are not skipped.
 NAMED_DAYS = 400
+#: Up to this many windows that may lie in several runs are looked up by broadcast (about 100 bytes each).
+SHARED_WINDOWS = 200_000
 
 WINDOWS = "event_day long, customerId string, window_start long, n long, first struct<arrivalMs: long, seq: long, transactionId: string>, run_day long"
 LOCKS = "cardNumber string, since long, run_day long"
@@ -49,6 +51,25 @@ def _store(rows: DataFrame, path: str, kind: str, day: int) -> None:
     rows.write.mode("overwrite").parquet(f"{path}/{kind}/run_day={day}")
 
 
+def _reachable(stored: DataFrame, day: int, min_count: int) -> DataFrame:
+    """The stored counts without those of windows that cannot reach ``min_count`` today.
+
+    Most transactions arrive on the day they are made, so nearly every window lies in one run.  Only
+    windows of earlier days that got rows today, and windows of today or later that an earlier
+    run stored, may lie in several; any other must reach the count by today's rows alone.
+    """
+    of_today, before_today = F.col("run_day") == day, F.col("event_day") < day
+    keys = (F.col("customerId").alias("_customer"), F.col("window_start").alias("_start"))
+    late = stored.where(of_today & (before_today | F.col("event_day").isNull())).select(*keys)
+    ahead = stored.where(~of_today & (~before_today | F.col("event_day").isNull())).select(*keys)
+    shared = late.unionByName(ahead)
+    if shared.count() > SHARED_WINDOWS:
+        return stored
+    shared = F.broadcast(shared.distinct().withColumn("_shared", F.lit(True)))
+    same = F.col("customerId").eqNullSafe(F.col("_customer")) & F.col("window_start").eqNullSafe(F.col("_start"))
+    return stored.join(shared, same, "left").where(F.col("_shared") | (of_today & (F.col("n") >= min_count)))
+
+
 def _window_alerts(today: DataFrame, path: str, day: int, settings: RuleSettings) -> DataFrame:
     """EXCESSIVE_TRANSACTIONS alerts of windows that reach the count today."""
     spark, size = today.sparkSession, settings.window_s * 1000
@@ -56,14 +77,14 @@ def _window_alerts(today: DataFrame, path: str, day: int, settings: RuleSettings
     counts = today.groupBy(epoch_floor(start, DAY_MS).alias("event_day"), "customerId", start.alias("window_start")).agg(
         F.count(F.lit(1)).alias("n"), F.min(F.struct(*ARRIVAL, "transactionId")).alias("first")
     )
-    _store(counts.repartition("event_day", "customerId").sortWithinPartitions("event_day"), path, "windows", day)
+    _store(counts.sortWithinPartitions("event_day"), path, "windows", day)
     stored = spark.read.schema(WINDOWS).parquet(f"{path}/windows").where(F.col("run_day") <= day)
     days = [r[0] for r in stored.where(F.col("run_day") == day).select("event_day").distinct().limit(NAMED_DAYS + 1).collect()]
     if len(days) <= NAMED_DAYS:
         stored = stored.where(F.col("event_day").isin(days))
     of = lambda when: F.coalesce(F.sum(F.when(when, F.col("n"))), F.lit(0))
     full = (
-        stored.groupBy("customerId", "window_start")
+        _reachable(stored, day, settings.min_count).groupBy("customerId", "window_start")
         .agg(of(F.col("run_day") < day).alias("before"), F.sum("n").alias("txn_count"), F.min("first").alias("first"))
         .where((F.col("before") < settings.min_count) & (F.col("txn_count") >= settings.min_count))
         .select(

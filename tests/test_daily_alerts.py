@@ -53,3 +53,33 @@ def test_running_a_day_again_changes_nothing(spark, made_up, scratch):
 def test_no_run_yet(spark, scratch):
     assert daily.read_alerts(spark, f"{scratch}/none").count() == 0
     assert daily.arrival_days(transactions(spark, []).limit(0)) == []
+
+
+@pytest.mark.parametrize("most_shared", (daily.SHARED_WINDOWS, 0))
+def test_windows_filled_over_several_days(spark, scratch, monkeypatch, most_shared):
+    """Windows get rows on later days, or before their own day; one customer is unknown."""
+    monkeypatch.setattr(daily, "SHARED_WINDOWS", most_shared)
+    windows = {
+        "late": (0, (0, 0, 0, 1, 2, 2)), "once": (2, (2,) * 5), "early": (2, (0, 1, 1, 2, 2)), "full": (0, (0,) * 5 + (1, 2)),
+        "few": (1, (1, 1, 2, 2)), None: (0, (0, 0, 1, 1, 2)), "ahead": (9, (0, 1, 1, 1, 1)),
+    }
+    rows = [
+        dict(customerId=customer, transactionTs=made * DAY + 1000, arrivalMs=day * DAY + i, transactionId=f"{customer}{i}", cardNumber=None)
+        for customer, (made, days) in windows.items() for i, day in enumerate(days)
+    ]
+    run((transactions(spark, rows), spark.createDataFrame([], LOCK_DELIVERIES)), scratch, range(3))
+    due = {"late0": 2, "once0": 2, "early0": 2, "full0": 0, "None0": 2, "ahead0": 1}
+    assert found(spark, scratch) == {("EXCESSIVE_TRANSACTIONS", t, day): 1 for t, day in due.items()}
+
+
+def test_only_windows_that_can_reach_the_count_are_merged(spark):
+    """A window of today with few rows, and earlier windows without rows today, are left out."""
+    stored = spark.createDataFrame(
+        [
+            (2 * DAY, "few", 2 * DAY, 4, (0, 0, "a"), 2 * DAY), (2 * DAY, "many", 2 * DAY, 5, (0, 0, "b"), 2 * DAY),
+            (DAY, "late", DAY, 1, (0, 0, "c"), 2 * DAY), (DAY, "late", DAY, 2, (0, 0, "d"), DAY), (DAY, "old", DAY, 4, (0, 0, "e"), DAY),
+        ],
+        daily.WINDOWS,
+    )
+    kept = daily._reachable(stored, 2 * DAY, 5)
+    assert multiset(kept, ["customerId", "run_day"]) == {("many", 2 * DAY): 1, ("late", 2 * DAY): 1, ("late", DAY): 1}
