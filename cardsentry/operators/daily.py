daily_alerts_job: take a day's counts from one job over its stored windows

Symptom: each day's run went through the day's transactions once more just to count them, and through its stored windows in separate jobs for their days and their number.
Evidence: on 0.06 GB the job read 33.1 million rows in 163 stages that reach its tables; the count read 376,000 rows on each full day.
Fix: one summary of the stored windows tells the event days, the windows that lie in several runs and the number of transactions; the small-then-large rule takes that number instead of counting.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1121 -> 913 s, shuffle 6.24 -> 2.26 GB, spill 0.00 -> 0.00 GB, read 9.18 -> 9.48 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 168 -> 84 MB; at 6 GB of input CPU 3493 -> 2734 s, shuffle 37.03 -> 13.61 GB, spill 0.00 -> 0.00 GB, read 59.81 -> 58.76 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 369 -> 235 MB; with hot keys, at 1 GB of input CPU 1041 -> 870 s, shuffle 5.41 -> 2.07 GB, spill 0.00 -> 0.00 GB, read 8.61 -> 8.85 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 168 -> 84 MB.

@@ -51,27 +51,39 @@ def _store(rows: DataFrame, path: str, kind: str, day: int) -> None:
     rows.write.mode("overwrite").parquet(f"{path}/{kind}/run_day={day}")
 
 
-def _reachable(stored: DataFrame, day: int, min_count: int) -> DataFrame:
-    """The stored counts without those of windows that cannot reach ``min_count`` today.
+def _reachable(stored: DataFrame, day: int, min_count: int) -> tuple[DataFrame, int | None]:
+    """The stored counts without those of windows that cannot reach ``min_count`` today, and the number
+    of today's transactions (None: unknown, as they fall on too many days).
 
     Most transactions arrive on the day they are made, so nearly every window lies in one run.  Only
     windows of earlier days that got rows today, and windows of today or later that an earlier
     run stored, may lie in several; any other must reach the count by today's rows alone.
     """
-    of_today, before_today = F.col("run_day") == day, F.col("event_day") < day
-    keys = (F.col("customerId").alias("_customer"), F.col("window_start").alias("_start"))
-    late = stored.where(of_today & (before_today | F.col("event_day").isNull())).select(*keys)
-    ahead = stored.where(~of_today & (~before_today | F.col("event_day").isNull())).select(*keys)
-    shared = late.unionByName(ahead)
-    if shared.count() > SHARED_WINDOWS:
-        return stored
-    shared = F.broadcast(shared.distinct().withColumn("_shared", F.lit(True)))
+    of_today = F.col("run_day") == day
+    ahead = stored.where(~of_today & (F.col("event_day") >= day))
+    by_day = (
+        stored.where(of_today).unionByName(ahead).groupBy(of_today.alias("of_today"), "event_day")
+        .agg(F.count(F.lit(1)).alias("windows"), F.sum("n").alias("n")).limit(NAMED_DAYS + 1).collect()
+    )
+    if len(by_day) > NAMED_DAYS:
+        return stored, None
+    rows = sum(r["n"] for r in by_day if r["of_today"])
+    days = [r["event_day"] for r in by_day if r["of_today"] and r["event_day"] is not None]
+    stored = stored.where(F.col("event_day").isin(days))
+    if sum(r["windows"] for r in by_day if not r["of_today"] or (r["event_day"] or 0) < day) > SHARED_WINDOWS:
+        return stored, rows
+    late = stored.where(of_today & (F.col("event_day") < day))
+    shared = late.unionByName(ahead).select(
+        F.col("customerId").alias("_customer"), F.col("window_start").alias("_start"), F.lit(True).alias("_shared")
+    )
     same = F.col("customerId").eqNullSafe(F.col("_customer")) & F.col("window_start").eqNullSafe(F.col("_start"))
-    return stored.join(shared, same, "left").where(F.col("_shared") | (of_today & (F.col("n") >= min_count)))
+    marked = stored.join(F.broadcast(shared.distinct()), same, "left")
+    return marked.where(F.col("_shared") | (of_today & (F.col("n") >= min_count))), rows
 
 
-def _window_alerts(today: DataFrame, path: str, day: int, settings: RuleSettings) -> DataFrame:
-    """EXCESSIVE_TRANSACTIONS alerts of windows that reach the count today."""
+def _window_alerts(today: DataFrame, path: str, day: int, settings: RuleSettings) -> tuple[DataFrame, int | None]:
+    """EXCESSIVE_TRANSACTIONS alerts of windows that reach the count today, and the number of today's
+    transactions if it is known."""
     spark, size = today.sparkSession, settings.window_s * 1000
     start = epoch_floor("transactionTs", size)
     counts = today.groupBy(epoch_floor(start, DAY_MS).alias("event_day"), "customerId", start.alias("window_start")).agg(
@@ -79,12 +91,10 @@ def _window_alerts(today: DataFrame, path: str, day: int, settings: RuleSettings
     )
     _store(counts.sortWithinPartitions("event_day"), path, "windows", day)
     stored = spark.read.schema(WINDOWS).parquet(f"{path}/windows").where(F.col("run_day") <= day)
-    days = [r[0] for r in stored.where(F.col("run_day") == day).select("event_day").distinct().limit(NAMED_DAYS + 1).collect()]
-    if len(days) <= NAMED_DAYS:
-        stored = stored.where(F.col("event_day").isin(days))
+    stored, rows = _reachable(stored, day, settings.min_count)
     of = lambda when: F.coalesce(F.sum(F.when(when, F.col("n"))), F.lit(0))
     full = (
-        _reachable(stored, day, settings.min_count).groupBy("customerId", "window_start")
+        stored.groupBy("customerId", "window_start")
         .agg(of(F.col("run_day") < day).alias("before"), F.sum("n").alias("txn_count"), F.min("first").alias("first"))
         .where((F.col("before") < settings.min_count) & (F.col("txn_count") >= settings.min_count))
         .select(
@@ -92,11 +102,16 @@ def _window_alerts(today: DataFrame, path: str, day: int, settings: RuleSettings
             F.try_add("window_start", F.lit(size).cast("long")).alias("window_end"),
         )
     )
-    return rules.excessive_alerts_from_counts(full, settings.min_count)
+    return rules.excessive_alerts_from_counts(full, settings.min_count), rows
+
 
+def _pair_alerts(
+    today: DataFrame, path: str, day: int, previous: int | None, settings: RuleSettings, count: int | None
+) -> DataFrame:
+    """SCAM alerts of today's transactions, the first of which may follow an earlier day's small one.
 
-def _pair_alerts(today: DataFrame, path: str, day: int, previous: int | None, settings: RuleSettings) -> DataFrame:
-    """SCAM alerts of today's transactions, the first of which may follow an earlier day's small one."""
+    ``count`` is the number of today's transactions, if known.
+    """
     columns = ("arrivalMs", "seq", "customerId", "transactionId", "amount", "transactionTs")
     rows = today.select(*columns, F.lit(True).alias("_today"))
     if previous is not None:
@@ -106,8 +121,11 @@ def _pair_alerts(today: DataFrame, path: str, day: int, previous: int | None, se
     last = F.max(F.struct(*columns[:2], "transactionId", "amount", "transactionTs")).alias("last")
     armed = rows.groupBy("customerId").agg(last).where(F.col("last.amount") <= settings.small_amount)
     _store(armed.select("customerId", "last.*"), path, "armed", day)
-    pairs = rules.scam_alerts(rows, settings.small_amount, settings.large_amount, settings.time_s, order=ARRIVAL)
-    return pairs
+    # An earlier day adds at most one row to a customer.
+    return rules.scam_alerts(
+        rows, settings.small_amount, settings.large_amount, settings.time_s, order=ARRIVAL,
+        most_rows=None if count is None else count + 1,
+    )
 
 
 def _lock_alerts(transactions: DataFrame, today: DataFrame, locks: DataFrame, path: str, day: int) -> DataFrame:
@@ -153,13 +171,9 @@ def run_day(
     """
     arrived = F.col("arrivalMs").between(day, day + DAY_MS - 1)
     today = transactions.where(arrived)
-    parts = (
-        _lock_alerts(transactions, today, locks.where(arrived), path, day),
-        _window_alerts(today, path, day, settings),
-        _pair_alerts(today, path, day, previous, settings),
-    )
-    alerts = parts[0]
-    for part in parts[1:]:
+    alerts = _lock_alerts(transactions, today, locks.where(arrived), path, day)
+    windows, count = _window_alerts(today, path, day, settings)
+    for part in (windows, _pair_alerts(today, path, day, previous, settings, count)):
         alerts = alerts.unionByName(part.select(*ALERT_COLUMNS))
     alerts.write.mode("overwrite").parquet(f"{path}/alerts/raised_day_ms={day}")
 

@@ -198,6 +198,7 @@ def scam_pairs(
     clock: str = "transactionTs",
     carry: Sequence[str] = (),
     split_rows: int = SPLIT_ROWS,
+    most_rows: int | None = None,
 ) -> DataFrame:
     """Rows whose customer's directly preceding row (in ``order``, any card) was small.
 
@@ -209,7 +210,7 @@ def scam_pairs(
     """
     prev_fields = list(dict.fromkeys(["amount", clock, *carry]))
     with_prev = with_previous_row(
-        transactions, "customerId", list(order), prev_fields, out="prev", split_rows=split_rows
+        transactions, "customerId", list(order), prev_fields, out="prev", split_rows=split_rows, most_rows=most_rows
     )
     limit_ms = int(time_s) * 1000
     cond = (
@@ -229,13 +230,14 @@ def scam_alerts(
     order: Sequence[str] = SEQ_ORDER,
     clock: str = "transactionTs",
     split_rows: int = SPLIT_ROWS,
+    most_rows: int | None = None,
 ) -> DataFrame:
     """One SCAM alert per transaction that completes a small-then-large pair.
 
-    alertTs is the alerting row's clock value.
+    alertTs is the alerting row's clock value.  ``most_rows``: no customer has more rows (unset: they are counted).
     """
     hits = scam_pairs(
-        transactions, small_amount, large_amount, time_s, order=order, clock=clock, split_rows=split_rows
+        transactions, small_amount, large_amount, time_s, order=order, clock=clock, split_rows=split_rows, most_rows=most_rows
     )
     return _alerts(hits, SCAM, scam_message(), F.col(clock))
 

@@ -46,6 +46,7 @@ def with_previous_row(
     *,
     out: str = "prev",
     split_rows: int = SPLIT_ROWS,
+    most_rows: int | None = None,
 ) -> DataFrame:
     """Add ``out``: a struct of the ``carry`` columns of the row just before, in ``order``, with the same ``key``.
 
@@ -56,14 +57,14 @@ def with_previous_row(
     column, so no task sorts more than about ``split_rows`` rows of it; the first row
     of each range takes the last row of the previous non-empty range.  Finding such
     keys costs one aggregation pass (skipped when the whole input has at most
-    ``split_rows`` rows); at most ``rows / split_rows`` keys qualify, so their list is
+    ``split_rows`` rows, or no key has more than ``most_rows``, if given); at most ``rows / split_rows`` keys qualify, so their list is
     small and is broadcast.
     """
     lead = order[0]
     row = F.struct(*[F.col(c) for c in carry])
     plain = Window.partitionBy(key).orderBy(*order)
-    if df.count() <= split_rows:
-        # No key can hold more rows than the whole input; this check reads no columns.
+    if (df.count() if most_rows is None else most_rows) <= split_rows:
+        # No key can hold more rows than the whole input; counting it reads no columns.
         return df.withColumn(out, F.lag(row).over(plain))
     hot = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > split_rows).collect()
     if not hot:

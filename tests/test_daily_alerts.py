@@ -81,5 +81,15 @@ def test_only_windows_that_can_reach_the_count_are_merged(spark):
         ],
         daily.WINDOWS,
     )
-    kept = daily._reachable(stored, 2 * DAY, 5)
+    kept, count = daily._reachable(stored, 2 * DAY, 5)
+    assert count == 10
     assert multiset(kept, ["customerId", "run_day"]) == {("many", 2 * DAY): 1, ("late", 2 * DAY): 1, ("late", DAY): 1}
+
+
+def test_transactions_of_a_day_are_counted_once(spark, made_up, scratch, monkeypatch):
+    """The small-then-large rule takes the number of rows from the stored windows."""
+    given = []
+    alerts = daily.rules.scam_alerts
+    monkeypatch.setattr(daily.rules, "scam_alerts", lambda *a, **b: given.append(b["most_rows"]) or alerts(*a, **b))
+    run(made_up, scratch, range(3))
+    assert given == [5, 2, 3]
