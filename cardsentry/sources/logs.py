@@ -64,20 +64,22 @@ def parse_transaction_lines(lines: DataFrame) -> DataFrame:
 
     Text fields keep their exact text, an empty field being an empty string.
     """
-    f = split_fields()
-    ts = strict_long(F.get(f, 0))
-    amount = strict_int(F.get(f, 5))
-    good = (F.size(f) == 6) & ts.isNotNull() & amount.isNotNull()
-    return lines.select(
-        "*",
-        F.when(good, ts).alias("transactionTs"),
+    f = F.col("_fields")
+    checked = lines.select("*", split_fields().alias("_fields")).select(
+        *lines.columns, "_fields", strict_long(F.get(f, 0)).alias("_ts"), strict_int(F.get(f, 5)).alias("_amount")
+    )
+    good = (F.size(f) == 6) & F.col("_ts").isNotNull() & F.col("_amount").isNotNull()
+    # Filters are not pushed below a generator, where they would repeat the parse.
+    fields = F.struct(
+        F.when(good, F.col("_ts")).alias("transactionTs"),
         F.when(good, F.get(f, 1)).alias("transactionId"),
         F.when(good, F.get(f, 2)).alias("customerId"),
         F.when(good, F.get(f, 3)).alias("cardNumber"),
         F.when(good, F.get(f, 4)).alias("atmId"),
-        F.when(good, amount).alias("amount"),
+        F.when(good, F.col("_amount")).alias("amount"),
         (~good).alias("rejected"),
     )
+    return checked.select(*lines.columns, F.inline(F.array(fields)))
 
 
 def parse_lock_lines(lines: DataFrame) -> DataFrame:

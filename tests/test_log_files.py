@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import os
 
+from cardsentry.sources import logs
 from cardsentry.sources.logs import LOCK_LOG_GLOB, TRANSACTION_LOG_GLOB, parse_transaction_lines, read_log_files
 from cardsentry.streaming.sources import log_file_stream
 
@@ -65,3 +66,14 @@ def test_log_file_stream_reads_each_file_once(spark, scratch):
         "transactions-2026110200.log": [1, 2, 3, 4, 5],
         "transactions-2026110201.log": [1],
     }
+
+
+def test_each_line_is_parsed_once_however_it_is_filtered(spark):
+    """The filter on good lines does not repeat the parse, and odd lines are still rejected."""
+    lines = ["5;t;c;k;a;7", ";;;;;", "5;t;c;k;a", "5;t;c;k;a;7;", "", None, " 5;t;c;k;a;7", "5;;;;;-7", "5;t;c;k;a;99999999999"]
+    table = spark.createDataFrame([("f", i, line) for i, line in enumerate(lines)], "file_name string, line_no long, line string")
+    parsed = logs.parse_transaction_lines(table)
+    good = logs.transaction_log_rows(parsed)
+    assert good._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
+    assert sorted(tuple(r)[1:] for r in good.collect()) == [(0, 5, "t", "c", "k", "a", 7), (7, 5, "", "", "", "", -7)]
+    assert sorted(r["line_no"] for r in logs.rejected_lines(parsed).collect()) == [1, 2, 3, 4, 5, 6, 8]
